@@ -47,5 +47,8 @@ def approx_distinct(col: str, lg_k: int = 14):
     """Distinct-count estimate from a mergeable HLL sketch (exact for small counts).
 
     Relative standard error is about 1.04 / sqrt(2^lg_k): 0.8% at 14, 0.4% at 16.
+    The sketch skips empty strings, so values get a fixed prefix first: ``''`` is a value
+    like any other, and only null is left out.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    tagged = F.concat(F.lit("v"), F.col(col).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("double")
