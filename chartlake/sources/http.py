@@ -76,7 +76,10 @@ def fetch_pages(manifest: DataFrame, run_id: str, transport=None, partitions: in
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                status, body, error = transport(rec.url)
+                try:
+                    status, body, error = transport(rec.url)
+                except Exception as err:
+                    status, body, error = 0, None, f"{type(err).__name__}: {err}"
                 rows.append((int(getattr(rec, id_col)), run_id, rec.url, rec.list_year, int(status), body, error,
                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(rows, columns=["page_id", "run_id", "url", "list_year", "status", "html",

@@ -142,19 +142,11 @@ class FakeTransport:
         return 200, GOOD, None
 
 
-class SafeTransport(FakeTransport):
-    def __call__(self, url):
-        try:
-            return super().__call__(url)
-        except Exception as err:
-            return 0, None, f"{type(err).__name__}: {err}"
-
-
 def test_fetch_pages_keeps_every_url(spark):
     manifest = url_manifest(spark, "https://example.test/charts", 1950, 1953)
     urls = [r.url for r in manifest.orderBy("page_ord").collect()]
     assert urls[0].endswith("/da1950.htm") and urls[1].endswith("/ay1951.htm")
-    pages = fetch_pages(manifest, "R", SafeTransport(), partitions=2).collect()
+    pages = fetch_pages(manifest, "R", FakeTransport(), partitions=2).collect()
     got = sorted((r.page_id, r.status, r.error) for r in pages)
     assert got == [(1950, 200, None), (1951, 404, None), (1952, 0, "SSLError: certificate verify failed"),
                    (1953, 0, "ConnectionError: reset")]
