@@ -240,7 +240,9 @@ def run_fact_rows_per_artist(spark, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def _snapshot_time(snapshot_id: str):
-    return F.to_timestamp(F.lit(snapshot_id), "yyyyMMdd'T'HHmmss'Z'")
+    # The trailing 'Z' is read as the UTC offset, so the instant does not depend on the
+    # session time zone.
+    return F.to_timestamp(F.lit(snapshot_id), "yyyyMMdd'T'HHmmssX")
 
 
 def upsert_dim_artist(published: DataFrame, silver: DataFrame) -> DataFrame:
