@@ -99,6 +99,14 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
     return landed
 
 
+def quarantine_report(pages: DataFrame) -> DataFrame:
+    """Data rows of usable pages that lack a cell, over all runs, with the page address."""
+    rows = album_rows(pages).where(F.col("row_ord") > 0).where(~is_complete(ALBUM_TABLE))
+    meta = pages.select("page_id", "run_id", "url")
+    return rows.join(meta, "page_id").select(
+        "page_id", "run_id", "url", F.col("row_ord").cast("int"), missing_cells(ALBUM_TABLE).alias("missing"))
+
+
 def quality_report(bronze: DataFrame) -> DataFrame:
     """Per snapshot: rows and the kinds of dirty rows later steps must tolerate."""
     long_value = None
@@ -218,9 +226,12 @@ def run_land_bronze(spark, tables_dir: str, run_id: str | None = None, lake_root
                     sql_target=None) -> DataFrame:
     from chartlake.session import scratch_path
 
+    from chartlake.plans.serving import run_target
+
     pages = Tables(spark, tables_dir).album_pages
     r = run_id or newest_run(pages)
-    return land(spark, pages, r, lake_root or scratch_path(spark, "lake"), strict=True, sql_target=sql_target)
+    target = sql_target if sql_target is not None else run_target(spark, "bronze")
+    return land(spark, pages, r, lake_root or scratch_path(spark, "lake"), strict=True, sql_target=target)
 
 
 def run_land_bronze_lenient(spark, tables_dir: str, run_id: str | None = None,
@@ -297,3 +308,7 @@ def run_album_rank_history(spark, tables_dir: str) -> DataFrame:
 
 def run_bronze_snapshot_diff(spark, tables_dir: str) -> DataFrame:
     return bronze_snapshot_diff(Tables(spark, tables_dir).bronze_albums)
+
+
+def run_quarantine_report(spark, tables_dir: str) -> DataFrame:
+    return quarantine_report(Tables(spark, tables_dir).album_pages)

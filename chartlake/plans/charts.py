@@ -20,8 +20,9 @@ from chartlake.operators.lookup import bounded_broadcast
 from chartlake.plans.gold import chart_catalogue, newest_catalogue_run
 from chartlake.sources.tables import Tables
 
-# A chart name, whitespace, then the position digits at the end of the stripped token.
-TOKEN_PATTERN = r"^(.*\S)\s+([0-9]+)$"
+# A chart name, ASCII whitespace, then the position digits at the end of the stripped token.
+# The whitespace class is spelled out so the pattern means the same in every regex engine.
+TOKEN_PATTERN = r"(?s)^(.*[^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]+([0-9]+)$"
 
 
 def chart_of(token_col: str = "Entrada_Parada"):
@@ -87,6 +88,28 @@ def heavy_hitters(silver: DataFrame, min_share: float = 0.005, candidate_share:
     return counted.where(F.col("rows") >= F.lit(min_share * total))
 
 
+def chart_peak_history(silver: DataFrame) -> DataFrame:
+    """Per album and chart: the best (lowest) peak over all silver snapshots, the first snapshot
+    that reached it, and how many snapshots list the album on that chart."""
+    parsed = silver.select("snapshot_id", "Artista", "Album", "Ano", chart_of().alias("chart"),
+                           peak_of().alias("peak")).where(F.col("chart").isNotNull() & F.col("peak").isNotNull())
+    out = parsed.groupBy("Artista", "Album", "Ano", "chart").agg(
+        F.min(F.struct("peak", "snapshot_id")).alias("__b"), F.countDistinct("snapshot_id").alias("snapshots"))
+    return out.select("Artista", "Album", "Ano", "chart", F.col("__b.peak").alias("best_peak"),
+                      F.col("__b.snapshot_id").alias("first_reached"), "snapshots")
+
+
+def catalogue_coverage(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per silver snapshot: entry rows, rows whose token parses to a chart, and rows whose chart
+    the catalogue lists, to catch chart names that drift from the catalogue."""
+    parsed = silver.select("snapshot_id", chart_of().alias("chart"))
+    names = bounded_broadcast(catalogue.select(F.col("name").alias("__name")).distinct())
+    joined = parsed.join(names, parsed["chart"] == names["__name"], "left")
+    out = joined.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.count("chart").alias("parsed"), F.count("__name").alias("listed"))
+    return out.withColumn("listed_share", F.round(F.col("listed") / F.col("entries"), 6))
+
+
 def _catalogue(spark, tables_dir):
     pages = Tables(spark, tables_dir).catalogue_pages
     return chart_catalogue(pages, newest_catalogue_run(pages))
@@ -106,3 +129,11 @@ def run_entries_by_chart_region(spark, tables_dir: str) -> DataFrame:
 
 def run_heavy_hitter_entries(spark, tables_dir: str) -> DataFrame:
     return heavy_hitters(Tables(spark, tables_dir).silver_entries)
+
+
+def run_chart_peak_history(spark, tables_dir: str) -> DataFrame:
+    return chart_peak_history(Tables(spark, tables_dir).silver_entries)
+
+
+def run_catalogue_coverage(spark, tables_dir: str) -> DataFrame:
+    return catalogue_coverage(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))

@@ -206,13 +206,15 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
 def run_publish_gold(spark, tables_dir: str, lake_root: str | None = None, sql_target=None) -> DataFrame:
     """Publish the star schema of the newest complete silver snapshot and the newest catalogue."""
     from chartlake.plans.common import newest_silver
+    from chartlake.plans.serving import run_target
     from chartlake.session import scratch_path
     from chartlake.sources.tables import Tables
 
     s, silver = newest_silver(spark, tables_dir)
     pages = Tables(spark, tables_dir).catalogue_pages
     catalogue = chart_catalogue(pages, newest_catalogue_run(pages))
-    return publish(spark, silver, s, catalogue, lake_root or scratch_path(spark, "lake"), sql_target)
+    target = sql_target if sql_target is not None else run_target(spark, "gold")
+    return publish(spark, silver, s, catalogue, lake_root or scratch_path(spark, "lake"), target)
 
 
 def fact_rows_per_artist(star_rows: DataFrame) -> DataFrame:
