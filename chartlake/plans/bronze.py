@@ -4,7 +4,7 @@ Landing one run: usable fetches (status 200, no connection error) are parsed by
 distributed HTML table function; the first row of each page's album tables is its header
 and is dropped; each remaining row's five cells become a bronze row keyed by
 (page_ord = page_id, row_ord = 1-based position). A row lacking a cell either fails the run
-(``land_bronze``, the source's behaviour) or goes to quarantine (``land_bronze_lenient``).
+(``land_bronze``, the strict default) or goes to quarantine (``land_bronze_lenient``).
 """
 
 from __future__ import annotations

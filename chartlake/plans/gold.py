@@ -5,7 +5,7 @@ position of its first silver row in (page_ord, row_ord, tok_ord) order, and fact
 (silver order, album key). Numbering uses ``number_in_order`` (range partitions plus a
 broadcast of per-partition offsets), never a single-task window over the data.
 
-The fact joins silver to albums on title and artist only, as the source does, so a title
+The fact joins silver to albums on title and artist only (the published convention), so a title
 listed under k release years yields k fact rows per silver row; ``match_year=True`` gives
 exactly one per silver row.
 """

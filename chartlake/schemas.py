@@ -1,6 +1,6 @@
 """Declared schemas of every table the warehouse reads or writes.
 
-Column names keep the source's Portuguese names (posicao rank, artista artist, album,
+Column names keep the scraped pages' Portuguese names (posicao rank, artista artist, album,
 ano year, entradas nas paradas chart entries, parada chart).
 """
 

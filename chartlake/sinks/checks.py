@@ -55,3 +55,33 @@ def assert_widths(df: DataFrame, columns: Sequence[str], limit: int = 255) -> No
     for c in columns:
         if longest[c] is not None and longest[c] > limit:
             raise CheckFailed(f"column {c} holds a value of {longest[c]} characters, over {limit}")
+
+
+def load_profile(df: DataFrame, key_cols: Sequence[str], text_cols: Sequence[str]) -> dict:
+    """One pass over ``df`` answering both pre-load questions of a keyed table.
+
+    Returns ``rows`` (total), ``max_per_key`` (most rows sharing a key value),
+    ``null_keys`` (rows with a null key part) and ``longest`` (code points per text column).
+    Per-key counts and per-key maxima are combined map-side, so the shuffle carries one
+    row per key and map task.
+    """
+    keys = list(key_cols)
+    any_null = F.lit(False)
+    for c in keys:
+        any_null = any_null | F.col(c).isNull()
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(any_null.cast("int")).alias("__null"),
+        *[F.max(F.char_length(F.col(c))).alias(f"__len_{i}") for i, c in enumerate(text_cols)],
+    )
+    row = per_key.agg(
+        F.sum("__n").alias("rows"), F.max("__n").alias("max_per_key"),
+        F.sum(F.col("__null") * F.col("__n")).alias("null_keys"),
+        *[F.max(f"__len_{i}").alias(f"len_{i}") for i in range(len(text_cols))],
+    ).first()
+    return {
+        "rows": int(row["rows"] or 0),
+        "max_per_key": int(row["max_per_key"] or 0),
+        "null_keys": int(row["null_keys"] or 0),
+        "longest": {c: row[f"len_{i}"] for i, c in enumerate(text_cols)},
+    }
