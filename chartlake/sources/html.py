@@ -163,6 +163,8 @@ def extract_rows(pages: DataFrame, spec: TableSpec, id_col: str = "page_id", htm
                     out["row_ord"].append(i)
                     for c, v in zip(spec.columns, cells):
                         out[c].append(v)
+            if not out["row_ord"]:
+                continue  # no table rows in this batch; an empty untyped frame would not convert
             frame = pd.DataFrame(out)
             frame["row_ord"] = frame["row_ord"].astype("int32")
             yield frame

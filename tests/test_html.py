@@ -123,3 +123,9 @@ def test_extract_rows_keeps_carried_columns(spark):
     df = spark.createDataFrame([(7, "run-a", ALBUM_PAGE)], "page_id long, run_id string, html string")
     rows = extract_rows(df, ALBUM_TABLE, carry=["run_id"]).collect()
     assert [(r["page_id"], r["run_id"], r["row_ord"]) for r in rows] == [(7, "run-a", 0), (7, "run-a", 1), (7, "run-a", 2)]
+
+
+def test_batches_without_tables_are_fine(spark):
+    df = spark.createDataFrame([(1, "<p>none</p>"), (2, None), (3, ALBUM_PAGE)], "page_id long, html string")
+    rows = extract_rows(df.repartition(3), ALBUM_TABLE).collect()
+    assert sorted((r.page_id, r.row_ord) for r in rows) == [(3, 0), (3, 1), (3, 2)]
