@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import is_ascii_digits, is_year, list_length
-from chartlake.operators.history import diff_consecutive, snapshot_sequence, validity_intervals
 from chartlake.operators.dedupe import keep_first
+from chartlake.operators.history import diff_consecutive, snapshot_sequence, validity_intervals
 from chartlake.operators.stats import approx_distinct, approx_quantiles, nearest_rank_percentiles
+from chartlake.plans.common import newest_bronze
 from chartlake.schemas import BRONZE, BRONZE_CELLS, ROW_ORD
+from chartlake.session import materialize, scratch_path
 from chartlake.sinks.checks import primary_key_violations
+from chartlake.sinks.snapshots import publish_partitions, read_snapshot, write_snapshot
+from chartlake.sinks.sql import append_text, scratch_target
 from chartlake.sources.html import ALBUM_TABLE, extract_rows, is_complete, missing_cells
 from chartlake.sources.tables import Tables
 
+
 BRONZE_COLUMNS = BRONZE.fieldNames()
 # Extracted cell column -> bronze column.
 CELL_TO_BRONZE = dict(zip(ALBUM_TABLE.columns, BRONZE_CELLS))
@@ -74,9 +79,6 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
     the rejects and the quarantine all read that table. In strict mode an incomplete row
     fails the run before anything is written.
     """
-    from chartlake.session import materialize
-    from chartlake.sinks.snapshots import read_snapshot, write_snapshot
-
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
     rows = materialize(album_rows(run_pages), "album-rows")
     bronze, quarantine = bronze_from_rows(rows, run_id)
@@ -93,8 +95,6 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
     write_snapshot(bronze, lake_root, "bronze", run_id)
     landed = read_snapshot(spark, lake_root, "bronze", run_id, BRONZE)
     if sql_target is not None:
-        from chartlake.sinks.sql import append_text
-
         append_text(sql_target, landed.select(*BRONZE_CELLS), "albums_bronze")
     return landed
 
@@ -224,20 +224,15 @@ def run_extract_album_rows(spark, tables_dir: str) -> DataFrame:
 
 def run_land_bronze(spark, tables_dir: str, run_id: str | None = None, lake_root: str | None = None,
                     sql_target=None) -> DataFrame:
-    from chartlake.session import scratch_path
-
-    from chartlake.plans.serving import run_target
 
     pages = Tables(spark, tables_dir).album_pages
     r = run_id or newest_run(pages)
-    target = sql_target if sql_target is not None else run_target(spark, "bronze")
+    target = sql_target if sql_target is not None else scratch_target(spark, "bronze")
     return land(spark, pages, r, lake_root or scratch_path(spark, "lake"), strict=True, sql_target=target)
 
 
 def run_land_bronze_lenient(spark, tables_dir: str, run_id: str | None = None,
                             lake_root: str | None = None) -> DataFrame:
-    from chartlake.session import scratch_path
-
     pages = Tables(spark, tables_dir).album_pages
     r = run_id or newest_run(pages)
     return land(spark, pages, r, lake_root or scratch_path(spark, "lake"), strict=False)
@@ -269,14 +264,11 @@ def run_bronze_repeated_rows(spark, tables_dir: str) -> DataFrame:
 
 def run_dedupe_bronze(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Exact distinct bronze rows, written back as one folder per snapshot (rerun-safe)."""
-    from chartlake.plans.silver import _publish_partitions
-    from chartlake.session import scratch_path
-
     rows = Tables(spark, tables_dir).bronze_albums.distinct()
     lake = lake_root or scratch_path(spark, "lake")
     staging = scratch_path(spark, "dedupe")
     rows.write.partitionBy("snapshot_id").parquet(staging)
-    _publish_partitions(spark, staging, lake, "bronze")
+    publish_partitions(spark, staging, lake, "bronze")
     return spark.read.schema(BRONZE).parquet(f"{lake.rstrip('/')}/bronze").select(*BRONZE_COLUMNS)
 
 
@@ -297,8 +289,6 @@ def run_approx_distinct_artists_per_snapshot(spark, tables_dir: str) -> DataFram
 
 
 def run_album_page_repeats(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_bronze
-
     return album_page_repeats(newest_bronze(spark, tables_dir)[1])
 
 

@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedupe import first_seen
-from chartlake.operators.keys import number_in_order
+from chartlake.operators.keys import continue_numbering, number_in_order
 from chartlake.operators.lookup import lookup
-from chartlake.schemas import CHARTS_DATA, ORD
-from chartlake.sources.html import CHART_TABLE, extract_rows, is_complete
+from chartlake.plans.common import newest_silver
+from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA, ORD
+from chartlake.session import scratch_path
+from chartlake.sinks.snapshots import read_snapshot, write_snapshot
+from chartlake.sinks.sql import replace_keyed, scratch_target
+from chartlake.sources.html import CHART_TABLE, extract_rows, is_complete, missing_cells
+from chartlake.sources.tables import Tables
 
 
 def dim_artist(silver: DataFrame) -> DataFrame:
@@ -96,8 +101,6 @@ def chart_catalogue(catalogue_pages: DataFrame, run_id: str) -> DataFrame:
 
 def catalogue_rejects(catalogue_pages: DataFrame) -> DataFrame:
     """Catalogue data rows dropped for lacking a cell, with the classes they lack."""
-    from chartlake.sources.html import missing_cells
-
     rows = chart_rows(catalogue_pages).where(F.col("row_ord") > 0)
     return rows.where(~is_complete(CHART_TABLE)).select(
         "page_id", "run_id", F.col("row_ord").cast("int"), "name",
@@ -117,27 +120,19 @@ def newest_catalogue_run(catalogue_pages: DataFrame) -> str | None:
 
 
 def run_dim_artist(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-
     return dim_artist(newest_silver(spark, tables_dir)[1])
 
 
 def run_dim_album(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-
     silver = newest_silver(spark, tables_dir)[1]
     return dim_album(silver, dim_artist(silver))
 
 
 def run_dim_entry(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-
     return dim_entry(newest_silver(spark, tables_dir)[1])
 
 
 def _fact(spark, tables_dir: str, match_year: bool) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-
     silver = newest_silver(spark, tables_dir)[1]
     albums = dim_album(silver, dim_artist(silver))
     return fact_album_entry(silver, albums, dim_entry(silver), match_year=match_year)
@@ -152,21 +147,15 @@ def run_fact_album_entry_by_year(spark, tables_dir: str) -> DataFrame:
 
 
 def run_chart_catalogue(spark, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    from chartlake.sources.tables import Tables
-
     pages = Tables(spark, tables_dir).catalogue_pages
     return chart_catalogue(pages, run_id or newest_catalogue_run(pages))
 
 
 def run_extract_chart_rows(spark, tables_dir: str) -> DataFrame:
-    from chartlake.sources.tables import Tables
-
     return chart_rows(Tables(spark, tables_dir).catalogue_pages).drop("run_id")
 
 
 def run_catalogue_rejects(spark, tables_dir: str) -> DataFrame:
-    from chartlake.sources.tables import Tables
-
     return catalogue_rejects(Tables(spark, tables_dir).catalogue_pages)
 
 
@@ -177,9 +166,6 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
     Dimensions are written first and read back, so the fact is keyed against exactly the
     published keys. An empty catalogue is never published (the previous one stays).
     """
-    from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
-    from chartlake.sinks.snapshots import read_snapshot, write_snapshot
-
     def land(df: DataFrame, table: str, schema) -> DataFrame:
         write_snapshot(df, lake_root, f"gold/{table}", snapshot_id)
         return read_snapshot(spark, lake_root, f"gold/{table}", snapshot_id, schema)
@@ -193,8 +179,6 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
     if has_charts:
         charts = land(charts, "charts_data", CHARTS_DATA)
     if sql_target is not None:
-        from chartlake.sinks.sql import replace_keyed
-
         for table, df in [("dim_artista", artists), ("dim_album", albums), ("dim_parada", entries),
                           ("fact_album_parada", facts)]:
             replace_keyed(sql_target, df, table, widen_long_text=True)
@@ -205,15 +189,10 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
 
 def run_publish_gold(spark, tables_dir: str, lake_root: str | None = None, sql_target=None) -> DataFrame:
     """Publish the star schema of the newest complete silver snapshot and the newest catalogue."""
-    from chartlake.plans.common import newest_silver
-    from chartlake.plans.serving import run_target
-    from chartlake.session import scratch_path
-    from chartlake.sources.tables import Tables
-
     s, silver = newest_silver(spark, tables_dir)
     pages = Tables(spark, tables_dir).catalogue_pages
     catalogue = chart_catalogue(pages, newest_catalogue_run(pages))
-    target = sql_target if sql_target is not None else run_target(spark, "gold")
+    target = sql_target if sql_target is not None else scratch_target(spark, "gold")
     return publish(spark, silver, s, catalogue, lake_root or scratch_path(spark, "lake"), target)
 
 
@@ -228,8 +207,6 @@ def fact_rows_per_artist(star_rows: DataFrame) -> DataFrame:
 
 def run_fact_rows_per_artist(spark, tables_dir: str) -> DataFrame:
     """Fact rows, albums and entries per artist, from the star of the newest silver snapshot."""
-    from chartlake.plans.common import newest_silver
-
     silver = newest_silver(spark, tables_dir)[1]
     artists = dim_artist(silver)
     albums = dim_album(silver, artists)
@@ -253,8 +230,6 @@ def upsert_dim_artist(published: DataFrame, silver: DataFrame) -> DataFrame:
     New artists are names equal to no published ``artista``; each is numbered by its first
     silver row. A rerun with the same snapshot gives the same rows.
     """
-    from chartlake.operators.keys import continue_numbering
-
     existing = published.where(F.col("artista_id").isNotNull()).select(
         "artista_id", F.col("artista").alias("nome_artista")).distinct()
     firsts = first_seen(silver, ["Artista"], ORD)
@@ -271,8 +246,6 @@ def upsert_dim_album(published: DataFrame, silver: DataFrame, snapshot_id: str)
     row's artist key is the smallest key published for that artist; artists without one
     get keys after the greatest ``artista_id``, numbered by the artist's first silver row.
     """
-    from chartlake.operators.keys import continue_numbering
-
     pub = published.select("album_id", "nome_album", "artista_id", "artista", "ano_lancamento", "published_at")
     triples = first_seen(silver, ["Album", "Artista", "Ano"], ORD)
     cond = (triples["Album"].eqNullSafe(pub["nome_album"]) & triples["Artista"].eqNullSafe(pub["artista"])
@@ -296,15 +269,9 @@ def upsert_dim_album(published: DataFrame, silver: DataFrame, snapshot_id: str)
 
 
 def run_upsert_dim_artist(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-    from chartlake.sources.tables import Tables
-
     return upsert_dim_artist(Tables(spark, tables_dir).published_albums, newest_silver(spark, tables_dir)[1])
 
 
 def run_upsert_dim_album(spark, tables_dir: str) -> DataFrame:
-    from chartlake.plans.common import newest_silver
-    from chartlake.sources.tables import Tables
-
     s, silver = newest_silver(spark, tables_dir)
     return upsert_dim_album(Tables(spark, tables_dir).published_albums, silver, s)

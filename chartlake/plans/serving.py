@@ -11,30 +11,27 @@ a ``JdbcTarget`` takes its place for an external database.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.plans.common import newest_bronze
+from chartlake.plans.common import newest_bronze, newest_silver
+from chartlake.plans.gold import chart_catalogue, newest_catalogue_run, publish
 from chartlake.plans.silver import SILVER_CELLS_OUT, refine_newest
-from chartlake.schemas import BRONZE_CELLS
+from chartlake.schemas import BRONZE_CELLS, CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
 from chartlake.session import scratch_path
 from chartlake.sinks.checks import CheckFailed
-from chartlake.sinks.sql import CatalogTarget, append_text, append_typed, replace_keyed, row_count
-
-log = logging.getLogger(__name__)
+from chartlake.sinks.snapshots import path_exists, read_snapshot, snapshot_dir
+from chartlake.sinks.sql import append_text, append_typed, replace_keyed, row_count, scratch_target
+from chartlake.sources.tables import Tables
 
 
-def run_target(spark, label: str) -> CatalogTarget:
-    """A fresh SQL database for one run, stored under the shared scratch folder."""
-    name = f"chartlake_{label}_{uuid.uuid4().hex[:10]}"
-    return CatalogTarget(spark, name, scratch_path(spark, name))
+log = logging.getLogger(__name__)
 
 
 def run_sql_append_bronze(spark, tables_dir: str, target=None) -> DataFrame:
     """Append the newest complete bronze snapshot twice to the bronze text table; return its contents."""
-    target = target or run_target(spark, "bronze")
+    target = target or scratch_target(spark, "bronze")
     _, rows = newest_bronze(spark, tables_dir)
     for _ in range(2):
         append_text(target, rows.select(*BRONZE_CELLS), "albums_bronze")
@@ -47,7 +44,7 @@ def run_sql_append_silver(spark, tables_dir: str, target=None) -> DataFrame:
     A value over 255 characters fails the load before anything is written, so the
     table stays as it was (empty on a first run); the failure is logged.
     """
-    target = target or run_target(spark, "silver")
+    target = target or scratch_target(spark, "silver")
     _, rows = refine_newest(spark, tables_dir)
     cells = rows.select(*SILVER_CELLS_OUT)
     target.ensure("albums_silver", [(f.name, "VARCHAR(255)") for f in cells.schema.fields])
@@ -60,13 +57,7 @@ def run_sql_append_silver(spark, tables_dir: str, target=None) -> DataFrame:
 
 def run_sql_replace_gold(spark, tables_dir: str, target=None) -> DataFrame:
     """Load the five gold tables twice by drop-and-replace; report each table's row count."""
-    from chartlake.plans.gold import publish, chart_catalogue, newest_catalogue_run
-    from chartlake.plans.common import newest_silver
-    from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
-    from chartlake.sinks.snapshots import read_snapshot
-    from chartlake.sources.tables import Tables
-
-    target = target or run_target(spark, "gold")
+    target = target or scratch_target(spark, "gold")
     s, silver = newest_silver(spark, tables_dir)
     pages = Tables(spark, tables_dir).catalogue_pages
     lake = scratch_path(spark, "lake")
@@ -74,8 +65,6 @@ def run_sql_replace_gold(spark, tables_dir: str, target=None) -> DataFrame:
     schemas = {"dim_artista": DIM_ARTISTA, "dim_album": DIM_ALBUM, "dim_parada": DIM_PARADA,
                "fact_album_parada": FACT_ALBUM_PARADA, "charts_data": CHARTS_DATA}
     counts = []
-    from chartlake.sinks.snapshots import path_exists, snapshot_dir
-
     for table, schema in schemas.items():
         if not path_exists(spark, snapshot_dir(lake, f"gold/{table}", s)):
             continue  # an empty catalogue is never published
