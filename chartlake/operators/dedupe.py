@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FIRST = "__first"
+_HASH = "__key_hash"
 
 
 def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str],
@@ -21,9 +22,14 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]
     """One row per distinct ``key_cols``: the row first in ``order_cols`` order.
 
     Output columns: keys, then order columns, then payload columns, all taken from that row.
+
+    The grouping leads with a 64-bit hash of the keys. Grouping by (hash, keys) is the same
+    grouping as by keys, but the sort under the aggregate then compares a long prefix
+    instead of long text keys (titles run to thousands of characters).
     """
     first = F.min(F.struct(*[F.col(c) for c in (*order_cols, *payload_cols)])).alias(_FIRST)
-    return df.groupBy(*key_cols).agg(first).select(*key_cols, f"{_FIRST}.*")
+    hashed = F.xxhash64(*[F.col(c) for c in key_cols]).alias(_HASH)
+    return df.groupBy(hashed, *key_cols).agg(first).select(*key_cols, f"{_FIRST}.*")
 
 
 def first_seen(df: DataFrame, value_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:

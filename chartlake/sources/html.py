@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import WHITESPACE
+from chartlake.operators.partitioning import spread
 
 
 @dataclass(frozen=True)
@@ -141,12 +142,9 @@ def extract_rows(pages: DataFrame, spec: TableSpec, id_col: str = "page_id", htm
     carry = list(carry)
     in_cols = [id_col, *carry, html_col]
     src = pages.select(*in_cols)
-    # Parsing is CPU-bound Python work per page. A page table stored in few row groups
-    # scans as few partitions; spread it over the cluster's cores first. A large table
-    # already scans as many partitions and is parsed where it is read, with no shuffle.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
+    # Parsing is CPU-bound Python work per page: spread a page table that scans as few
+    # partitions over the cores first (a large table is parsed where it is read).
+    src = spread(src)
     out_fields = [src.schema[c] for c in [id_col, *carry]]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
     ddl += ", row_ord int, " + ", ".join(f"`{c}` string" for c in spec.columns)
