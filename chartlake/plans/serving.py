@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from chartlake.plans.common import newest_bronze, newest_silver
 from chartlake.plans.gold import chart_catalogue, newest_catalogue_run, publish
-from chartlake.plans.silver import SILVER_CELLS_OUT, refine_newest
-from chartlake.schemas import BRONZE_CELLS, CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
+from chartlake.plans.silver import refine_newest
+from chartlake.schemas import BRONZE_CELLS, SILVER_CELLS, CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
 from chartlake.session import scratch_path
 from chartlake.sinks.checks import CheckFailed
 from chartlake.sinks.snapshots import path_exists, read_snapshot, snapshot_dir
@@ -46,7 +46,7 @@ def run_sql_append_silver(spark, tables_dir: str, target=None) -> DataFrame:
     """
     target = target or scratch_target(spark, "silver")
     _, rows = refine_newest(spark, tables_dir)
-    cells = rows.select(*SILVER_CELLS_OUT)
+    cells = rows.select(*SILVER_CELLS)
     target.ensure("albums_silver", [(f.name, "VARCHAR(255)") for f in cells.schema.fields])
     try:
         append_typed(target, cells, "albums_silver")
