@@ -183,6 +183,27 @@ def bronze_snapshot_diff(bronze: DataFrame) -> DataFrame:
     return diff.select("snapshot_id", "prev_snapshot_id", "page_ord", "row_ord", "change", "changed_columns")
 
 
+def page_row_drift(bronze: DataFrame, min_change: float = 0.2) -> DataFrame:
+    """Pages whose distinct row count changed by at least ``min_change`` (relative) from the
+    previous bronze snapshot; a page missing from the later snapshot counts as 0 rows, so
+    partial scrapes show up with a share of 1.0. Pages new in the later snapshot have no
+    previous count and are left to the snapshot diff."""
+    seq = snapshot_sequence(bronze)
+    last = seq.agg(F.max("__seq").alias("__last"))
+    counts = bronze.distinct().groupBy("snapshot_id", "page_ord").agg(F.count(F.lit(1)).alias("rows"))
+    cur = counts.join(F.broadcast(seq), "snapshot_id")
+    prev = (cur.join(F.broadcast(last), F.col("__seq") < F.col("__last"))
+            .select((F.col("__seq") + 1).alias("__seq"), "page_ord", F.col("rows").alias("prev_rows")))
+    both = prev.join(cur.select("__seq", "page_ord", "rows"), ["__seq", "page_ord"], "left")
+    both = both.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+    names = seq.select("__seq", "snapshot_id")
+    prev_names = seq.select((F.col("__seq") + 1).alias("__seq"), F.col("snapshot_id").alias("prev_snapshot_id"))
+    share = F.abs(F.col("rows") - F.col("prev_rows")) / F.col("prev_rows")
+    out = both.join(F.broadcast(names), "__seq").join(F.broadcast(prev_names), "__seq")
+    return out.where(share >= min_change).select(
+        "snapshot_id", "prev_snapshot_id", "page_ord", "rows", "prev_rows", F.round(share, 6).alias("change_share"))
+
+
 def late_landed_pages(pages: DataFrame, hours: float = 6) -> DataFrame:
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     limit = int(hours * 3600 * 1_000_000)
@@ -302,3 +323,7 @@ def run_bronze_snapshot_diff(spark, tables_dir: str) -> DataFrame:
 
 def run_quarantine_report(spark, tables_dir: str) -> DataFrame:
     return quarantine_report(Tables(spark, tables_dir).album_pages)
+
+
+def run_page_row_drift(spark, tables_dir: str) -> DataFrame:
+    return page_row_drift(Tables(spark, tables_dir).bronze_albums)

@@ -110,6 +110,16 @@ def catalogue_coverage(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     return out.withColumn("listed_share", F.round(F.col("listed") / F.col("entries"), 6))
 
 
+def artist_chart_reach(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per artist: entry rows, distinct charts entered and distinct catalogue regions reached."""
+    parsed = silver.select("Artista", chart_of().alias("chart"))
+    regions = bounded_broadcast(catalogue.groupBy("name").agg(F.first("region").alias("region")))
+    joined = parsed.join(regions, parsed["chart"] == regions["name"], "left")
+    return joined.groupBy("Artista").agg(
+        F.count(F.lit(1)).alias("entries"), F.countDistinct("chart").alias("charts"),
+        F.countDistinct("region").alias("regions"))
+
+
 def _catalogue(spark, tables_dir):
     pages = Tables(spark, tables_dir).catalogue_pages
     return chart_catalogue(pages, newest_catalogue_run(pages))
@@ -137,3 +147,9 @@ def run_chart_peak_history(spark, tables_dir: str) -> DataFrame:
 
 def run_catalogue_coverage(spark, tables_dir: str) -> DataFrame:
     return catalogue_coverage(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
+
+
+def run_artist_chart_reach(spark, tables_dir: str) -> DataFrame:
+    from chartlake.plans.common import newest_silver
+
+    return artist_chart_reach(newest_silver(spark, tables_dir)[1], _catalogue(spark, tables_dir))

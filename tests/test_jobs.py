@@ -168,3 +168,13 @@ def test_refine_silver_lands_and_replaces(spark):
     b = silver.run_refine_silver(spark, tables, lake_root=lake).count()
     s, _ = newest_bronze(spark, tables)
     assert a == b > 0 and s
+
+
+def test_artist_chart_reach(spark):
+    # Made-up entries and catalogue rows.
+    silver_df = spark.createDataFrame(
+        [("A", " KRV 3"), ("A", "KRV 1"), ("A", "HB 2"), ("A", ""), ("B", "ZZ 4"), (None, "HB 9")],
+        "Artista string, Entrada_Parada string")
+    cat = spark.createDataFrame([("KRV", "Europe"), ("HB", "Asia")], "name string, region string")
+    got = {r.Artista: (r.entries, r.charts, r.regions) for r in charts.artist_chart_reach(silver_df, cat).collect()}
+    assert got == {"A": (4, 2, 2), "B": (1, 1, 0), None: (1, 1, 1)}
