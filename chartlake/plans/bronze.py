@@ -18,7 +18,7 @@ from chartlake.operators.history import diff_consecutive, snapshot_sequence, val
 from chartlake.operators.stats import approx_distinct, approx_quantiles, nearest_rank_percentiles
 from chartlake.plans.common import newest_bronze
 from chartlake.schemas import BRONZE, BRONZE_CELLS, ROW_ORD
-from chartlake.session import materialize, scratch_path
+from chartlake.session import materialize, scratch_path, scratch_scope
 from chartlake.sinks.checks import primary_key_violations
 from chartlake.sinks.snapshots import publish_partitions, read_snapshot, write_snapshot
 from chartlake.sinks.sql import append_text, scratch_target
@@ -77,26 +77,28 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
 
     Pages are parsed once into a scratch table; the completeness check, the bronze write,
     the rejects and the quarantine all read that table. In strict mode an incomplete row
-    fails the run before anything is written.
+    fails the run before anything is written. The landed rows are read back from the
+    snapshot folder, so the scratch table is removed when the job ends.
     """
-    run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-    rows = materialize(album_rows(run_pages), "album-rows")
-    bronze, quarantine = bronze_from_rows(rows, run_id)
-    if strict:
-        bad = quarantine.orderBy("page_id", "row_ord").limit(5).collect()
-        if bad:
-            first = bad[0]
-            raise MalformedRow(
-                f"page {first['page_id']} row {first['row_ord']} lacks cells {first['missing']}"
-                + (f" (and {len(bad) - 1}+ more)" if len(bad) > 1 else ""))
-    write_snapshot(fetch_rejects(run_pages), lake_root, "rejects/fetch", run_id)
-    if not strict:
-        write_snapshot(quarantine, lake_root, "rejects/rows", run_id)
-    write_snapshot(bronze, lake_root, "bronze", run_id)
-    landed = read_snapshot(spark, lake_root, "bronze", run_id, BRONZE)
-    if sql_target is not None:
-        append_text(sql_target, landed.select(*BRONZE_CELLS), "albums_bronze")
-    return landed
+    with scratch_scope(spark):
+        run_pages = pages.where(F.col("run_id") == F.lit(run_id))
+        rows = materialize(album_rows(run_pages), "album-rows")
+        bronze, quarantine = bronze_from_rows(rows, run_id)
+        if strict:
+            bad = quarantine.orderBy("page_id", "row_ord").limit(5).collect()
+            if bad:
+                first = bad[0]
+                raise MalformedRow(
+                    f"page {first['page_id']} row {first['row_ord']} lacks cells {first['missing']}"
+                    + (f" (and {len(bad) - 1}+ more)" if len(bad) > 1 else ""))
+        write_snapshot(fetch_rejects(run_pages), lake_root, "rejects/fetch", run_id)
+        if not strict:
+            write_snapshot(quarantine, lake_root, "rejects/rows", run_id)
+        write_snapshot(bronze, lake_root, "bronze", run_id)
+        landed = read_snapshot(spark, lake_root, "bronze", run_id, BRONZE)
+        if sql_target is not None:
+            append_text(sql_target, landed.select(*BRONZE_CELLS), "albums_bronze")
+        return landed
 
 
 def quarantine_report(pages: DataFrame) -> DataFrame:

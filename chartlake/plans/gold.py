@@ -20,7 +20,7 @@ from chartlake.operators.keys import continue_numbering, number_in_order
 from chartlake.operators.lookup import lookup
 from chartlake.plans.common import newest_silver
 from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA, ORD
-from chartlake.session import scratch_path
+from chartlake.session import scratch_path, scratch_scope
 from chartlake.sinks.snapshots import read_snapshot, write_snapshot
 from chartlake.sinks.sql import replace_keyed, scratch_target
 from chartlake.sources.html import CHART_TABLE, extract_rows, is_complete, missing_cells
@@ -165,26 +165,29 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
 
     Dimensions are written first and read back, so the fact is keyed against exactly the
     published keys. An empty catalogue is never published (the previous one stays).
+    Everything returned reads the published folders, so the scratch tables of the key
+    numbering are removed when the job ends.
     """
-    def land(df: DataFrame, table: str, schema) -> DataFrame:
-        write_snapshot(df, lake_root, f"gold/{table}", snapshot_id)
-        return read_snapshot(spark, lake_root, f"gold/{table}", snapshot_id, schema)
-
-    artists = land(dim_artist(silver), "dim_artista", DIM_ARTISTA)
-    albums = land(dim_album(silver, artists), "dim_album", DIM_ALBUM)
-    entries = land(dim_entry(silver), "dim_parada", DIM_PARADA)
-    facts = land(fact_album_entry(silver, albums, entries), "fact_album_parada", FACT_ALBUM_PARADA)
-    charts = catalogue
-    has_charts = charts.limit(1).count() > 0
-    if has_charts:
-        charts = land(charts, "charts_data", CHARTS_DATA)
-    if sql_target is not None:
-        for table, df in [("dim_artista", artists), ("dim_album", albums), ("dim_parada", entries),
-                          ("fact_album_parada", facts)]:
-            replace_keyed(sql_target, df, table, widen_long_text=True)
+    with scratch_scope(spark):
+        def land(df: DataFrame, table: str, schema) -> DataFrame:
+            write_snapshot(df, lake_root, f"gold/{table}", snapshot_id)
+            return read_snapshot(spark, lake_root, f"gold/{table}", snapshot_id, schema)
+
+        artists = land(dim_artist(silver), "dim_artista", DIM_ARTISTA)
+        albums = land(dim_album(silver, artists), "dim_album", DIM_ALBUM)
+        entries = land(dim_entry(silver), "dim_parada", DIM_PARADA)
+        facts = land(fact_album_entry(silver, albums, entries), "fact_album_parada", FACT_ALBUM_PARADA)
+        charts = catalogue
+        has_charts = charts.limit(1).count() > 0
         if has_charts:
-            replace_keyed(sql_target, charts, "charts_data", refuse_empty=True, widen_long_text=True)
-    return star(facts, albums, artists, entries)
+            charts = land(charts, "charts_data", CHARTS_DATA)
+        if sql_target is not None:
+            for table, df in [("dim_artista", artists), ("dim_album", albums), ("dim_parada", entries),
+                              ("fact_album_parada", facts)]:
+                replace_keyed(sql_target, df, table, widen_long_text=True)
+            if has_charts:
+                replace_keyed(sql_target, charts, "charts_data", refuse_empty=True, widen_long_text=True)
+        return star(facts, albums, artists, entries)
 
 
 def run_publish_gold(spark, tables_dir: str, lake_root: str | None = None, sql_target=None) -> DataFrame:

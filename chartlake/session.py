@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +62,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+# Scratch folders created inside each open ``scratch_scope``, innermost last.
+_SCOPES: list[list[str]] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/chartlake/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/chartlake/{label}-{uuid.uuid4().hex[:12]}"
+    if _SCOPES:
+        _SCOPES[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on exit, the scratch folders created inside the block.
+
+    For jobs whose results are published (written and read back from their own folders),
+    so nothing returned depends on the scratch tables. Only folders this process created
+    in the block are removed.
+    """
+    created: list[str] = []
+    _SCOPES.append(created)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.plans import bronze, charts, daily, history, reports, silver
+from chartlake.plans import bronze, charts, daily, gold, history, reports, silver
 from chartlake.plans.common import newest_bronze, newest_silver
+from chartlake.session import checkpoint_root
 from chartlake.sources.http import fetch_pages, url_manifest
 from chartlake.sources.tables import Tables
 from tests.conftest import data_root, duck
@@ -178,3 +180,13 @@ def test_artist_chart_reach(spark):
     cat = spark.createDataFrame([("KRV", "Europe"), ("HB", "Asia")], "name string, region string")
     got = {r.Artista: (r.entries, r.charts, r.regions) for r in charts.artist_chart_reach(silver_df, cat).collect()}
     assert got == {"A": (4, 2, 2), "B": (1, 1, 0), None: (1, 1, 1)}
+
+
+def test_publish_removes_its_scratch_and_stays_readable(spark):
+    root = checkpoint_root(spark).removeprefix("file:") + "/chartlake"
+    before = set(os.listdir(root)) if os.path.exists(root) else set()
+    tables = str(data_root() / "sf0.001")
+    star = gold.run_publish_gold(spark, tables, lake_root=tempfile.mkdtemp(dir="/tmp"))
+    after = set(os.listdir(root))
+    assert not any(name.startswith("ordered-") for name in after - before)
+    assert star.count() > 0
