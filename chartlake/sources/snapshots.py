@@ -90,11 +90,42 @@ def newest_complete_id(listing: DataFrame, layer: str, present_in: DataFrame | N
 _FOLDER = re.compile(r"^(?P<layer>.+)/snapshot_id=(?P<id>[^/]+)/")
 
 
+def complete_ids_in_lake(spark: SparkSession, root: str, layer: str) -> list[str]:
+    """Snapshot ids of ``layer`` whose folder holds a ``_SUCCESS`` marker, newest first.
+
+    Folder-level: one directory listing of the layer plus one existence check per snapshot
+    folder (a few per day), however many data files the folders hold.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{layer}")
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        return []
+    ids = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot_id="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(name.split("=", 1)[1])
+    return sorted(ids, reverse=True)
+
+
+def newest_complete_in_lake(spark: SparkSession, root: str, layer: str) -> str:
+    """The greatest complete snapshot id of ``layer`` in a live lake; raises if there is none."""
+    ids = complete_ids_in_lake(spark, root, layer)
+    if not ids:
+        raise NoCompleteSnapshot(f"no complete {layer} snapshot under {root}")
+    return ids[0]
+
+
 def list_lake(spark: SparkSession, root: str) -> DataFrame:
     """List every object under a lake root through the Hadoop FileSystem API.
 
     Spark's file sources hide ``_SUCCESS`` and ``_temporary``, so the listing goes to the
-    file system directly. It is metadata only (one row per object), built on the driver.
+    file system directly. It holds one row per object and is built on the driver, so it
+    suits audits of a lake's folders; jobs that only need complete snapshots use the
+    folder-level ``complete_ids_in_lake``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -10,7 +10,14 @@ import pytest
 from chartlake.sinks import snapshots as snap
 from chartlake.sinks.checks import CheckFailed, primary_key_violations, width_violations
 from chartlake.sinks.sql import CatalogTarget, append_text, append_typed, normalize_column_name, replace_keyed, row_count
-from chartlake.sources.snapshots import latest_complete_snapshot, list_lake, newest_complete_id, NoCompleteSnapshot
+from chartlake.sources.snapshots import (
+    NoCompleteSnapshot,
+    complete_ids_in_lake,
+    latest_complete_snapshot,
+    list_lake,
+    newest_complete_id,
+    newest_complete_in_lake,
+)
 
 DDL = "snapshot_id string, page_ord long, row_ord int, Posicao string, Artista string"
 
@@ -53,6 +60,10 @@ def test_listing_picks_newest_complete_snapshot(spark):
     assert [tuple(r) for r in latest_complete_snapshot(listing).collect()] == [("bronze", "20261102T000000Z")]
     with pytest.raises(NoCompleteSnapshot):
         newest_complete_id(listing, "silver")
+    assert complete_ids_in_lake(spark, lake, "bronze") == ["20261102T000000Z", "20261101T000000Z"]
+    assert newest_complete_in_lake(spark, lake, "bronze") == "20261102T000000Z"
+    with pytest.raises(NoCompleteSnapshot):
+        newest_complete_in_lake(spark, lake, "silver")
 
 
 def test_sql_text_append_doubles_and_stringifies(spark):
