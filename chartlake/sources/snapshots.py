@@ -71,23 +71,19 @@ def snapshot_inventory(listing: DataFrame) -> DataFrame:
 def newest_complete_id(listing: DataFrame, layer: str, present_in: DataFrame | None = None) -> str:
     """The greatest complete snapshot id of ``layer``, optionally one present in ``present_in``.
 
-    The candidate ids are a few per day, so they are gathered on the driver and pushed to
-    the data scan as an ``IN`` filter; the data side only answers which of them it holds.
-    Raises ``NoCompleteSnapshot`` when there is none.
+    The candidate ids are a few per day, so they are gathered on the driver. Each is then
+    probed newest first with ``snapshot_id = id`` and ``limit(1)``: the filter reaches the
+    scan (row groups or partitions of other snapshots are skipped) and the probe stops at
+    the first row, so normally one small read decides. Raises ``NoCompleteSnapshot``.
     """
     ids = sorted(
         (r["snapshot_id"] for r in complete_snapshots(listing.where(F.col("layer") == layer)).collect()),
         reverse=True,
     )
-    if ids and present_in is not None:
-        found = present_in.where(F.col("snapshot_id").isin(ids)).agg(F.max("snapshot_id").alias("s")).first()
-        ids = [found["s"]] if found is not None and found["s"] is not None else []
-    if not ids:
-        raise NoCompleteSnapshot(f"no complete {layer} snapshot")
-    return ids[0]
-
-
-_FOLDER = re.compile(r"^(?P<layer>.+)/snapshot_id=(?P<id>[^/]+)/")
+    for candidate in ids:
+        if present_in is None or present_in.where(F.col("snapshot_id") == F.lit(candidate)).limit(1).count():
+            return candidate
+    raise NoCompleteSnapshot(f"no complete {layer} snapshot")
 
 
 def complete_ids_in_lake(spark: SparkSession, root: str, layer: str) -> list[str]:
