@@ -71,18 +71,24 @@ def snapshot_inventory(listing: DataFrame) -> DataFrame:
 def newest_complete_id(listing: DataFrame, layer: str, present_in: DataFrame | None = None) -> str:
     """The greatest complete snapshot id of ``layer``, optionally one present in ``present_in``.
 
-    The candidate ids are a few per day, so they are gathered on the driver. Each is then
-    probed newest first with ``snapshot_id = id`` and ``limit(1)``: the filter reaches the
-    scan (row groups or partitions of other snapshots are skipped) and the probe stops at
-    the first row, so normally one small read decides. Raises ``NoCompleteSnapshot``.
+    The candidate ids (one marker per complete folder, a few per day) are gathered on the
+    driver without a shuffle. The data side is then probed newest first in batches of 1, 2,
+    4, ... candidates: each probe is a ``snapshot_id IN (batch)`` filter that reaches the scan
+    (row groups or partitions of other snapshots are skipped) and a max over what remains.
+    Normally the first probe, over the newest snapshot alone, decides. Raises
+    ``NoCompleteSnapshot`` when no candidate holds data.
     """
-    ids = sorted(
-        (r["snapshot_id"] for r in complete_snapshots(listing.where(F.col("layer") == layer)).collect()),
-        reverse=True,
-    )
-    for candidate in ids:
-        if present_in is None or present_in.where(F.col("snapshot_id") == F.lit(candidate)).limit(1).count():
-            return candidate
+    markers = listing.where((F.col("layer") == layer) & is_marker()).select("snapshot_id")
+    ids = sorted({r["snapshot_id"] for r in markers.collect()}, reverse=True)
+    if present_in is None and ids:
+        return ids[0]
+    start, size = 0, 1
+    while present_in is not None and start < len(ids):
+        batch = ids[start:start + size]
+        found = present_in.where(F.col("snapshot_id").isin(batch)).agg(F.max("snapshot_id").alias("s")).first()
+        if found is not None and found["s"] is not None:
+            return found["s"]
+        start, size = start + size, size * 2
     raise NoCompleteSnapshot(f"no complete {layer} snapshot")
 
 
@@ -115,6 +121,9 @@ def newest_complete_in_lake(spark: SparkSession, root: str, layer: str) -> str:
     return ids[0]
 
 
+_FOLDER = re.compile(r"^(?P<layer>.+)/snapshot_id=(?P<id>[^/]+)/")
+
+
 def list_lake(spark: SparkSession, root: str) -> DataFrame:
     """List every object under a lake root through the Hadoop FileSystem API.
 
