@@ -190,3 +190,12 @@ def test_publish_removes_its_scratch_and_stays_readable(spark):
     after = set(os.listdir(root))
     assert not any(name.startswith("ordered-") for name in after - before)
     assert star.count() > 0
+
+
+def test_landing_a_run_whose_fetches_all_failed_keeps_the_schema(spark):
+    pages = _pages(spark, [(1, "R", "u1", 1990, 404, "gone", None), (2, "R", "u2", 1991, 0, None, "SSLError: x")])
+    lake = tempfile.mkdtemp(dir="/tmp")
+    landed = bronze.land(spark, pages, "R", lake, strict=True)
+    assert landed.count() == 0
+    assert landed.columns == ["snapshot_id", "page_ord", "row_ord", "Posicao", "Artista", "Album", "Ano",
+                              "Entradas_nas_Paradas"]
