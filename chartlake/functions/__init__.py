@@ -4,7 +4,6 @@ from chartlake.functions.text import (
     LIST_SEPARATOR,
     WHITESPACE,
     casefold,
-    char_length,
     is_ascii_digits,
     is_year,
     list_length,
@@ -17,7 +16,6 @@ __all__ = [
     "LIST_SEPARATOR",
     "WHITESPACE",
     "casefold",
-    "char_length",
     "is_ascii_digits",
     "is_year",
     "list_length",

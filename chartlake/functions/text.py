@@ -57,11 +57,6 @@ def is_year(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike("^[0-9]{4}$"), F.lit(False))
 
 
-def char_length(c: Column | str) -> Column:
-    """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
-    return F.char_length(_col(c))
-
-
 @F.pandas_udf(T.StringType())
 def _casefold(values: pd.Series) -> pd.Series:
     return values.map(lambda v: v.casefold() if isinstance(v, str) else None)

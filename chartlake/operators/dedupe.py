@@ -36,7 +36,3 @@ def first_seen(df: DataFrame, value_cols: Sequence[str], order_cols: Sequence[st
     """Distinct ``value_cols`` tuples with the order columns of their first occurrence."""
     return keep_first(df, value_cols, order_cols)
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact distinct over all columns, null equal to null."""
-    return df.distinct()
