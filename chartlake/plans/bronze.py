@@ -17,12 +17,13 @@ from chartlake.operators.dedupe import keep_first
 from chartlake.operators.history import diff_consecutive, snapshot_sequence, validity_intervals
 from chartlake.operators.stats import approx_distinct, approx_quantiles, nearest_rank_percentiles
 from chartlake.plans.common import newest_bronze
-from chartlake.schemas import BRONZE, BRONZE_CELLS, ROW_ORD
+from chartlake.schemas import BRONZE, BRONZE_CELLS, FETCHED_PAGES, ROW_ORD
 from chartlake.session import materialize, scratch_path, scratch_scope
 from chartlake.sinks.checks import primary_key_violations
 from chartlake.sinks.snapshots import publish_partitions, read_snapshot, write_snapshot
 from chartlake.sinks.sql import append_text, scratch_target
 from chartlake.sources.html import ALBUM_TABLE, extract_rows, is_complete, missing_cells
+from chartlake.sources.http import fetch_pages
 from chartlake.sources.tables import Tables
 
 
@@ -101,6 +102,18 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
         return landed
 
 
+def land_pages(spark, manifest: DataFrame, run_id: str, lake_root: str, transport=None,
+               partitions: int = 8) -> DataFrame:
+    """Fetch every manifest URL once and land the page table as snapshot ``run_id`` of ``pages``.
+
+    Fetching is a side effect: the fetched rows are written before anything else reads them,
+    so later steps (extraction, rejects) read the landed folder and never fetch again.
+    """
+    fetched = fetch_pages(manifest, run_id, transport, partitions=partitions)
+    write_snapshot(fetched.drop("run_id"), lake_root, "pages", run_id)
+    return read_snapshot(spark, lake_root, "pages", run_id, FETCHED_PAGES)
+
+
 def quarantine_report(pages: DataFrame) -> DataFrame:
     """Data rows of usable pages that lack a cell, over all runs, with the page address."""
     rows = album_rows(pages).where(F.col("row_ord") > 0).where(~is_complete(ALBUM_TABLE))

@@ -25,6 +25,11 @@ ALBUM_PAGES = _schema(
     ("page_id", L), ("run_id", S), ("url", S), ("list_year", I), ("status", I), ("html", S),
     ("error", S), ("fetched_at", TS), ("landed_at", TS),
 )
+# A landed page table written by the fetch job (the run id is its snapshot id).
+FETCHED_PAGES = _schema(
+    ("page_id", L), ("run_id", S), ("url", S), ("list_year", I), ("status", I), ("html", S),
+    ("error", S), ("fetched_at", TS),
+)
 CATALOGUE_PAGES = _schema(
     ("page_id", L), ("run_id", S), ("url", S), ("status", I), ("html", S), ("error", S), ("fetched_at", TS),
 )
