@@ -9,7 +9,15 @@ import pytest
 
 from chartlake.sinks import snapshots as snap
 from chartlake.sinks.checks import CheckFailed, primary_key_violations, width_violations
-from chartlake.sinks.sql import CatalogTarget, append_text, append_typed, normalize_column_name, replace_keyed, row_count
+from chartlake.sinks.sql import (
+    CatalogTarget,
+    JdbcTarget,
+    append_text,
+    append_typed,
+    normalize_column_name,
+    replace_keyed,
+    row_count,
+)
 from chartlake.sources.snapshots import (
     NoCompleteSnapshot,
     complete_ids_in_lake,
@@ -109,3 +117,41 @@ def test_primary_key_and_width_reports(spark):
     assert got == sorted([("s", 1, 1, 2), ("s", None, 2, 1)], key=repr)
     wide = spark.createDataFrame([(1, "é" * 256, "x"), (2, "b" * 255, None)], "id int, a string, b string")
     assert [tuple(r) for r in width_violations(wide, ["a", "b"], 255, ["id"]).collect()] == [(1, "a", 256)]
+
+
+class RecordingJdbc(JdbcTarget):
+    """A JDBC target whose statements and loads are recorded instead of sent."""
+
+    def __init__(self, spark):
+        super().__init__(spark, "jdbc:mysql://db.invalid/charts", {"user": "u"})
+        self.statements, self.loads = [], []
+
+    def _execute(self, statements):
+        self.statements.append(list(statements))
+
+    def _load(self, df, table):
+        self.loads.append(table)
+
+
+def test_jdbc_replace_stages_then_swaps_in_one_transaction(spark):
+    target = RecordingJdbc(spark)
+    df = spark.createDataFrame([(1, "a")], "artista_id long, nome_artista string")
+    replace_keyed(target, df, "dim_artista")
+    ddl, swap = target.statements
+    staging = target.loads[0]
+    assert staging.startswith("dim_artista__staging_")
+    assert ddl == [f"CREATE TABLE IF NOT EXISTS `{staging}` (`artista_id` INT NOT NULL, "
+                   "`nome_artista` VARCHAR(255), PRIMARY KEY (`artista_id`))"]
+    assert swap == ["DROP TABLE IF EXISTS `dim_artista`", f"ALTER TABLE `{staging}` RENAME TO `dim_artista`"]
+
+
+def test_jdbc_append_goes_through_a_staging_table(spark):
+    target = RecordingJdbc(spark)
+    df = spark.createDataFrame([("1", None)], "Posicao string, `Entradas nas Paradas` string")
+    append_text(target, df, "albums_bronze", unbounded=("Entradas_nas_Paradas",))
+    create, publish = target.statements
+    staging = target.loads[0]
+    assert create[0] == ("CREATE TABLE IF NOT EXISTS `albums_bronze` (`Posicao` VARCHAR(255), "
+                         "`Entradas_nas_Paradas` TEXT)")
+    assert publish == [f"INSERT INTO `albums_bronze` (`Posicao`, `Entradas_nas_Paradas`) SELECT `Posicao`, "
+                       f"`Entradas_nas_Paradas` FROM `{staging}`", f"DROP TABLE `{staging}`"]
