@@ -24,6 +24,7 @@ def snapshot_sequence(df: DataFrame, col: str = "snapshot_id") -> DataFrame:
 
 
 def with_sequence(df: DataFrame, seq: DataFrame, col: str = "snapshot_id") -> DataFrame:
+    """Attach each row's snapshot sequence number (a broadcast join with the small sequence table)."""
     return df.join(F.broadcast(seq), col)
 
 

@@ -37,6 +37,7 @@ class MalformedRow(RuntimeError):
 
 
 def usable(pages: DataFrame) -> DataFrame:
+    """Fetches that can be parsed: status 200 and no connection error."""
     return pages.where((F.col("status") == 200) & F.col("error").isNull())
 
 
@@ -69,6 +70,7 @@ def bronze_from_rows(rows: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame
 
 
 def newest_run(pages: DataFrame) -> str:
+    """The greatest run id of a page table (run ids are fixed-width UTC times)."""
     return pages.agg(F.max("run_id").alias("r")).first()["r"]
 
 
@@ -141,16 +143,19 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows stored two or more times (all columns equal, null equal to null), with their copies."""
     counted = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select("snapshot_id", "page_ord", "row_ord", "copies")
 
 
 def lengths(bronze: DataFrame) -> DataFrame:
+    """Per bronze row with a list, its snapshot and the number of pieces refining makes of it."""
     return bronze.where(F.col("Entradas_nas_Paradas").isNotNull()).select(
         "snapshot_id", list_length("Entradas_nas_Paradas").alias("len"))
 
 
 def list_length_percentiles(bronze: DataFrame) -> DataFrame:
+    """Per snapshot: lists, exact nearest-rank p50/p90/p99 of list length, the longest list and all pieces."""
     ls = lengths(bronze)
     pct = nearest_rank_percentiles(ls, "snapshot_id", "len", [50, 90, 99])
     totals = ls.groupBy("snapshot_id").agg(
@@ -161,11 +166,13 @@ def list_length_percentiles(bronze: DataFrame) -> DataFrame:
 
 
 def approx_list_length_quantiles(bronze: DataFrame) -> DataFrame:
+    """Per snapshot: one-pass approximate p50/p90/p99 of list length (rank error at most 0.1%)."""
     q = approx_quantiles(lengths(bronze), "snapshot_id", "len", [0.5, 0.9, 0.99])
     return q.select("snapshot_id", *[F.col(c).cast("int") for c in ["p50", "p90", "p99"]])
 
 
 def approx_distinct_artists(bronze: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per snapshot: estimated number of distinct non-null artist names (HLL, about 0.4% error)."""
     return bronze.groupBy("snapshot_id").agg(approx_distinct("Artista", lg_k).alias("artists"))
 
 
@@ -192,6 +199,7 @@ def album_rank_history(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_snapshot_diff(bronze: DataFrame) -> DataFrame:
+    """Rows added, removed or changed between consecutive bronze snapshots, keyed by page and row."""
     rows = bronze.distinct()
     seq = snapshot_sequence(rows)
     diff = diff_consecutive(rows, seq, ROW_ORD, BRONZE_CELLS)
@@ -220,6 +228,7 @@ def page_row_drift(bronze: DataFrame, min_change: float = 0.2) -> DataFrame:
 
 
 def late_landed_pages(pages: DataFrame, hours: float = 6) -> DataFrame:
+    """Fetches that landed more than ``hours`` after they were fetched, with the delay in seconds."""
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     limit = int(hours * 3600 * 1_000_000)
     return pages.where(delay > limit).select(
@@ -227,6 +236,9 @@ def late_landed_pages(pages: DataFrame, hours: float = 6) -> DataFrame:
 
 
 def fetch_status_by_run(pages: DataFrame, hours: float = 6) -> DataFrame:
+    """Per run: fetches by outcome (ok, 404, 5xx, connection error, other), late landings, distinct
+    addresses.
+    """
     ok = (F.col("status") == 200) & F.col("error").isNull()
     not_found = F.col("status") == 404
     server = F.col("status").between(500, 599)
@@ -245,6 +257,7 @@ def fetch_status_by_run(pages: DataFrame, hours: float = 6) -> DataFrame:
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
+    """Per address, its most recent successful fetch (ties to the greatest page id)."""
     best = F.max(F.struct("fetched_at", "page_id", "run_id")).alias("__b")
     return usable(pages).groupBy("url").agg(best).select(
         "url", "__b.page_id", "__b.run_id", "__b.fetched_at")
@@ -255,12 +268,16 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def run_extract_album_rows(spark, tables_dir: str) -> DataFrame:
+    """Raw cell rows of every album table of every usable page, header rows included."""
     return album_rows(Tables(spark, tables_dir).album_pages)
 
 
 def run_land_bronze(spark, tables_dir: str, run_id: str | None = None, lake_root: str | None = None,
                     sql_target=None) -> DataFrame:
 
+    """Land one run (default: the newest) as bronze, failing on a malformed row; also loads the
+    bronze SQL table.
+    """
     pages = Tables(spark, tables_dir).album_pages
     r = run_id or newest_run(pages)
     target = sql_target if sql_target is not None else scratch_target(spark, "bronze")
@@ -269,32 +286,39 @@ def run_land_bronze(spark, tables_dir: str, run_id: str | None = None, lake_root
 
 def run_land_bronze_lenient(spark, tables_dir: str, run_id: str | None = None,
                             lake_root: str | None = None) -> DataFrame:
+    """Land one run (default: the newest) as bronze, quarantining rows that lack a cell."""
     pages = Tables(spark, tables_dir).album_pages
     r = run_id or newest_run(pages)
     return land(spark, pages, r, lake_root or scratch_path(spark, "lake"), strict=False)
 
 
 def run_page_fetch_rejects(spark, tables_dir: str) -> DataFrame:
+    """Fetches that cannot be used, with the reason."""
     return fetch_rejects(Tables(spark, tables_dir).album_pages)
 
 
 def run_late_landed_pages(spark, tables_dir: str, hours: float = 6) -> DataFrame:
+    """Fetches that landed more than six hours late."""
     return late_landed_pages(Tables(spark, tables_dir).album_pages, hours)
 
 
 def run_page_fetch_status_by_run(spark, tables_dir: str, hours: float = 6) -> DataFrame:
+    """Fetch outcomes per run."""
     return fetch_status_by_run(Tables(spark, tables_dir).album_pages, hours)
 
 
 def run_latest_page_per_url(spark, tables_dir: str) -> DataFrame:
+    """The newest successful fetch of every address."""
     return latest_page_per_url(Tables(spark, tables_dir).album_pages)
 
 
 def run_bronze_quality_report(spark, tables_dir: str) -> DataFrame:
+    """Dirty-row counts per bronze snapshot."""
     return quality_report(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_bronze_repeated_rows(spark, tables_dir: str) -> DataFrame:
+    """Bronze rows landed more than once within a snapshot."""
     return repeated_rows(Tables(spark, tables_dir).bronze_albums)
 
 
@@ -309,36 +333,45 @@ def run_dedupe_bronze(spark, tables_dir: str, lake_root: str | None = None) -> D
 
 
 def run_check_primary_key(spark, tables_dir: str) -> DataFrame:
+    """Bronze keys (snapshot, page, row) that repeat or have a null part."""
     return primary_key_violations(Tables(spark, tables_dir).bronze_albums, ["snapshot_id", "page_ord", "row_ord"])
 
 
 def run_list_length_percentiles(spark, tables_dir: str) -> DataFrame:
+    """Exact list-length distribution per bronze snapshot."""
     return list_length_percentiles(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_approx_list_length_quantiles(spark, tables_dir: str) -> DataFrame:
+    """Approximate list-length quantiles per bronze snapshot."""
     return approx_list_length_quantiles(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_approx_distinct_artists_per_snapshot(spark, tables_dir: str) -> DataFrame:
+    """Approximate distinct artists per bronze snapshot."""
     return approx_distinct_artists(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_album_page_repeats(spark, tables_dir: str) -> DataFrame:
+    """Albums listed on several pages of the newest complete bronze snapshot."""
     return album_page_repeats(newest_bronze(spark, tables_dir)[1])
 
 
 def run_album_rank_history(spark, tables_dir: str) -> DataFrame:
+    """Validity intervals of each album's page rank across all bronze snapshots."""
     return album_rank_history(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_bronze_snapshot_diff(spark, tables_dir: str) -> DataFrame:
+    """Change data between consecutive bronze snapshots."""
     return bronze_snapshot_diff(Tables(spark, tables_dir).bronze_albums)
 
 
 def run_quarantine_report(spark, tables_dir: str) -> DataFrame:
+    """Data rows of usable pages that lack a cell, over all runs."""
     return quarantine_report(Tables(spark, tables_dir).album_pages)
 
 
 def run_page_row_drift(spark, tables_dir: str) -> DataFrame:
+    """Pages whose row count changed or vanished between consecutive bronze snapshots."""
     return page_row_drift(Tables(spark, tables_dir).bronze_albums)

@@ -26,10 +26,12 @@ TOKEN_PATTERN = r"(?s)^(.*[^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]+([0-9]+)$"
 
 
 def chart_of(token_col: str = "Entrada_Parada"):
+    """The chart named by a raw entry token, or null when the token does not end in a position."""
     return F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 1), F.lit(""))
 
 
 def peak_of(token_col: str = "Entrada_Parada"):
+    """The position at the end of a raw entry token, or null."""
     digits = F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 2), F.lit(""))
     return F.when(F.length(digits) <= 9, digits.cast("int"))
 
@@ -126,30 +128,39 @@ def _catalogue(spark, tables_dir):
 
 
 def run_parse_entry_tokens(spark, tables_dir: str) -> DataFrame:
+    """Every distinct raw token of all silver rows, parsed, with whether the newest catalogue lists
+    its chart.
+    """
     return parse_entry_tokens(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
 
 
 def run_number_one_albums(spark, tables_dir: str) -> DataFrame:
+    """Albums at position 1 on at least one chart, per silver snapshot."""
     return number_one_albums(Tables(spark, tables_dir).silver_entries)
 
 
 def run_entries_by_chart_region(spark, tables_dir: str) -> DataFrame:
+    """Entry rows per silver snapshot, catalogue region and chart type."""
     return entries_by_chart_region(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
 
 
 def run_heavy_hitter_entries(spark, tables_dir: str) -> DataFrame:
+    """Raw tokens holding at least 0.5% of all silver rows."""
     return heavy_hitters(Tables(spark, tables_dir).silver_entries)
 
 
 def run_chart_peak_history(spark, tables_dir: str) -> DataFrame:
+    """Best peak per album and chart over all silver snapshots."""
     return chart_peak_history(Tables(spark, tables_dir).silver_entries)
 
 
 def run_catalogue_coverage(spark, tables_dir: str) -> DataFrame:
+    """Per silver snapshot, how many entry rows name a chart the newest catalogue lists."""
     return catalogue_coverage(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
 
 
 def run_artist_chart_reach(spark, tables_dir: str) -> DataFrame:
+    """Charts and regions per artist of the newest complete silver snapshot."""
     from chartlake.plans.common import newest_silver
 
     return artist_chart_reach(newest_silver(spark, tables_dir)[1], _catalogue(spark, tables_dir))

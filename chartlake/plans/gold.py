@@ -115,20 +115,24 @@ GOLD_TABLES = ["dim_artista", "dim_album", "dim_parada", "fact_album_parada", "c
 
 
 def newest_catalogue_run(catalogue_pages: DataFrame) -> str | None:
+    """The greatest run id of the catalogue fetches, or None when there are none."""
     row = catalogue_pages.agg(F.max("run_id").alias("r")).first()
     return row["r"] if row else None
 
 
 def run_dim_artist(spark, tables_dir: str) -> DataFrame:
+    """Artist dimension of the newest complete silver snapshot."""
     return dim_artist(newest_silver(spark, tables_dir)[1])
 
 
 def run_dim_album(spark, tables_dir: str) -> DataFrame:
+    """Album dimension of the newest complete silver snapshot."""
     silver = newest_silver(spark, tables_dir)[1]
     return dim_album(silver, dim_artist(silver))
 
 
 def run_dim_entry(spark, tables_dir: str) -> DataFrame:
+    """Entry-token dimension of the newest complete silver snapshot."""
     return dim_entry(newest_silver(spark, tables_dir)[1])
 
 
@@ -139,23 +143,28 @@ def _fact(spark, tables_dir: str, match_year: bool) -> DataFrame:
 
 
 def run_fact_album_entry(spark, tables_dir: str) -> DataFrame:
+    """Fact rows of the newest complete silver snapshot, matching albums by title and artist."""
     return _fact(spark, tables_dir, match_year=False)
 
 
 def run_fact_album_entry_by_year(spark, tables_dir: str) -> DataFrame:
+    """Fact rows of the newest complete silver snapshot, matching title, artist and year."""
     return _fact(spark, tables_dir, match_year=True)
 
 
 def run_chart_catalogue(spark, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """The keyed chart catalogue of one run (default: the newest)."""
     pages = Tables(spark, tables_dir).catalogue_pages
     return chart_catalogue(pages, run_id or newest_catalogue_run(pages))
 
 
 def run_extract_chart_rows(spark, tables_dir: str) -> DataFrame:
+    """Raw cell rows of the first chart table of every usable catalogue fetch."""
     return chart_rows(Tables(spark, tables_dir).catalogue_pages).drop("run_id")
 
 
 def run_catalogue_rejects(spark, tables_dir: str) -> DataFrame:
+    """Catalogue rows dropped for lacking a cell, with the classes they lack."""
     return catalogue_rejects(Tables(spark, tables_dir).catalogue_pages)
 
 
@@ -272,9 +281,11 @@ def upsert_dim_album(published: DataFrame, silver: DataFrame, snapshot_id: str)
 
 
 def run_upsert_dim_artist(spark, tables_dir: str) -> DataFrame:
+    """Published artist keys plus the newest silver snapshot's new artists."""
     return upsert_dim_artist(Tables(spark, tables_dir).published_albums, newest_silver(spark, tables_dir)[1])
 
 
 def run_upsert_dim_album(spark, tables_dir: str) -> DataFrame:
+    """Published albums plus the newest silver snapshot's new albums."""
     s, silver = newest_silver(spark, tables_dir)
     return upsert_dim_album(Tables(spark, tables_dir).published_albums, silver, s)

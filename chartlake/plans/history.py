@@ -22,6 +22,9 @@ def first_rows_per_snapshot(silver: DataFrame) -> DataFrame:
 
 
 def silver_snapshot_diff(silver: DataFrame) -> DataFrame:
+    """Entries added, removed or re-ranked between consecutive silver snapshots; ``posicao`` is the
+    later rank.
+    """
     rows = first_rows_per_snapshot(silver).select("snapshot_id", *ENTRY, "Posicao")
     seq = snapshot_sequence(rows)
     diff = diff_consecutive(rows, seq, ENTRY, ["Posicao"])
@@ -98,12 +101,15 @@ def catalogue_changes(catalogue_pages: DataFrame) -> DataFrame:
 
 
 def run_silver_snapshot_diff(spark, tables_dir: str) -> DataFrame:
+    """Change data between consecutive silver snapshots."""
     return silver_snapshot_diff(Tables(spark, tables_dir).silver_entries)
 
 
 def run_entry_history_merge(spark, tables_dir: str) -> DataFrame:
+    """First and last sighting of every album entry over all silver snapshots."""
     return entry_history(Tables(spark, tables_dir).silver_entries)
 
 
 def run_catalogue_changes(spark, tables_dir: str) -> DataFrame:
+    """How each chart's catalogue record changed across catalogue fetches."""
     return catalogue_changes(Tables(spark, tables_dir).catalogue_pages)

@@ -13,14 +13,17 @@ from chartlake.sources.tables import Tables
 
 
 def run_latest_complete_snapshot(spark, tables_dir: str) -> DataFrame:
+    """Per layer, the newest snapshot that finished writing."""
     return snap.latest_complete_snapshot(Tables(spark, tables_dir).snapshot_files)
 
 
 def run_latest_snapshot_by_mtime(spark, tables_dir: str) -> DataFrame:
+    """Per layer, the snapshot of the most recently modified data object."""
     return snap.latest_snapshot_by_mtime(Tables(spark, tables_dir).snapshot_files)
 
 
 def run_snapshot_inventory(spark, tables_dir: str) -> DataFrame:
+    """Files, bytes, completeness and leftovers per layer and snapshot."""
     return snap.snapshot_inventory(Tables(spark, tables_dir).snapshot_files)
 
 

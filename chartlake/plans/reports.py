@@ -25,6 +25,7 @@ def distinct_count(*cols: str):
 
 
 def entries_per_artist(silver: DataFrame) -> DataFrame:
+    """Per artist: distinct (album, year) pairs, entry rows and distinct raw entry tokens."""
     return silver.groupBy("Artista").agg(
         distinct_count("Album", "Ano").alias("albums"),
         F.count(F.lit(1)).alias("entries"),
@@ -33,6 +34,7 @@ def entries_per_artist(silver: DataFrame) -> DataFrame:
 
 
 def albums_per_release_year(silver: DataFrame) -> DataFrame:
+    """Per printed year: distinct (album, artist) pairs, distinct artists and entry rows."""
     return silver.groupBy("Ano").agg(
         distinct_count("Album", "Artista").alias("albums"),
         distinct_count("Artista").alias("artists"),
@@ -41,16 +43,19 @@ def albums_per_release_year(silver: DataFrame) -> DataFrame:
 
 
 def top_entry_tokens(silver: DataFrame, k: int = 20) -> DataFrame:
+    """The raw entry tokens with rank at most ``k`` by row count, ties kept."""
     counts = silver.groupBy(F.col("Entrada_Parada").alias("token")).agg(F.count(F.lit(1)).alias("rows"))
     return top_k_with_ties(counts, "rows", k).select("token", "rows", "rank")
 
 
 def most_charted_albums(silver: DataFrame, k: int = 50) -> DataFrame:
+    """The albums with rank at most ``k`` by distinct raw entry tokens, ties kept."""
     scored = silver.groupBy("Artista", "Album", "Ano").agg(distinct_count("Entrada_Parada").alias("entries"))
     return top_k_with_ties(scored, "entries", k).select("Artista", "Album", "Ano", "entries", "rank")
 
 
 def artist_year_span(silver: DataFrame) -> DataFrame:
+    """Per artist: first and last four-digit year, and how many distinct such years."""
     year = F.when(is_year("Ano"), F.col("Ano"))
     return silver.groupBy("Artista").agg(
         F.min(year).alias("first_year"),
@@ -60,6 +65,7 @@ def artist_year_span(silver: DataFrame) -> DataFrame:
 
 
 def rank_conflicts(silver: DataFrame) -> DataFrame:
+    """Albums with two or more distinct page ranks, with the rank of their first row."""
     out = silver.groupBy("Artista", "Album", "Ano").agg(
         distinct_count("Posicao").alias("ranks"),
         F.count(F.lit(1)).alias("rows"),
@@ -70,6 +76,7 @@ def rank_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def entry_token_variants(silver: DataFrame) -> DataFrame:
+    """Stripped tokens shared by two or more raw token texts, with the rows they cover."""
     per_raw = silver.groupBy("Entrada_Parada").agg(F.count(F.lit(1)).alias("__n"))
     out = per_raw.groupBy(strip_ws("Entrada_Parada").alias("token")).agg(
         F.count(F.lit(1)).alias("variants"), F.sum("__n").alias("rows"))
@@ -88,6 +95,7 @@ def artist_name_variants(silver: DataFrame) -> DataFrame:
 
 
 def album_year_fanout(silver: DataFrame) -> DataFrame:
+    """Titles by one artist under several years, and the fact rows the year-blind match adds."""
     out = silver.groupBy("Album", "Artista").agg(
         distinct_count("Ano").alias("years"), F.count(F.lit(1)).alias("silver_rows"))
     out = out.where(F.col("years") >= 2)
@@ -97,6 +105,7 @@ def album_year_fanout(silver: DataFrame) -> DataFrame:
 
 
 def approx_distinct_entries_per_year(silver: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per printed year, the estimated number of distinct raw entry tokens (HLL)."""
     return silver.groupBy("Ano").agg(approx_distinct("Entrada_Parada", lg_k).alias("distinct_entries"))
 
 
@@ -109,40 +118,50 @@ def _silver(spark, tables_dir):
 
 
 def run_entries_per_artist(spark, tables_dir: str) -> DataFrame:
+    """Albums and entries per artist of the newest complete silver snapshot."""
     return entries_per_artist(_silver(spark, tables_dir))
 
 
 def run_albums_per_release_year(spark, tables_dir: str) -> DataFrame:
+    """Albums, artists and entries per printed year of the newest complete silver snapshot."""
     return albums_per_release_year(_silver(spark, tables_dir))
 
 
 def run_top_entry_tokens(spark, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent raw entry tokens of the newest complete silver snapshot."""
     return top_entry_tokens(_silver(spark, tables_dir), k)
 
 
 def run_most_charted_albums(spark, tables_dir: str, k: int = 50) -> DataFrame:
+    """The albums with the most distinct entries in the newest complete silver snapshot."""
     return most_charted_albums(_silver(spark, tables_dir), k)
 
 
 def run_artist_year_span(spark, tables_dir: str) -> DataFrame:
+    """Year span per artist of the newest complete silver snapshot."""
     return artist_year_span(_silver(spark, tables_dir))
 
 
 def run_rank_conflicts(spark, tables_dir: str) -> DataFrame:
+    """Albums with several page ranks in the newest complete silver snapshot."""
     return rank_conflicts(_silver(spark, tables_dir))
 
 
 def run_entry_token_variants(spark, tables_dir: str) -> DataFrame:
+    """Tokens that differ only by surrounding whitespace in the newest complete silver snapshot."""
     return entry_token_variants(_silver(spark, tables_dir))
 
 
 def run_artist_name_variants(spark, tables_dir: str) -> DataFrame:
+    """Artist names equal up to case and surrounding whitespace in the newest complete silver snapshot."""
     return artist_name_variants(_silver(spark, tables_dir))
 
 
 def run_album_year_fanout(spark, tables_dir: str) -> DataFrame:
+    """Titles listed under several years in the newest complete silver snapshot."""
     return album_year_fanout(_silver(spark, tables_dir))
 
 
 def run_approx_distinct_entries_per_year(spark, tables_dir: str) -> DataFrame:
+    """Estimated distinct entries per printed year of the newest complete silver snapshot."""
     return approx_distinct_entries_per_year(_silver(spark, tables_dir))

@@ -43,12 +43,14 @@ class CheckFailed(RuntimeError):
 
 
 def assert_primary_key(df: DataFrame, key_cols: Sequence[str]) -> None:
+    """Raise ``CheckFailed`` when a key value repeats or has a null part."""
     bad = primary_key_violations(df, key_cols).limit(1).collect()
     if bad:
         raise CheckFailed(f"key {list(key_cols)} not unique or null: {bad[0].asDict()}")
 
 
 def assert_widths(df: DataFrame, columns: Sequence[str], limit: int = 255) -> None:
+    """Raise ``CheckFailed`` naming the first column that holds a value longer than ``limit``."""
     if not columns:
         return
     longest = df.agg(*[F.max(F.char_length(F.col(c))).alias(c) for c in columns]).first()

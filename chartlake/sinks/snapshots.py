@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 
 def snapshot_dir(root: str, layer: str, snapshot_id: str) -> str:
+    """The folder of one snapshot of one layer."""
     return f"{root.rstrip('/')}/{layer}/snapshot_id={snapshot_id}"
 
 
@@ -31,6 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

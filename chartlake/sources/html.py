@@ -176,6 +176,7 @@ def missing_cells(spec: TableSpec) -> "F.Column":
 
 
 def is_complete(spec: TableSpec) -> "F.Column":
+    """True when a row has every cell of the spec (an empty cell counts as present)."""
     cond = None
     for _, c in spec.cells:
         term = F.col(c).isNotNull()

@@ -25,10 +25,12 @@ class NoCompleteSnapshot(RuntimeError):
 
 
 def is_marker(path: str = "path"):
+    """True for a folder's ``_SUCCESS`` marker."""
     return F.col(path).endswith(MARKER)
 
 
 def is_leftover(path: str = "path"):
+    """True for an object left under ``_temporary/`` by an interrupted write."""
     return F.col(path).contains(LEFTOVER)
 
 

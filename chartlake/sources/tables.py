@@ -12,6 +12,7 @@ from chartlake.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of one input table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
