@@ -274,7 +274,6 @@ def run_extract_album_rows(spark, tables_dir: str) -> DataFrame:
 
 def run_land_bronze(spark, tables_dir: str, run_id: str | None = None, lake_root: str | None = None,
                     sql_target=None) -> DataFrame:
-
     """Land one run (default: the newest) as bronze, failing on a malformed row; also loads the
     bronze SQL table.
     """
