@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs use.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -62,15 +63,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-# Scratch folders created inside each open ``scratch_scope``, innermost last.
-_SCOPES: list[list[str]] = []
+# Per driver thread: scratch folders created inside each open ``scratch_scope``, innermost last.
+_LOCAL = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_LOCAL, "scopes"):
+        _LOCAL.scopes = []
+    return _LOCAL.scopes
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/chartlake/{label}-{uuid.uuid4().hex[:12]}"
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    if _scopes():
+        _scopes()[-1].append(path)
     return path
 
 
@@ -83,11 +90,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     in the block are removed.
     """
     created: list[str] = []
-    _SCOPES.append(created)
+    _scopes().append(created)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _scopes().pop()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in created:
