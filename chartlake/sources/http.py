@@ -18,6 +18,7 @@ import ssl
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -66,23 +67,33 @@ PAGE_DDL = ("page_id long, run_id string, url string, list_year int, status int,
 
 
 def fetch_pages(manifest: DataFrame, run_id: str, transport=None, partitions: int = 8,
-                id_col: str = "page_ord") -> DataFrame:
-    """Fetch every manifest URL into ``page_id, run_id, url, list_year, status, html, error, fetched_at``."""
+                id_col: str = "page_ord", per_task_concurrency: int = 4) -> DataFrame:
+    """Fetch every manifest URL into ``page_id, run_id, url, list_year, status, html, error, fetched_at``.
+
+    Requests are network-bound, so each task keeps up to ``per_task_concurrency`` of them in
+    flight; at most ``partitions * per_task_concurrency`` requests run at once in the job.
+    """
     transport = transport or HttpTransport()
     cols = [id_col, "url", "list_year" if "list_year" in manifest.columns else F.lit(None).cast("int").alias("list_year")]
     src = manifest.select(*cols).repartition(partitions)
 
+    def fetch_one(url: str):
+        try:
+            status, body, error = transport(url)
+        except Exception as err:
+            status, body, error = 0, None, f"{type(err).__name__}: {err}"
+        return int(status), body, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for rec in batch.itertuples(index=False):
-                try:
-                    status, body, error = transport(rec.url)
-                except Exception as err:
-                    status, body, error = 0, None, f"{type(err).__name__}: {err}"
-                rows.append((int(getattr(rec, id_col)), run_id, rec.url, rec.list_year, int(status), body, error,
-                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(rows, columns=["page_id", "run_id", "url", "list_year", "status", "html",
-                                              "error", "fetched_at"])
+        with ThreadPoolExecutor(max_workers=max(1, per_task_concurrency)) as pool:
+            for batch in batches:
+                recs = list(batch.itertuples(index=False))
+                if not recs:
+                    continue
+                results = pool.map(fetch_one, [r.url for r in recs])
+                rows = [(int(getattr(r, id_col)), run_id, r.url, r.list_year, status, body, error, fetched_at)
+                        for r, (status, body, error, fetched_at) in zip(recs, results)]
+                yield pd.DataFrame(rows, columns=["page_id", "run_id", "url", "list_year", "status", "html",
+                                                  "error", "fetched_at"])
 
     return src.mapInPandas(run, PAGE_DDL)
