@@ -12,7 +12,7 @@ an explicit row-count check; beyond the bound the join falls back to a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import strip_ws
@@ -122,6 +122,23 @@ def artist_chart_reach(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.countDistinct("region").alias("regions"))
 
 
+def chart_region_trend(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per catalogue region and silver snapshot: entry rows and distinct albums, with the
+    previous snapshot's figures (null for a region's first snapshot), to see which regions grow.
+
+    Entries whose chart the catalogue lacks fall under a null region. The window per region
+    holds one row per snapshot.
+    """
+    parsed = silver.select("snapshot_id", "Artista", "Album", "Ano", chart_of().alias("chart"))
+    regions = bounded_broadcast(catalogue.groupBy("name").agg(F.first("region").alias("region")))
+    joined = parsed.join(regions, parsed["chart"] == regions["name"], "left")
+    per = joined.groupBy("region", "snapshot_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.countDistinct(F.struct("Artista", "Album", "Ano")).alias("albums"))
+    w = Window.partitionBy("region").orderBy("snapshot_id")
+    return per.select("region", "snapshot_id", "entries", "albums",
+                      F.lag("entries").over(w).alias("prev_entries"), F.lag("albums").over(w).alias("prev_albums"))
+
+
 def _catalogue(spark, tables_dir):
     pages = Tables(spark, tables_dir).catalogue_pages
     return chart_catalogue(pages, newest_catalogue_run(pages))
@@ -164,3 +181,8 @@ def run_artist_chart_reach(spark, tables_dir: str) -> DataFrame:
     from chartlake.plans.common import newest_silver
 
     return artist_chart_reach(newest_silver(spark, tables_dir)[1], _catalogue(spark, tables_dir))
+
+
+def run_chart_region_trend(spark, tables_dir: str) -> DataFrame:
+    """Entry rows and albums per catalogue region across consecutive silver snapshots."""
+    return chart_region_trend(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))

@@ -199,3 +199,15 @@ def test_landing_a_run_whose_fetches_all_failed_keeps_the_schema(spark):
     assert landed.count() == 0
     assert landed.columns == ["snapshot_id", "page_ord", "row_ord", "Posicao", "Artista", "Album", "Ano",
                               "Entradas_nas_Paradas"]
+
+
+def test_chart_region_trend(spark):
+    # Made-up entries of two snapshots and a two-chart catalogue.
+    rows = [("s1", "A", "X", "1971", "KRV 3"), ("s1", "B", "Y", "1972", "HB 1"), ("s2", "A", "X", "1971", "KRV 1"),
+            ("s2", "A", "X", "1971", " KRV 2"), ("s2", "C", "Z", None, "QQ 9")]
+    silver_df = spark.createDataFrame(rows, "snapshot_id string, Artista string, Album string, Ano string, "
+                                            "Entrada_Parada string")
+    cat = spark.createDataFrame([("KRV", "Europe"), ("HB", "Asia")], "name string, region string")
+    got = sorted((tuple(r) for r in charts.chart_region_trend(silver_df, cat).collect()), key=repr)
+    assert got == sorted([("Asia", "s1", 1, 1, None, None), ("Europe", "s1", 1, 1, None, None),
+                          ("Europe", "s2", 2, 1, 1, 1), (None, "s2", 1, 1, None, None)], key=repr)
