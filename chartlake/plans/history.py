@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.operators.dedupe import keep_first
 from chartlake.operators.history import diff_consecutive, snapshot_sequence
 from chartlake.plans.gold import chart_rows
 from chartlake.schemas import ORD
+from chartlake.session import scratch_path
+from chartlake.sinks.snapshots import read_snapshot, replace_snapshot
 from chartlake.sources.html import CHART_TABLE, is_complete
 from chartlake.sources.tables import Tables
 
@@ -105,9 +108,33 @@ def run_silver_snapshot_diff(spark, tables_dir: str) -> DataFrame:
     return silver_snapshot_diff(Tables(spark, tables_dir).silver_entries)
 
 
-def run_entry_history_merge(spark, tables_dir: str) -> DataFrame:
-    """First and last sighting of every album entry over all silver snapshots."""
-    return entry_history(Tables(spark, tables_dir).silver_entries)
+HISTORY_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ENTRY],
+    T.StructField("first_snapshot", T.StringType()), T.StructField("last_snapshot", T.StringType()),
+    T.StructField("snapshots", T.LongType()), T.StructField("first_posicao", T.StringType()),
+    T.StructField("last_posicao", T.StringType()),
+])
+
+
+def fold_history(spark, silver: DataFrame, lake_root: str) -> DataFrame:
+    """Merge the silver snapshots into a persistent history table, oldest first.
+
+    Each merge is a distributed full outer join of the current history with one snapshot's
+    entries, written as a new version of ``history/entries`` (named by the merged snapshot)
+    and read back for the next merge; the snapshot ids are a few per day.
+    """
+    ids = sorted(r["snapshot_id"] for r in silver.select("snapshot_id").distinct().collect())
+    current = spark.createDataFrame([], HISTORY_SCHEMA)
+    for sid in ids:
+        merged = merge_snapshot(current, silver.where(F.col("snapshot_id") == F.lit(sid)))
+        replace_snapshot(merged, lake_root, "history/entries", sid)
+        current = read_snapshot(spark, lake_root, "history/entries", sid, HISTORY_SCHEMA)
+    return current
+
+
+def run_entry_history_merge(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """First and last sighting of every album entry, folded snapshot by snapshot into a history table."""
+    return fold_history(spark, Tables(spark, tables_dir).silver_entries, lake_root or scratch_path(spark, "lake"))
 
 
 def run_catalogue_changes(spark, tables_dir: str) -> DataFrame:
