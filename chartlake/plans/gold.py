@@ -19,9 +19,9 @@ from chartlake.operators.dedupe import first_seen
 from chartlake.operators.keys import continue_numbering, number_in_order
 from chartlake.operators.lookup import lookup
 from chartlake.plans.common import newest_silver
-from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA, ORD
+from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA, ORD, PUBLISHED_ALBUMS
 from chartlake.session import scratch_path, scratch_scope
-from chartlake.sinks.snapshots import read_snapshot, write_snapshot
+from chartlake.sinks.snapshots import read_snapshot, replace_snapshot, write_snapshot
 from chartlake.sinks.sql import replace_keyed, scratch_target
 from chartlake.sources.html import CHART_TABLE, extract_rows, is_complete, missing_cells
 from chartlake.sources.tables import Tables
@@ -280,12 +280,27 @@ def upsert_dim_album(published: DataFrame, silver: DataFrame, snapshot_id: str)
     return pub.unionByName(added)
 
 
-def run_upsert_dim_artist(spark, tables_dir: str) -> DataFrame:
-    """Published artist keys plus the newest silver snapshot's new artists."""
-    return upsert_dim_artist(Tables(spark, tables_dir).published_albums, newest_silver(spark, tables_dir)[1])
+def run_upsert_dim_artist(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Published artist keys plus the newest silver snapshot's new artists, rewritten as one folder.
+
+    The merged dimension replaces the folder for snapshot S as a whole, so a rerun with the
+    same S leaves the same rows.
+    """
+    s, silver = newest_silver(spark, tables_dir)
+    merged = upsert_dim_artist(Tables(spark, tables_dir).published_albums, silver)
+    lake = lake_root or scratch_path(spark, "lake")
+    replace_snapshot(merged, lake, "published/dim_artista", s)
+    return read_snapshot(spark, lake, "published/dim_artista", s, DIM_ARTISTA)
 
 
-def run_upsert_dim_album(spark, tables_dir: str) -> DataFrame:
-    """Published albums plus the newest silver snapshot's new albums."""
+def run_upsert_dim_album(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Published albums plus the newest silver snapshot's new albums, rewritten as one folder.
+
+    The merged dimension replaces the folder for snapshot S as a whole, so a rerun with the
+    same S leaves the same rows.
+    """
     s, silver = newest_silver(spark, tables_dir)
-    return upsert_dim_album(Tables(spark, tables_dir).published_albums, silver, s)
+    merged = upsert_dim_album(Tables(spark, tables_dir).published_albums, silver, s)
+    lake = lake_root or scratch_path(spark, "lake")
+    replace_snapshot(merged, lake, "published/dim_album", s)
+    return read_snapshot(spark, lake, "published/dim_album", s, PUBLISHED_ALBUMS)
