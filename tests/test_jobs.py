@@ -211,3 +211,12 @@ def test_chart_region_trend(spark):
     got = sorted((tuple(r) for r in charts.chart_region_trend(silver_df, cat).collect()), key=repr)
     assert got == sorted([("Asia", "s1", 1, 1, None, None), ("Europe", "s1", 1, 1, None, None),
                           ("Europe", "s2", 2, 1, 1, 1), (None, "s2", 1, 1, None, None)], key=repr)
+
+
+def test_history_fold_is_rerun_safe(spark):
+    silver_rows_all = Tables(spark, str(data_root() / "sf0.001")).silver_entries
+    lake = tempfile.mkdtemp(dir="/tmp")
+    first = sorted(map(tuple, history.fold_history(spark, silver_rows_all, lake).collect()), key=repr)
+    again = sorted(map(tuple, history.fold_history(spark, silver_rows_all, lake).collect()), key=repr)
+    assert first == again
+    assert first == sorted(map(tuple, history.entry_history(silver_rows_all).collect()), key=repr)
