@@ -12,7 +12,10 @@ import sys
 from array import array
 from functools import lru_cache
 
+import pandas as pd
 import regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Distinct pieces kept per Python worker; beyond it the store starts afresh.
 MAX_PIECES = 600_000
@@ -86,3 +89,16 @@ class PieceEncoder(dict):
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per tokenizer file and Python worker, kept between batches and tasks."""
     return PieceEncoder(path)
+
+
+def library_ids(text: Column, path: str, end_id: int) -> Column:
+    """Token ids of a text column, ``end_id`` last, as little-endian unsigned 32-bit bytes.
+
+    A null or empty text gives the end id alone. ``path`` must be readable on every executor.
+    """
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        encoder, end = piece_encoder(path), packed([end_id])
+        return pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
+
+    return encode(text)

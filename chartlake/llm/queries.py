@@ -6,10 +6,16 @@ that results stay small; the operators themselves return the texts, ids and file
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import fingerprints, neighbours, quality
+from chartlake.llm import bpe, fingerprints, neighbours, packing, quality
+from chartlake.llm.library_tokens import library_ids
+from chartlake.llm.neighbours import running_total
+from chartlake.llm.token_files import read_token_files, write_token_files
+from chartlake.session import materialize, scratch_path
 from chartlake.sources.tables import read_table
 
 
@@ -43,3 +49,39 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judged(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "broken_rules")
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and digest both."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = docs.select("doc_id", bpe.encoded(F.col("text"), path).alias("ids"))
+    docs = docs.select("doc_id", "ids", bpe.decoded(F.col("ids"), path).alias("decoded"))
+    return docs.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece of a document."""
+    return packing.pack(with_ids(read_table(spark, tables_dir, "documents"), end_id=1))
+
+
+def with_ids(docs: DataFrame, end_id: int) -> DataFrame:
+    """``doc_id`` and the token ids of each document, ``end_id`` last."""
+    return docs.select("doc_id", library_ids(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id).alias("ids"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, read them back and say where each begins."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    found = materialize(read_token_files(spark, path).select(
+        F.col("key").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32")), "token-counts")
+    return running_total(found, "doc_id", "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
