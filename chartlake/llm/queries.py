@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, fingerprints, neighbours, packing, quality
+from chartlake.llm import bpe, fingerprints, html_text, neighbours, packing, quality, toxicity
 from chartlake.llm.library_tokens import library_ids
 from chartlake.llm.neighbours import running_total
 from chartlake.llm.token_files import read_token_files, write_token_files
@@ -85,3 +85,25 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32")), "token-counts")
     return running_total(found, "doc_id", "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    weights = html_text.learn_weights(pages)
+    return pages.select("page_id", "url", html_text.extracted(F.col("html"), weights).alias("text")).select(
+        "*", F.length("text").cast("long").alias("n_chars"))
+
+
+def fold() -> Column:
+    """Which of three parts a document belongs to, from a checksum of its id; part 1 is held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(0))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity with models fitted on two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").filter(fold() != 1)
+    model = toxicity.fit(docs, labels)
+    return docs.select("doc_id", (fold() == 1).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
+                       ).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
