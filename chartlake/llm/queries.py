@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, fingerprints, html_text, neighbours, packing, quality, toxicity
+from chartlake.llm import (
+    bpe,
+    fingerprints,
+    html_text,
+    jaccard_join,
+    line_templates,
+    lm_scoring,
+    neighbours,
+    packing,
+    quality,
+    toxicity,
+)
 from chartlake.llm.library_tokens import library_ids
 from chartlake.llm.neighbours import running_total
 from chartlake.llm.token_files import read_token_files, write_token_files
@@ -107,3 +118,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels)
     return docs.select("doc_id", (fold() == 1).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")
                        ).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well all other documents predict each document, word by word."""
+    return lm_scoring.scored(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that recur across different documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.without_boilerplate(docs)
