@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.words import shingle_hashes, word_list
+from chartlake.llm.words import word_list
 from chartlake.session import materialize
 
 #: Words per shingle, and least similarity of a link in hundredths.
@@ -32,19 +32,15 @@ SMALL = 9
 #: The lowest size band begins here; each band reaches to twice its beginning.
 FIRST_BAND = 8
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
+#: Members of a large component that the sets around it are compared with first.
+PIVOTS = 8
 
-def shingle_set(words: Column) -> Column:
-    """The sorted set of a word list's shingle hashes."""
-    return F.array_sort(F.array_distinct(shingle_hashes(words, WIDTH)))
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _with_set(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``shingles``, the set of a text's shingles, and ``set_id``, a hash of the set."""
-    return (docs.withColumn("_words", word_list(F.translate(F.col(text), UPPER, LOWER)))
-            .withColumn("shingles", shingle_set(F.col("_words"))).drop("_words")
-            .withColumn("set_id", F.xxhash64("shingles")))
+def _words(text: str) -> Column:
+    """Hashes of a text's words in order, A to Z taken as lower case."""
+    return F.transform(word_list(F.translate(F.col(text), UPPER, LOWER)), lambda w: F.xxhash64(w))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -54,13 +50,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def shingle_set(words: np.ndarray) -> np.ndarray:
+    """The sorted set of hashes of every run of ``WIDTH`` words; all words if they are fewer."""
+    words = _mixed(np.asarray(words, np.int64).view(np.uint64))
+    if not len(words):
+        return words
+    width = min(WIDTH, len(words))
+    runs = np.full(len(words) - width + 1, width, np.uint64)
+    for i in range(width):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
+    return np.unique(_mixed(runs))
+
+
+def set_hash(shingles: np.ndarray) -> int:
+    """One 64-bit number for a whole set."""
+    return int(_mixed(_mixed(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     """The index entries of one set: (band, how many a linked set shares at least, entries).
 
     Links of at least 80 % between sets of n and up to 1.25 n shingles leave at most n // 4
     differences.
     """
-    tokens, n = _mixed(shingles.astype(np.uint64)), len(shingles)
+    tokens, n = _mixed(shingles), len(shingles)
     out = []
     if 4 <= n <= SMALL:
         whole = tokens.sum(dtype=np.uint64)
@@ -83,20 +96,45 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return out
 
 
-def _index(sets: DataFrame) -> DataFrame:
+def _members(docs: DataFrame) -> DataFrame:
+    """Key, text hash, set hash and set size of every document."""
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(w) for w in batch["words"]]
+            yield pd.DataFrame({"key": batch["key"], "text_id": batch["text_id"], "set_id": [set_hash(s) for s in sets],
+                                "n": [len(s) for s in sets]})
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return docs.select("key", F.xxhash64("text").alias("text_id"), _words("text").alias("words")).mapInPandas(
+        members, f"key {kind}, text_id long, set_id long, n long")
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """Set hash and shingles of every document."""
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(w) for w in batch["words"]]
+            yield pd.DataFrame({"set_id": [set_hash(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
+
+    return docs.select(_words("text").alias("words")).mapInPandas(sets, "set_id long, shingles array<long>")
+
+
+def _index(docs: DataFrame) -> DataFrame:
     """Cheapest index entries of every distinct set: ``entry`` and ``set_id``."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
             rows = []
-            for set_id, shingles in zip(batch["set_id"].tolist(), batch["shingles"], strict=True):
+            for words in batch["words"]:
+                shingles = shingle_set(words)
+                set_id = set_hash(shingles)
                 if set_id not in met:
                     met.add(set_id)
                     rows += [(set_id, (band << 32) | least, found.view(np.int64))
-                             for band, least, found in signatures(np.asarray(shingles, np.int64))]
+                             for band, least, found in signatures(shingles)]
             yield pd.DataFrame(rows, columns=["set_id", "band", "entries"])
 
-    rows = sets.select("set_id", "shingles").mapInPandas(
+    rows = docs.select(_words("text").alias("words")).mapInPandas(
         entries, "set_id long, band long, entries array<long>").select(
         "set_id", "band", F.explode("entries").alias("entry"))
     same = Window.partitionBy("entry")
@@ -140,21 +178,43 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _unconnected(index: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share an index entry but no component yet.
-
-    In each group the sets outside its largest component are paired with the others, so a
-    large group that is connected but for a few sets gives few pairs.
-    """
+def _divided(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """Index entries whose sets are not all connected yet, with each set's component
+    (``label``) and the entry's largest component (``top``)."""
     index = index.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "entry", "set_id", F.coalesce("label", "set_id").alias("label"))
     sizes = index.groupBy("entry", "label").agg(F.count("*").alias("n")).groupBy("entry").agg(
         F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-    index = materialize(index.join(sizes.select("entry", F.col("top.label").alias("top")), "entry"), "unconnected")
-    outside = index.filter("label != top").select("entry", F.col("set_id").alias("p"), F.col("label").alias("lp"))
-    pairs = outside.join(index, "entry").filter(
+    return materialize(index.join(sizes.select("entry", F.col("top.label").alias("top")), "entry"), "divided")
+
+
+def _pairs(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _to_pivots(divided: DataFrame) -> DataFrame:
+    """Pair each set outside its entry's largest component with one member of that component.
+
+    Entries pick among ``PIVOTS`` members, so a set meets several of them, however large
+    the component is.
+    """
+    turn = F.pmod("entry", F.lit(PIVOTS))
+    pivots = divided.filter("label = top").groupBy("entry").agg(
+        F.min(F.struct(F.xxhash64("set_id", turn), "set_id")).alias("pivot"))
+    return divided.filter("label != top").join(pivots, "entry").select(
+        *_pairs(F.col("set_id"), F.col("pivot.set_id"))).distinct()
+
+
+def _across(divided: DataFrame) -> DataFrame:
+    """All pairs of sets that share an entry but no component.
+
+    Only sets outside the largest component are paired with the others, so a large group
+    that is connected but for a few sets gives few pairs.
+    """
+    outside = divided.filter("label != top").select("entry", F.col("set_id").alias("p"), F.col("label").alias("lp"))
+    pairs = outside.join(divided, "entry").filter(
         (F.col("label") != F.col("lp")) & ((F.col("label") == F.col("top")) | (F.col("p") < F.col("set_id"))))
-    return pairs.select(F.least("p", "set_id").alias("a"), F.greatest("p", "set_id").alias("b")).distinct()
+    return pairs.select(*_pairs(F.col("p"), F.col("set_id"))).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,19 +225,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Texts without words, null ones included, link with nothing. Rows with equal keys are
     documents of their own; a group of null keys only has a null id.
     """
-    sets = _with_set(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text")
-    members = materialize(sets.select("key", "set_id", F.size("shingles").cast("long").alias("n")), "members")
-    index = materialize(_index(sets), "index")
-    involved = index.select("set_id").distinct()
-    wanted = materialize(_with_set(
-        sets.select("text", "set_id").join(involved, "set_id", "left_semi").select("text"), "text"
-    ).select("set_id", "shingles").dropDuplicates(["set_id"]), "sets")
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    members = materialize(_members(docs), "members")
+    index = materialize(_index(docs), "index")
+    # One text of each set that shares an entry is enough to verify the set.
+    texts = members.join(index.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
+        F.min("text_id").alias("text_id")).select("text_id")
+    wanted = materialize(_sets(docs.select("text", F.xxhash64("text").alias("text_id")).join(
+        texts, "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
 
     first = index.withColumn("a", F.min("set_id").over(Window.partitionBy("entry"))).filter(
         "a < set_id").select("a", F.col("set_id").alias("b")).distinct()
     links = materialize(_linked(first, wanted), "links")
-    more = _linked(_unconnected(index, components(links)), wanted)
-    labels = components(links.union(more))
+    for candidates in (_to_pivots, _across):
+        divided = _divided(index, components(links))
+        links = materialize(links.union(_linked(candidates(divided), wanted)), "links")
+    labels = components(links)
 
     labelled = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("label", "set_id"))

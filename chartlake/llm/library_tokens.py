@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Distinct pieces kept per Python worker; beyond it the store starts afresh.
-MAX_PIECES = 600_000
+#: Distinct pieces kept per Python worker; later ones are encoded each time they occur.
+MAX_PIECES = 1_200_000
 #: ASCII white space other than the blank, mapped to it.
 _BLANKS = str.maketrans("\t\n\v\f\r", "     ")
 
@@ -63,7 +63,8 @@ class PieceEncoder(dict):
         if known is None:
             written = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes_as)
             known = packed(t.id for t in self.tokenizer.model.tokenize(written))
-            self.words[word] = known
+            if len(self.words) < self.max_pieces:
+                self.words[word] = known
         return known
 
     def __missing__(self, piece: str) -> bytes:
@@ -73,15 +74,13 @@ class PieceEncoder(dict):
             ids = b"".join(map(self._word, self.find(piece.lower())))
         else:
             ids = packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        self[piece] = ids
+        if len(self) < self.max_pieces:
+            self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > self.max_pieces:
-            self.clear()
-            self.words.clear()
         return b"".join(map(self.__getitem__, text.translate(_BLANKS).split(" ")))
 
 
