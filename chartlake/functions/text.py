@@ -49,12 +49,12 @@ def stringify(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True when the value is one or more ASCII digits 0-9; null is never digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def is_year(c: Column | str) -> Column:
     """True when the value is exactly four ASCII digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]{4}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]{4}\z"), F.lit(False))
 
 
 @F.pandas_udf(T.StringType())

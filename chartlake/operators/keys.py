@@ -1,10 +1,9 @@
 """Dense surrogate keys that follow a total order, without an unbounded single-task window.
 
-A global ``row_number()`` sends every row to one task, so it is used only for inputs whose
-row count is checked to be small; ``monotonically_increasing_id`` leaves gaps. Larger
-inputs are range-partitioned on the order columns (so partition
-``p`` holds a contiguous slice of the order), sorted within each partition, and tagged with
-their partition and position. One scratch write fixes that evaluation. A per-partition count
+A global ``row_number()`` sends every row to one task; ``monotonically_increasing_id`` leaves
+gaps. The rows are written once, range-partitioned on the order columns (so partition ``p``
+holds a contiguous slice of the order), sorted within each partition, and tagged with their
+partition and position; a second scratch write fixes that evaluation. A per-partition count
 (at most one row per partition, so its size is bounded by the partition count) gives each
 partition's offset through a running sum, and a broadcast join adds it back.
 """
@@ -22,29 +21,15 @@ _PART = "__part"
 _SEQ = "__seq"
 _OFFSET = "__offset"
 
-# Inputs of at most this many rows are numbered by one ordered window in one task.
-SINGLE_TASK_MAX_ROWS = 1_000_000
 
-
-def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1,
-                    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending ``order_cols`` order (nulls first).
 
     ``order_cols`` must be a total order over ``df`` (no two rows equal in all of them),
-    otherwise the numbering among ties depends on the partitioning.
-
-    A bounded count (it stops after ``single_task_max_rows + 1`` rows) picks the plan: up to
-    that many rows, one ``row_number()`` window in one task, which is a pure function of the
-    data and needs no scratch table; beyond it, the range-partitioned plan below.
+    otherwise the numbering among ties depends on the partitioning. ``df`` is evaluated once.
     """
     cols = list(order_cols)
-    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        ordered = Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-        return df.withColumn(id_col, (F.row_number().over(ordered) + F.lit(start - 1)).cast("long"))
-    return _number_by_ranges(df, cols, id_col, start)
-
-
-def _number_by_ranges(df: DataFrame, cols: list[str], id_col: str, start: int) -> DataFrame:
+    df = materialize(df, "unnumbered")
     ordered = (
         df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cols])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols])

@@ -2,7 +2,7 @@
 
 Keys compare exactly and null matches null, so every condition is ``<=>``. Spark still
 plans these as equi-joins (sort-merge, or broadcast when AQE measures a small side at
-runtime). ``bounded_broadcast`` adds an explicit broadcast only behind a row-count check.
+runtime).
 """
 
 from __future__ import annotations
@@ -12,18 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast explicitly.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], take: Sequence[str],
            how: str = "left") -> DataFrame:

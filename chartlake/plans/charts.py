@@ -6,8 +6,8 @@ a trailing number: ``chart = 'ZQ Indie'``, ``peak = 12``. A token without a trai
 number (``''``, ``'KRV'``) has a null chart and peak. Chart names are matched exactly to
 the catalogue's stripped ``name``.
 
-The catalogue holds a few hundred charts (one page), so it is joined by broadcast after
-an explicit row-count check; beyond the bound the join falls back to a shuffle.
+Of charts listed twice under one name the one with the lowest id counts. Spark broadcasts
+the catalogue if it measures small.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import strip_ws
-from chartlake.operators.lookup import bounded_broadcast
-from chartlake.plans.gold import chart_catalogue, newest_catalogue_run
+from chartlake.plans.gold import chart_catalogue, chart_rows, newest_catalogue_run
+from chartlake.sources.html import CHART_TABLE, is_complete
 from chartlake.sources.tables import Tables
 
 # A chart name, ASCII whitespace, then the position digits at the end of the stripped token.
@@ -33,14 +33,14 @@ def chart_of(token_col: str = "Entrada_Parada"):
 def peak_of(token_col: str = "Entrada_Parada"):
     """The position at the end of a raw entry token, or null."""
     digits = F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 2), F.lit(""))
-    return F.when(F.length(digits) <= 9, digits.cast("int"))
+    return digits.try_cast("bigint")
 
 
 def parse_entry_tokens(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per distinct raw token: its chart, peak, silver rows and whether the catalogue lists the chart."""
     counted = silver.groupBy(F.col("Entrada_Parada").alias("token")).agg(F.count(F.lit(1)).alias("rows"))
     parsed = counted.select("token", chart_of("token").alias("chart"), peak_of("token").alias("peak"), "rows")
-    names = bounded_broadcast(catalogue.select(F.col("name").alias("__name")).distinct())
+    names = catalogue.select(F.col("name").alias("__name")).distinct()
     joined = parsed.join(names, parsed["chart"] == names["__name"], "left")
     return joined.select("token", "chart", "peak", "rows", F.col("__name").isNotNull().alias("in_catalogue"))
 
@@ -62,8 +62,8 @@ def entries_by_chart_region(silver: DataFrame, catalogue: DataFrame) -> DataFram
     Entries whose chart the catalogue does not list fall under a null region and type.
     """
     parsed = silver.select("snapshot_id", "Artista", "Album", "Ano", chart_of().alias("chart"))
-    cat = bounded_broadcast(catalogue.groupBy("name").agg(
-        F.first("region").alias("region"), F.first("type").alias("type")))
+    cat = catalogue.groupBy("name").agg(
+        F.min_by("region", "chart_id").alias("region"), F.min_by("type", "chart_id").alias("type"))
     joined = parsed.join(cat, parsed["chart"] == cat["name"], "left")
     return joined.groupBy("snapshot_id", "region", "type").agg(
         F.count(F.lit(1)).alias("entries"),
@@ -105,7 +105,7 @@ def catalogue_coverage(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per silver snapshot: entry rows, rows whose token parses to a chart, and rows whose chart
     the catalogue lists, to catch chart names that drift from the catalogue."""
     parsed = silver.select("snapshot_id", chart_of().alias("chart"))
-    names = bounded_broadcast(catalogue.select(F.col("name").alias("__name")).distinct())
+    names = catalogue.select(F.col("name").alias("__name")).distinct()
     joined = parsed.join(names, parsed["chart"] == names["__name"], "left")
     out = joined.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("entries"), F.count("chart").alias("parsed"), F.count("__name").alias("listed"))
@@ -115,7 +115,7 @@ def catalogue_coverage(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
 def artist_chart_reach(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per artist: entry rows, distinct charts entered and distinct catalogue regions reached."""
     parsed = silver.select("Artista", chart_of().alias("chart"))
-    regions = bounded_broadcast(catalogue.groupBy("name").agg(F.first("region").alias("region")))
+    regions = catalogue.groupBy("name").agg(F.min_by("region", "chart_id").alias("region"))
     joined = parsed.join(regions, parsed["chart"] == regions["name"], "left")
     return joined.groupBy("Artista").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("chart").alias("charts"),
@@ -124,24 +124,36 @@ def artist_chart_reach(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def chart_region_trend(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per catalogue region and silver snapshot: entry rows and distinct albums, with the
-    previous snapshot's figures (null for a region's first snapshot), to see which regions grow.
+    previous snapshot's figures, to see which regions grow: 0 if the region was absent then,
+    null for the first snapshot of all.
 
-    Entries whose chart the catalogue lacks fall under a null region. The window per region
-    holds one row per snapshot.
+    Entries whose chart the catalogue lacks fall under a null region. The window holds one
+    row per snapshot.
     """
     parsed = silver.select("snapshot_id", "Artista", "Album", "Ano", chart_of().alias("chart"))
-    regions = bounded_broadcast(catalogue.groupBy("name").agg(F.first("region").alias("region")))
+    regions = catalogue.groupBy("name").agg(F.min_by("region", "chart_id").alias("region"))
     joined = parsed.join(regions, parsed["chart"] == regions["name"], "left")
     per = joined.groupBy("region", "snapshot_id").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct(F.struct("Artista", "Album", "Ano")).alias("albums"))
-    w = Window.partitionBy("region").orderBy("snapshot_id")
-    return per.select("region", "snapshot_id", "entries", "albums",
-                      F.lag("entries").over(w).alias("prev_entries"), F.lag("albums").over(w).alias("prev_albums"))
+    before = per.select("snapshot_id").distinct().withColumn(
+        "__previous", F.lag("snapshot_id").over(Window.orderBy("snapshot_id")))
+    previous = per.select(F.col("region").alias("__region"), F.col("snapshot_id").alias("__id"),
+                          F.col("entries").alias("__entries"), F.col("albums").alias("__albums"))
+    joined = per.join(before, "snapshot_id").join(
+        previous, F.col("region").eqNullSafe(F.col("__region")) & (F.col("__previous") == F.col("__id")), "left")
+
+    def known(column: str):
+        return F.when(F.col("__previous").isNotNull(), F.coalesce(F.col(column), F.lit(0)))
+
+    return joined.select("region", "snapshot_id", "entries", "albums",
+                         known("__entries").alias("prev_entries"), known("__albums").alias("prev_albums"))
 
 
 def _catalogue(spark, tables_dir):
     pages = Tables(spark, tables_dir).catalogue_pages
-    return chart_catalogue(pages, newest_catalogue_run(pages))
+    # A failed fetch, or a page without a chart table, does not hide the run before it.
+    listed = chart_rows(pages).where((F.col("row_ord") > 0) & is_complete(CHART_TABLE))
+    return chart_catalogue(pages, newest_catalogue_run(listed))
 
 
 def run_parse_entry_tokens(spark, tables_dir: str) -> DataFrame:

@@ -27,15 +27,9 @@ def primary_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
 def width_violations(df: DataFrame, columns: Sequence[str], limit: int = 255,
                      id_cols: Sequence[str] = ()) -> DataFrame:
     """One row per (row, column) whose value exceeds ``limit`` code points: ids, column_name, length."""
-    parts = [
-        df.select(*id_cols, F.lit(c).alias("column_name"), F.char_length(F.col(c)).cast("int").alias("length"))
-        .where(F.col("length") > limit)
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lengths = F.array(*[F.struct(F.lit(c).alias("column_name"), F.char_length(F.col(c)).cast("int").alias("length"))
+                        for c in columns])
+    return df.select(*id_cols, F.inline(F.filter(lengths, lambda x: x.length > limit)))
 
 
 class CheckFailed(RuntimeError):

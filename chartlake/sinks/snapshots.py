@@ -72,15 +72,29 @@ def replace_snapshot(df: DataFrame, root: str, layer: str, snapshot_id: str) ->
     _ensure_marker(spark, staging)
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    if fs.exists(target):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_replaced/{layer}/{snapshot_id}-{token}")
+    swap_folder(fs, jvm.org.apache.hadoop.fs.Path(staging), target,
+                jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_replaced/{layer}/{snapshot_id}-{token}"))
+    return path
+
+
+def swap_folder(fs, new, target, aside) -> None:
+    """Move folder ``new`` to ``target``, an earlier one to ``aside``.
+
+    If the new folder cannot be moved, the earlier one is put back before the error is raised.
+    """
+    replaced = fs.exists(target)
+    if replaced:
         fs.mkdirs(aside.getParent())
         if not fs.rename(target, aside):
-            raise RuntimeError(f"could not move aside {path}")
-    fs.mkdirs(target.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise RuntimeError(f"could not publish {staging} as {path}")
-    return path
+            raise RuntimeError(f"could not move aside {target}")
+    try:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(new, target):
+            raise RuntimeError(f"could not publish {new} as {target}")
+    except Exception:
+        if replaced and not fs.exists(target) and not fs.rename(aside, target):
+            raise RuntimeError(f"could not publish {new}; the earlier {target} is at {aside}") from None
+        raise
 
 
 def read_snapshot(spark: SparkSession, root: str, layer: str, snapshot_id: str,
@@ -107,9 +121,5 @@ def publish_partitions(spark, staging: str, lake_root: str, layer: str) -> None:
         sid = name.split("=", 1)[1]
         fs.create(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"), True).close()
         target = jvm.org.apache.hadoop.fs.Path(f"{lake_root.rstrip('/')}/{layer}/{name}")
-        if fs.exists(target):
-            aside = jvm.org.apache.hadoop.fs.Path(f"{lake_root.rstrip('/')}/_replaced/{layer}/{sid}-{token}")
-            fs.mkdirs(aside.getParent())
-            fs.rename(target, aside)
-        fs.mkdirs(target.getParent())
-        fs.rename(status.getPath(), target)
+        swap_folder(fs, status.getPath(), target, jvm.org.apache.hadoop.fs.Path(
+            f"{lake_root.rstrip('/')}/_replaced/{layer}/{sid}-{token}"))

@@ -14,25 +14,23 @@ from chartlake.plans import reports
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("single_task_max_rows", [0, 1_000_000])
 @pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_number_in_order_is_dense_and_ordered(spark, partitions, single_task_max_rows):
+def test_number_in_order_is_dense_and_ordered(spark, partitions):
     rng = random.Random(partitions)
     keys = rng.sample(range(100_000), 500)
     rows = [(k // 100, k % 100, f"v{k}") for k in keys]
     df = spark.createDataFrame(rows, "a long, b int, v string").repartition(partitions)
-    numbered = number_in_order(df, ["a", "b"], "id", single_task_max_rows=single_task_max_rows)
+    numbered = number_in_order(df, ["a", "b"], "id")
     got = sorted((r.id, r.a, r.b) for r in numbered.collect())
     expected = [(i + 1, a, b) for i, (a, b, _) in enumerate(sorted(rows))]
     assert got == expected
 
 
-@pytest.mark.parametrize("single_task_max_rows", [0, 1_000_000])
-def test_number_in_order_start_and_empty(spark, single_task_max_rows):
+def test_number_in_order_start_and_empty(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k long")
-    got = number_in_order(df, ["k"], "id", start=11, single_task_max_rows=single_task_max_rows)
+    got = number_in_order(df, ["k"], "id", start=11)
     assert [r.id for r in got.orderBy("k").collect()] == [11, 12, 13]
-    assert number_in_order(df.limit(0), ["k"], "id", single_task_max_rows=single_task_max_rows).count() == 0
+    assert number_in_order(df.limit(0), ["k"], "id").count() == 0
 
 
 def test_top_k_with_ties(spark):

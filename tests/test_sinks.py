@@ -16,6 +16,7 @@ from chartlake.sinks.sql import (
     append_typed,
     normalize_column_name,
     replace_keyed,
+    scratch_target,
     row_count,
 )
 from chartlake.sources.snapshots import (
@@ -78,8 +79,8 @@ def test_sql_text_append_doubles_and_stringifies(spark):
     target = CatalogTarget(spark, "t_text", _lake())
     df = spark.createDataFrame([("1", None, "Dawn", "1971", "UK 1, " * 100)],
                                "Posicao string, Artista string, Album string, Ano string, `Entradas nas Paradas` string")
-    append_text(target, df, "albums_bronze", unbounded=("Entradas_nas_Paradas",))
-    append_text(target, df, "albums_bronze", unbounded=("Entradas_nas_Paradas",))
+    append_text(target, df, "albums_bronze")
+    append_text(target, df, "albums_bronze")
     rows = target.read("albums_bronze").collect()
     assert len(rows) == 2 and rows[0]["Artista"] == "" and len(rows[0]["Entradas_nas_Paradas"]) == 600
     assert normalize_column_name("Posição") == "Posiçao" and normalize_column_name("Álbum") == "Álbum"
@@ -133,25 +134,63 @@ class RecordingJdbc(JdbcTarget):
         self.loads.append(table)
 
 
-def test_jdbc_replace_stages_then_swaps_in_one_transaction(spark):
+def test_jdbc_replace_stages_then_swaps_both_names_at_once(spark):
     target = RecordingJdbc(spark)
     df = spark.createDataFrame([(1, "a")], "artista_id long, nome_artista string")
     replace_keyed(target, df, "dim_artista")
-    ddl, swap = target.statements
+    ddl, ensure, swap, drop = target.statements
     staging = target.loads[0]
     assert staging.startswith("dim_artista__staging_")
     assert ddl == [f"CREATE TABLE IF NOT EXISTS `{staging}` (`artista_id` INT NOT NULL, "
                    "`nome_artista` VARCHAR(255), PRIMARY KEY (`artista_id`))"]
-    assert swap == ["DROP TABLE IF EXISTS `dim_artista`", f"ALTER TABLE `{staging}` RENAME TO `dim_artista`"]
+    assert ensure == [ddl[0].replace(staging, "dim_artista")]
+    assert swap == [f"RENAME TABLE `dim_artista` TO `{staging}__old`, `{staging}` TO `dim_artista`"]
+    assert drop == [f"DROP TABLE `{staging}__old`"]
 
 
 def test_jdbc_append_goes_through_a_staging_table(spark):
     target = RecordingJdbc(spark)
     df = spark.createDataFrame([("1", None)], "Posicao string, `Entradas nas Paradas` string")
-    append_text(target, df, "albums_bronze", unbounded=("Entradas_nas_Paradas",))
+    append_text(target, df, "albums_bronze")
     create, publish = target.statements
     staging = target.loads[0]
-    assert create[0] == ("CREATE TABLE IF NOT EXISTS `albums_bronze` (`Posicao` VARCHAR(255), "
+    assert create[0] == ("CREATE TABLE IF NOT EXISTS `albums_bronze` (`Posicao` TEXT, "
                          "`Entradas_nas_Paradas` TEXT)")
     assert publish == [f"INSERT INTO `albums_bronze` (`Posicao`, `Entradas_nas_Paradas`) SELECT `Posicao`, "
                        f"`Entradas_nas_Paradas` FROM `{staging}`", f"DROP TABLE `{staging}`"]
+
+
+def test_text_table_made_from_short_values_takes_longer_ones(spark):
+    target = scratch_target(spark, "widths")
+    for title in ("short", "long " * 100):
+        append_text(target, spark.createDataFrame([(title,)], "Album string"), "albums")
+    assert sorted(len(r.Album) for r in target.read("albums").collect()) == [5, 500]
+
+
+def test_failed_publication_puts_the_old_folder_back():
+    class Folders:
+        """Folders by name; the move of one of them fails."""
+
+        def __init__(self):
+            self.there = {"new": "n", "lake/s1": "old"}
+
+        def exists(self, path):
+            return str(path) in self.there
+
+        def mkdirs(self, path):
+            return True
+
+        def rename(self, a, b):
+            if str(a) == "new":
+                return False
+            self.there[str(b)] = self.there.pop(str(a))
+            return True
+
+    class Folder(str):
+        def getParent(self):
+            return self
+
+    fs = Folders()
+    with pytest.raises(RuntimeError):
+        snap.swap_folder(fs, Folder("new"), Folder("lake/s1"), Folder("aside/s1"))
+    assert fs.there == {"new": "n", "lake/s1": "old"}
