@@ -177,7 +177,7 @@ def test_artist_chart_reach(spark):
     silver_df = spark.createDataFrame(
         [("A", " KRV 3"), ("A", "KRV 1"), ("A", "HB 2"), ("A", ""), ("B", "ZZ 4"), (None, "HB 9")],
         "Artista string, Entrada_Parada string")
-    cat = spark.createDataFrame([("KRV", "Europe"), ("HB", "Asia")], "name string, region string")
+    cat = spark.createDataFrame([(1, "KRV", "Europe"), (2, "HB", "Asia")], "chart_id long, name string, region string")
     got = {r.Artista: (r.entries, r.charts, r.regions) for r in charts.artist_chart_reach(silver_df, cat).collect()}
     assert got == {"A": (4, 2, 2), "B": (1, 1, 0), None: (1, 1, 1)}
 
@@ -207,10 +207,10 @@ def test_chart_region_trend(spark):
             ("s2", "A", "X", "1971", " KRV 2"), ("s2", "C", "Z", None, "QQ 9")]
     silver_df = spark.createDataFrame(rows, "snapshot_id string, Artista string, Album string, Ano string, "
                                             "Entrada_Parada string")
-    cat = spark.createDataFrame([("KRV", "Europe"), ("HB", "Asia")], "name string, region string")
+    cat = spark.createDataFrame([(1, "KRV", "Europe"), (2, "HB", "Asia")], "chart_id long, name string, region string")
     got = sorted((tuple(r) for r in charts.chart_region_trend(silver_df, cat).collect()), key=repr)
     assert got == sorted([("Asia", "s1", 1, 1, None, None), ("Europe", "s1", 1, 1, None, None),
-                          ("Europe", "s2", 2, 1, 1, 1), (None, "s2", 1, 1, None, None)], key=repr)
+                          ("Europe", "s2", 2, 1, 1, 1), (None, "s2", 1, 1, 0, 0)], key=repr)
 
 
 def test_history_fold_is_rerun_safe(spark):
