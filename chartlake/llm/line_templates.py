@@ -8,8 +8,15 @@ enough documents that differ elsewhere, so copies of one document do not condemn
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+
+from chartlake.session import materialize
 
 #: Leading words that, with the number of words, name a leaf of the tree.
 DEPTH = 3
@@ -25,32 +32,73 @@ CONSTANT = 0.7
 FIELD = "<*>"
 
 
-def masked(line: Column) -> Column:
-    """A line with single blanks between words and every word with a digit made a field."""
-    line = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
+_has_digit = re.compile(rb"[0-9]").search
+
 
+def masked(line: str) -> list[bytes]:
+    """The words of a line, those with a digit made a field."""
+    line = line.encode()
+    words = line.split()  # of bytes: at the blank and U+0009 to U+000D only
+    if _has_digit(line):
+        return [FIELD.encode() if _has_digit(w) else w for w in words]
+    return words
 
-def n_words(line: Column) -> Column:
-    """Words of a masked line; 0 for a blank one."""
-    return F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
 
+def _hashes(values: list[bytes]) -> np.ndarray:
+    from xxhash import xxh3_64_intdigest
 
-def leaf(line: Column) -> Column:
-    """The leaf of the tree that a masked line falls into."""
-    return F.xxhash64(n_words(line), F.substring_index(line, " ", DEPTH))
+    return np.array([xxh3_64_intdigest(v) for v in values], np.uint64).view(np.int64)
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """A row per line with enough words: its masked ``line`` and a ``document`` mark.
+def others_mark(hashes: np.ndarray) -> np.ndarray:
+    """For every line, the smallest hash among the document's other lines.
 
-    The mark is the smallest line hash of the document: equal for copies, nearly always
-    equal for near copies, different for documents that share only a passage.
+    It is equal for copies, nearly always equal for near copies, and different for documents
+    that share only this line. A line that stands alone marks itself.
     """
-    return (docs.select(F.transform(F.split(F.col(text), "\n"), masked).alias("lines"))
-            .withColumn("document", F.array_min(F.transform("lines", lambda x: F.xxhash64(x))))
-            .select("document", F.explode("lines").alias("line"))
-            .filter(n_words(F.col("line")) >= LEAST_WORDS))
+    distinct = np.unique(hashes)
+    return np.where(hashes == distinct[0], distinct[min(1, len(distinct) - 1)], distinct[0])
+
+
+_LINES = StructType().add("leaf", ArrayType(LongType())).add("line_hash", ArrayType(LongType())).add(
+    "document", ArrayType(LongType())).add("line", ArrayType(StringType()))
+
+
+@F.pandas_udf(_LINES)
+def _parsed(texts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        lines = [words for words in map(masked, (text or "").split("\n")) if words]
+        if not lines:
+            rows.append(([], [], [], []))
+            continue
+        whole = [b" ".join(words) for words in lines]
+        hashes = _hashes(whole)
+        leaves = _hashes([b"%d %s" % (len(words), b" ".join(words[:DEPTH])) for words in lines])
+        long = np.array([len(words) >= LEAST_WORDS for words in lines])
+        rows.append((leaves[long], hashes[long], others_mark(hashes)[long],
+                     [line.decode() for line, fits in zip(whole, long) if fits]))
+    return pd.DataFrame(rows, columns=["leaf", "line_hash", "document", "line"])
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("n", IntegerType()))
+def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, hashes in zip(texts, dropped):
+        if text is None or hashes is None:
+            rows.append((text, 0))
+            continue
+        lines = text.split("\n")
+        gone = np.isin(_hashes([b" ".join(masked(line)) for line in lines]), hashes)
+        rows.append(("\n".join(line for line, g in zip(lines, gone) if not g), int(gone.sum())))
+    return pd.DataFrame(rows, columns=["text", "n"])
+
+
+def parsed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """A row per line with enough words: the document's key as ``_key``, the line's ``leaf`` of
+    the tree, its masked text ``line``, that text's hash, and a mark of the ``document`` around it."""
+    return docs.select(F.col(key).alias("_key"), _parsed(F.col(text)).alias("p")).select(
+        "_key", F.inline(F.arrays_zip("p.leaf", "p.line_hash", "p.document", "p.line")))
 
 
 def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
@@ -63,10 +111,8 @@ def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
             .filter((F.col("different") >= least) & (2 * F.col("different") >= F.col("lines"))).select(by))
 
 
-def boilerplate(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Hashes (``line_hash``) of the masked lines that are boilerplate in these documents."""
-    lines = _lines(docs, text).withColumn("line_hash", F.xxhash64("line"))
-    lines = lines.withColumn("leaf", leaf(F.col("line")))
+def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Hashes (``line_hash``) of the masked lines that are boilerplate among ``parsed_lines``."""
     fixed = _in_enough_documents(
         lines.select("line_hash", "document", F.lit(1).alias("n")), "line_hash", least_documents)
 
@@ -99,14 +145,10 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     All rows stay, with their other columns. Null and empty texts, and texts under a null
     key, are unchanged. Rows with equal keys each lose their own boilerplate lines.
     """
-    hashes = F.transform(F.split(F.col(text), "\n"), lambda x: F.xxhash64(masked(x)))
-    found = (docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(hashes)).alias("line_hash"))
-             .join(boilerplate(docs, text, least_documents), "line_hash")
+    lines = materialize(parsed_lines(docs, key, text), "lines")
+    found = (lines.select("_key", "line_hash").join(boilerplate(lines, least_documents), "line_hash")
              .groupBy("_key").agg(F.collect_set("line_hash").alias("_dropped")))
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_dropped", F.xxhash64(masked(x))))
     return (docs.join(found, docs[key] == found["_key"], "left")
-            .withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
-            .withColumn("n_dropped_lines", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
-            .withColumn(text, F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text)))
+            .withColumn("_kept", _without(F.col(text), F.col("_dropped")))
+            .withColumn(text, F.col("_kept.text")).withColumn("n_dropped_lines", F.col("_kept.n"))
             .drop("_key", "_dropped", "_kept"))
