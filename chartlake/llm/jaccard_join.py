@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.words import word_list
+from chartlake.llm.words import mixed, word_list
 from chartlake.session import materialize
 
 #: Words per shingle, and least similarity of a link in hundredths.
@@ -43,28 +43,21 @@ def _words(text: str) -> Column:
     return F.transform(word_list(F.translate(F.col(text), UPPER, LOWER)), lambda w: F.xxhash64(w))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values, so that sums of them identify sets."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """The sorted set of hashes of every run of ``WIDTH`` words; all words if they are fewer."""
-    words = _mixed(np.asarray(words, np.int64).view(np.uint64))
+    words = mixed(np.asarray(words, np.int64).view(np.uint64))
     if not len(words):
         return words
     width = min(WIDTH, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
-    return np.unique(_mixed(runs))
+    return np.unique(mixed(runs))
 
 
 def set_hash(shingles: np.ndarray) -> int:
     """One 64-bit number for a whole set."""
-    return int(_mixed(_mixed(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+    return int(mixed(mixed(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
@@ -73,7 +66,7 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     Links of at least 80 % between sets of n and up to 1.25 n shingles leave at most n // 4
     differences.
     """
-    tokens, n = _mixed(shingles), len(shingles)
+    tokens, n = mixed(shingles), len(shingles)
     out = []
     if 4 <= n <= SMALL:
         whole = tokens.sum(dtype=np.uint64)
@@ -90,9 +83,9 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
         at = np.flatnonzero(np.r_[True, np.diff(segment[order]) > 0])
         whole = np.add.reduceat(tokens[order], at)
         shared = len(whole) - n // 4
-        out.append((2 * b + 2, max(1, shared), _mixed(whole + np.uint64(b))))
+        out.append((2 * b + 2, max(1, shared), mixed(whole + np.uint64(b))))
         if shared < 1:  # too uneven to promise a shared segment: index every shingle as well
-            out.append((2 * b + 3, n - n // 4, _mixed(tokens + segments)))
+            out.append((2 * b + 3, n - n // 4, mixed(tokens + segments)))
     return out
 
 

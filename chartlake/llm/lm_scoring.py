@@ -3,62 +3,156 @@
 Stupid backoff over counts of all documents: a word's score is the share of the previous
 word's occurrences that it follows, or a fixed fraction of its own frequency if the pair is
 unknown. A document's own occurrences are left out of the counts, so a text is not predicted
-by itself. Counting, looking up and summing are one exchange per table: all occurrences of
-an n-gram meet where its hash sends them.
+by itself.
+
+Documents are gathered into chunks of bounded size. Each chunk counts its own n-grams once and
+sends every distinct one to the count table, which is partitioned by the n-grams' hashes. Counts
+that other chunks raise come back, and each chunk sums its documents' scores. So the commonest
+pair travels once per chunk, however often it occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.words import word_list
+from chartlake.llm.words import mixed, word_list
 from chartlake.session import materialize
 
 #: Factor for backing off from a pair to its second word.
 BACKOFF = 0.4
+#: Words after which a chunk is closed; a longer document is a chunk by itself.
+CHUNK_WORDS = 2_000_000
+
+#: Stands before the first word of every text.
+START = np.uint64(0)
+
+
+def _to_planes(codes: np.ndarray) -> bytes:
+    """Small integers byte by byte, all lowest bytes first: the zeros then compress away."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
 
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
-def _grams(docs: DataFrame) -> DataFrame:
-    """A row per document and distinct pair of neighbouring words: hashes and occurrences.
 
-    The first word of a text follows a start mark.
+def _chunk(keys: list, words: list[np.ndarray]) -> tuple:
+    """One row for a run of documents: their keys and lengths, distinct words and word codes.
+
+    The commonest words have the lowest codes.
     """
-    pairs = F.transform(F.col("w"), lambda h, i: F.struct(
-        F.coalesce(F.get("w", i - 1), F.lit(0)).alias("u"), h.alias("w")))
-    return docs.select("row_id", F.explode(pairs).alias("g")).groupBy("row_id", "g.u", "g.w").agg(
-        F.count("*").cast("int").alias("n"))
+    distinct, codes, n = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return keys, [len(w) for w in words], len(codes), distinct[order].tobytes(), _to_planes(rank[codes])
+
+
+def _chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, words, size = [], [], 0
+        columns = ["keys", "lengths", "n_words", "words", "codes"]
+        for batch in batches:
+            for key, w in zip(batch["key"], batch["w"]):
+                keys.append(key)
+                words.append(np.asarray(w, np.int64))
+                size += len(w)
+                if size >= chunk_words:
+                    yield pd.DataFrame([_chunk(keys, words)], columns=columns)
+                    keys, words, size = [], [], 0
+        if keys:
+            yield pd.DataFrame([_chunk(keys, words)], columns=columns)
+
+    rows = docs.mapInPandas(gather, "keys array<string>, lengths array<int>, n_words long, words binary, codes binary")
+    return rows.select(F.monotonically_increasing_id().alias("chunk"), "*")
+
 
+class _Grams:
+    """The n-grams of one chunk, occurrence by occurrence."""
 
-def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF) -> DataFrame:
+    def __init__(self, lengths: np.ndarray, words: bytes, codes: bytes):
+        lengths = np.asarray(lengths, np.int64)
+        self.words = np.frombuffer(words, np.uint64)
+        self.w = _from_planes(codes).astype(np.int64)
+        self.document = np.repeat(np.arange(len(lengths)), lengths)
+        # Code 0 is the start mark here, code c + 1 the word c.
+        self.u = np.r_[0, self.w + 1][:-1] if len(self.w) else self.w
+        self.u[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+        self.pairs, self.pair = np.unique(self.u * (len(self.words) + 1) + self.w, return_inverse=True)
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the distinct words and of the distinct pairs."""
+        single = mixed(self.words + np.uint64(1))
+        first, second = np.divmod(self.pairs, len(self.words) + 1)
+        before = np.r_[START, single][first]
+        return single.view(np.int64), mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.words[second]).view(np.int64)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.bincount(self.w, minlength=len(self.words)), np.bincount(self.pair, minlength=len(self.pairs))
+
+    def own(self, gram: np.ndarray, kinds: int) -> np.ndarray:
+        """For every occurrence, how often its own document holds that n-gram."""
+        _, at, n = np.unique(self.document * max(1, kinds) + gram, return_inverse=True, return_counts=True)
+        return n[at]
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples():
+            grams = _Grams(row.lengths, row.words, row.codes)
+            yield pd.DataFrame({"gram": np.concatenate(grams.hashes()), "n": np.concatenate(grams.counts())}).assign(
+                chunk=row.chunk)
+
+
+def _totals(own: np.ndarray, hashes: np.ndarray, answers: pd.DataFrame) -> np.ndarray:
+    """Counts over all chunks: the answered ones, else the chunk's own."""
+    if not len(answers):
+        return own
+    gram, total = answers["gram"].to_numpy(), answers["total"].to_numpy()
+    at = np.minimum(np.searchsorted(gram, hashes), len(gram) - 1)
+    return np.where(gram[at] == hashes, total[at], own)
+
+
+def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF,
+           chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """Mean log score per word of every document under the counts of all other documents.
 
     Returns the key, ``n_words``, ``n_known_pairs`` (words that followed the same word in
     another document) and ``score``; a text without words scores null. Words are compared in
-    lower case. Rows with equal keys are documents of their own.
+    lower case. Rows with equal or null keys are documents of their own.
     """
     hashes = F.transform(word_list(F.lower(F.col(text))), lambda x: F.xxhash64(x))
-    docs = materialize(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).alias(key),
-                                   hashes.alias("w")), "word-hashes")
-    grams = _grams(docs)
-    words = docs.select("row_id", F.explode("w").alias("w")).groupBy("row_id", "w").agg(
-        F.count("*").cast("int").alias("n"))
-    total = docs.agg(F.coalesce(F.sum(F.size("w")), F.lit(0))).first()[0]
-
-    pair_counts = grams.groupBy("u", "w").agg(F.sum("n").alias("pairs"), F.count("*").alias("docs")).filter("docs > 1")
-    word_counts = words.groupBy("w").agg(F.sum("n").alias("total"))
-    own = words.join(word_counts, "w").select("row_id", "w", "n", (F.col("total") - F.col("n")).alias("others"))
-    known = grams.join(pair_counts, ["u", "w"]).select(
-        "row_id", "u", "w", "n", (F.col("pairs") - F.col("n")).alias("others")).filter("others > 0")
-    # A known pair's context is known too, except the start mark, which every document has once.
-    context = own.select("row_id", F.col("w").alias("u"), F.col("others").alias("before"))
-    seen = known.join(context, ["row_id", "u"], "left").select("row_id", "w", "n", F.log(
-        F.col("others") / F.coalesce("before", F.lit(max(1, docs.count() - 1)))).alias("s"))
-    by_word = seen.groupBy("row_id", "w").agg(F.sum("n").alias("paired"), F.sum(F.col("n") * F.col("s")).alias("s"))
-    alone = F.log(F.lit(backoff) * F.greatest(F.col("others"), F.lit(0.5)) / max(1, total))
-    sums = own.join(by_word, ["row_id", "w"], "left").groupBy("row_id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.coalesce("paired", F.lit(0))).alias("n_known_pairs"),
-        F.sum(F.coalesce("s", F.lit(0.0)) + (F.col("n") - F.coalesce("paired", F.lit(0))) * alone).alias("s"))
-    return docs.select("row_id", key).join(sums, "row_id", "left").select(
-        key, F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n_known_pairs", F.lit(0)).alias("n_known_pairs"),
-        (F.col("s") / F.col("n_words")).alias("score"))
+    chunks = materialize(_chunks(docs.select(F.col(key).cast("string").alias("key"), hashes.alias("w")), chunk_words),
+                         "chunks")
+    n_words, n_docs = chunks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum(F.size("lengths")), F.lit(0))).first()
+    counted = chunks.select("chunk", "lengths", "words", "codes").mapInPandas(_counted, "gram long, n int, chunk long")
+    answers = counted.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).filter(
+        "total > n").select("chunk", "gram", "total")
+
+    def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        out, answers = [], answers.sort_values("gram")
+        for row in chunk.itertuples():
+            grams, documents = _Grams(row.lengths, row.words, row.codes), len(row.keys)
+            words, pairs = (_totals(*known, answers) for known in zip(grams.counts(), grams.hashes()))
+            others = words[grams.w] - grams.own(grams.w, len(words))
+            paired = pairs[grams.pair] - grams.own(grams.pair, len(pairs))
+            # The word before, at its previous place, tells how often other documents hold it.
+            before = np.where(grams.u == 0, max(1, n_docs - 1), np.r_[0, others][:-1] if len(others) else others)
+            known = paired > 0
+            s = np.where(known, np.log(np.maximum(paired, 1) / np.maximum(before, 1)),
+                         np.log(backoff * np.maximum(others, 0.5) / max(1, n_words)))
+            lengths = np.asarray(row.lengths, np.int64)
+            sums = np.bincount(grams.document, s, documents)
+            out.append(pd.DataFrame({
+                "key": row.keys, "n_words": lengths, "n_known_pairs": np.bincount(grams.document[known], minlength=documents),
+                "score": [x / n if n else None for x, n in zip(sums, lengths)]}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["key", "n_words", "n_known_pairs", "score"])
+
+    scores = chunks.drop("n_words").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        score, "key string, n_words long, n_known_pairs long, score double")
+    return scores.select(F.col("key").cast(docs.schema[key].dataType).alias(key), "n_words", "n_known_pairs", "score")

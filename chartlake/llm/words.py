@@ -5,6 +5,7 @@ A word is a run of characters other than the blank and U+0009 to U+000D.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +30,10 @@ def shingle_hashes(words: Column, width: int) -> Column:
                                        lambda i: F.xxhash64(F.slice(words, i, width))))
         .when(n > 0, F.array(F.xxhash64(words)))
         .otherwise(F.array().cast("array<bigint>")))
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, so that sums of them identify sets."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
