@@ -15,13 +15,15 @@ members that are not yet connected are compared with the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from chartlake.llm.words import mixed, word_list
+from chartlake.llm.words import mixed
 from chartlake.session import materialize
 
 #: Words per shingle, and least similarity of a link in hundredths.
@@ -35,17 +37,36 @@ FIRST_BAND = 8
 #: Members of a large component that the sets around it are compared with first.
 PIVOTS = 8
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: A random number for every byte; 0 for the blanks between words.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BYTES[_BLANK] = 0
+_FACTOR = 0x9E3779B97F4A7C1B
 
 
-def _words(text: str) -> Column:
-    """Hashes of a text's words in order, A to Z taken as lower case."""
-    return F.transform(word_list(F.translate(F.col(text), UPPER, LOWER)), lambda w: F.xxhash64(w))
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd factor modulo 2**64, and their inverses."""
+    factors = np.array([_FACTOR, pow(_FACTOR, -1, 2**64)], np.uint64)
+    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, f)]) for f in factors)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of a text's words in order, A to Z taken as lower case.
+
+    A word's hash is a polynomial over its bytes, taken for all words of the text at once.
+    """
+    data = np.frombuffer((text or "").encode().lower(), np.uint8)  # lower() of bytes knows A to Z only
+    blank = _BLANK[data]
+    starts = np.flatnonzero(~blank & np.r_[True, blank[:-1]]) if len(data) else data
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    powers, inverses = _powers(max(1 << 17, 1 << len(data).bit_length()))
+    return mixed(np.add.reduceat(_BYTES[data] * powers[:len(data)], starts) * inverses[starts])
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """The sorted set of hashes of every run of ``WIDTH`` words; all words if they are fewer."""
-    words = mixed(np.asarray(words, np.int64).view(np.uint64))
     if not len(words):
         return words
     width = min(WIDTH, len(words))
@@ -89,27 +110,26 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return out
 
 
+@F.pandas_udf(StructType().add("set_id", LongType()).add("n", LongType()))
+def _measured(texts: pd.Series) -> pd.DataFrame:
+    sets = [shingle_set(word_hashes(text)) for text in texts]
+    return pd.DataFrame({"set_id": [set_hash(s) for s in sets], "n": [len(s) for s in sets]})
+
+
 def _members(docs: DataFrame) -> DataFrame:
     """Key, text hash, set hash and set size of every document."""
-    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(w) for w in batch["words"]]
-            yield pd.DataFrame({"key": batch["key"], "text_id": batch["text_id"], "set_id": [set_hash(s) for s in sets],
-                                "n": [len(s) for s in sets]})
-
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", F.xxhash64("text").alias("text_id"), _words("text").alias("words")).mapInPandas(
-        members, f"key {kind}, text_id long, set_id long, n long")
+    return docs.select("key", F.xxhash64("text").alias("text_id"), _measured("text").alias("m")).select(
+        "key", "text_id", "m.set_id", "m.n")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
     """Set hash and shingles of every document."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(w) for w in batch["words"]]
+            found = [shingle_set(word_hashes(text)) for text in batch["text"]]
             yield pd.DataFrame({"set_id": [set_hash(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    return docs.select(_words("text").alias("words")).mapInPandas(sets, "set_id long, shingles array<long>")
+    return docs.select("text").mapInPandas(sets, "set_id long, shingles array<long>")
 
 
 def _index(docs: DataFrame) -> DataFrame:
@@ -118,8 +138,8 @@ def _index(docs: DataFrame) -> DataFrame:
         met: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
             rows = []
-            for words in batch["words"]:
-                shingles = shingle_set(words)
+            for text in batch["text"]:
+                shingles = shingle_set(word_hashes(text))
                 set_id = set_hash(shingles)
                 if set_id not in met:
                     met.add(set_id)
@@ -127,7 +147,7 @@ def _index(docs: DataFrame) -> DataFrame:
                              for band, least, found in signatures(shingles)]
             yield pd.DataFrame(rows, columns=["set_id", "band", "entries"])
 
-    rows = docs.select(_words("text").alias("words")).mapInPandas(
+    rows = docs.select("text").mapInPandas(
         entries, "set_id long, band long, entries array<long>").select(
         "set_id", "band", F.explode("entries").alias("entry"))
     same = Window.partitionBy("entry")

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -132,7 +133,7 @@ def test_groups_equal_brute_force(docs, empty):
     found = {r.doc_id: r for r in jaccard_join.near_duplicate_groups(docs).filter("doc_id is not null").collect()}
     sets = {}
     for i, t in enumerate(TEXTS):
-        w = WORDS((t or "").translate(str.maketrans(jaccard_join.UPPER, jaccard_join.LOWER)))
+        w = WORDS((t or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
         sets[i] = {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
     for _ in sets:
@@ -143,6 +144,15 @@ def test_groups_equal_brute_force(docs, empty):
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_equal_words_have_equal_hashes():
+    text = "Ab ba ab\tÉ é abc\u00a0abc  " + "x" * 300_000 + "\nab"
+    words = [w.translate(str.maketrans(ascii_uppercase, ascii_lowercase)) for w in WORDS(text)]
+    hashes = jaccard_join.word_hashes(text)
+    assert len(hashes) == len(words) and len(set(hashes.tolist())) == len(set(words))
+    assert hashes[0] == hashes[2] == hashes[-1] == jaccard_join.word_hashes(" ab")[0]
+    assert not len(jaccard_join.word_hashes(None)) and not len(jaccard_join.word_hashes(" \n"))
+
+
 def test_scores_leave_a_documents_own_words_out(spark):
     df = spark.createDataFrame([(1, "a b a"), (2, "a b"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in lm_scoring.scored(df).collect()}
