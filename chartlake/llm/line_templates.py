@@ -116,13 +116,18 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Dat
     fixed = _in_enough_documents(
         lines.select("line_hash", "document", F.lit(1).alias("n")), "line_hash", least_documents)
 
-    # Leaves whose lines differ: one row per distinct line, the fewest that can say where.
-    busy = (lines.groupBy("leaf").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"),
-                                      F.min("document").alias("c"), F.max("document").alias("d"))
-            .filter((F.col("a") != F.col("b")) & (F.col("c") != F.col("d"))).select("leaf"))
-    mixed = lines.join(busy, "leaf").groupBy("leaf", "line_hash", "document").agg(
-        F.first("line").alias("line"), F.count("*").alias("n"))
-    size = mixed.groupBy("leaf").agg(F.count("*").alias("size")).filter(F.col("size") >= least_documents)
+    # Leaves whose lines differ, found without their texts. Written, so that Spark knows their
+    # size before it decides how to fetch the texts: one row per distinct line, the fewest that
+    # can say where lines differ.
+    by = ["leaf", "line_hash", "document"]
+    size = materialize(
+        lines.select(by).distinct().groupBy("leaf").agg(
+            F.count("*").alias("size"), F.min("line_hash").alias("a"), F.max("line_hash").alias("b"),
+            F.min("document").alias("c"), F.max("document").alias("d"))
+        .filter((F.col("size") >= least_documents) & (F.col("a") != F.col("b")) & (F.col("c") != F.col("d")))
+        .select("leaf", "size"), "leaves")
+    mixed = materialize(lines.select(*by, "line").join(size, "leaf").groupBy(by).agg(
+        F.first("line").alias("line"), F.count("*").alias("n")), "mixed-lines")
     words = (mixed.select("leaf", F.posexplode(F.split("line", " ")).alias("at", "word"))
              .groupBy("leaf", "at", "word").agg(F.count("*").alias("n"))
              .groupBy("leaf", "at").agg(F.max(F.struct("n", "word")).alias("top")))
