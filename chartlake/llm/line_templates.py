@@ -3,7 +3,7 @@
 Lines are parsed by a tree of fixed depth, first by their number of words, then by their
 leading words. Words with digits are variable fields from the start; within a leaf, positions
 where the lines disagree become variable too. A template is boilerplate if it occurs in
-enough documents that differ elsewhere, so copies of one document do not condemn its text.
+enough documents. Near copies count as one document, so they do not condemn their text.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from chartlake.llm.jaccard_join import near_duplicate_groups
 from chartlake.session import materialize
 
 #: Leading words that, with the number of words, name a leaf of the tree.
@@ -50,35 +51,26 @@ def _hashes(values: list[bytes]) -> np.ndarray:
     return np.array([xxh3_64_intdigest(v) for v in values], np.uint64).view(np.int64)
 
 
-def others_mark(hashes: np.ndarray) -> np.ndarray:
-    """For every line, the smallest hash among the document's other lines.
-
-    It is equal for copies, nearly always equal for near copies, and different for documents
-    that share only this line. A line that stands alone marks itself.
-    """
-    distinct = np.unique(hashes)
-    return np.where(hashes == distinct[0], distinct[min(1, len(distinct) - 1)], distinct[0])
+_LINES = StructType().add("leaf", ArrayType(LongType())).add("line_hash", ArrayType(LongType()))
 
 
-_LINES = StructType().add("leaf", ArrayType(LongType())).add("line_hash", ArrayType(LongType())).add(
-    "document", ArrayType(LongType())).add("line", ArrayType(StringType()))
+def _parse(text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Leaf, hash and masked text of a text's distinct lines with enough words."""
+    lines = {b" ".join(words): words for words in map(masked, (text or "").split("\n")) if len(words) >= LEAST_WORDS}
+    return (_hashes([b"%d %s" % (len(words), b" ".join(words[:DEPTH])) for words in lines.values()]),
+            _hashes(list(lines)), list(lines))
 
 
 @F.pandas_udf(_LINES)
 def _parsed(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        lines = [words for words in map(masked, (text or "").split("\n")) if words]
-        if not lines:
-            rows.append(([], [], [], []))
-            continue
-        whole = [b" ".join(words) for words in lines]
-        hashes = _hashes(whole)
-        leaves = _hashes([b"%d %s" % (len(words), b" ".join(words[:DEPTH])) for words in lines])
-        long = np.array([len(words) >= LEAST_WORDS for words in lines])
-        rows.append((leaves[long], hashes[long], others_mark(hashes)[long],
-                     [line.decode() for line, fits in zip(whole, long) if fits]))
-    return pd.DataFrame(rows, columns=["leaf", "line_hash", "document", "line"])
+    return pd.DataFrame([_parse(text)[:2] for text in texts], columns=["leaf", "line_hash"])
+
+
+@F.pandas_udf(StructType(_LINES.fields + [StructField("line", ArrayType(StringType()))]))
+def _parsed_with_text(texts: pd.Series) -> pd.DataFrame:
+    rows = [_parse(text) for text in texts]
+    return pd.DataFrame([(leaves, hashes, [line.decode() for line in lines]) for leaves, hashes, lines in rows],
+                        columns=["leaf", "line_hash", "line"])
 
 
 @F.pandas_udf(StructType().add("text", StringType()).add("n", IntegerType()))
@@ -94,41 +86,37 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n"])
 
 
-def parsed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """A row per line with enough words: the document's key as ``_key``, the line's ``leaf`` of
-    the tree, its masked text ``line``, that text's hash, and a mark of the ``document`` around it."""
-    return docs.select(F.col(key).alias("_key"), _parsed(F.col(text)).alias("p")).select(
-        "_key", F.inline(F.arrays_zip("p.leaf", "p.line_hash", "p.document", "p.line")))
+def shared_lines(docs: DataFrame, lines: DataFrame, least_documents: int) -> DataFrame:
+    """The lines of leaves that enough texts share: ``leaf``, ``line_hash``, the masked ``line``,
+    and the ``document`` that holds it, once each.
 
+    ``docs`` has ``text_id`` and ``text``, and ``lines`` their leaves. Near copies, as far as they
+    hold such lines, are one document: they have one group in the near-duplicate join.
+    """
+    leaves = materialize(lines.select("leaf", "text_id").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
+                         .filter(F.col("n") >= least_documents).select("leaf"), "leaves")
+    holders = lines.join(leaves, "leaf", "left_semi").select("text_id").distinct()
+    texts = materialize(docs.groupBy("text_id").agg(F.first("text").alias("text")).join(
+        holders, "text_id", "left_semi"), "sharing-texts")
+    groups = near_duplicate_groups(texts, "text_id").select("text_id", F.col("component_id").alias("document"))
+    return materialize(
+        texts.select("text_id", _parsed_with_text("text").alias("p"))
+        .select("text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash", "p.line")))
+        .join(leaves, "leaf", "left_semi").join(groups, "text_id")
+        .groupBy("leaf", "line_hash", "document").agg(F.first("line").alias("line")), "shared-lines")
 
-def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
-    """Values of ``by`` that occur in at least ``least`` documents, most of them different.
 
-    Each row stands for ``n`` lines.
-    """
-    return (rows.groupBy(by, "document").agg(F.sum("n").alias("n"))
-            .groupBy(by).agg(F.count("*").alias("different"), F.sum("n").alias("lines"))
-            .filter((F.col("different") >= least) & (2 * F.col("different") >= F.col("lines"))).select(by))
+def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
+    """Values of ``by`` that occur in at least ``least`` documents."""
+    return (rows.select(by, "document").distinct().groupBy(by).agg(F.count("*").alias("documents"))
+            .filter(F.col("documents") >= least).select(by))
 
 
 def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Hashes (``line_hash``) of the masked lines that are boilerplate among ``parsed_lines``."""
-    fixed = _in_enough_documents(
-        lines.select("line_hash", "document", F.lit(1).alias("n")), "line_hash", least_documents)
-
-    # Leaves whose lines differ, found without their texts. Written, so that Spark knows their
-    # size before it decides how to fetch the texts: one row per distinct line, the fewest that
-    # can say where lines differ.
-    by = ["leaf", "line_hash", "document"]
-    size = materialize(
-        lines.select(by).distinct().groupBy("leaf").agg(
-            F.count("*").alias("size"), F.min("line_hash").alias("a"), F.max("line_hash").alias("b"),
-            F.min("document").alias("c"), F.max("document").alias("d"))
-        .filter((F.col("size") >= least_documents) & (F.col("a") != F.col("b")) & (F.col("c") != F.col("d")))
-        .select("leaf", "size"), "leaves")
-    mixed = materialize(lines.select(*by, "line").join(size, "leaf").groupBy(by).agg(
-        F.first("line").alias("line"), F.count("*").alias("n")), "mixed-lines")
-    words = (mixed.select("leaf", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    """Hashes (``line_hash``) of the masked lines that are boilerplate among ``shared_lines``."""
+    fixed = _in_enough_documents(lines, "line_hash", least_documents)
+    size = lines.groupBy("leaf").agg(F.count("*").alias("size"))
+    words = (lines.select("leaf", F.posexplode(F.split("line", " ")).alias("at", "word"))
              .groupBy("leaf", "at", "word").agg(F.count("*").alias("n"))
              .groupBy("leaf", "at").agg(F.max(F.struct("n", "word")).alias("top")))
     templates = (words.join(size, "leaf")
@@ -136,10 +124,10 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Dat
                  .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("template"))
                  .withColumn("template", F.col("template.word"))
                  .filter(F.size(F.filter("template", lambda w: w != FIELD)) >= CONSTANT * F.size("template")))
-    matched = (mixed.join(templates, "leaf").withColumn("words", F.split("line", " "))
+    matched = (lines.join(templates, "leaf").withColumn("words", F.split("line", " "))
                .filter(F.forall(F.arrays_zip("template", "words"),
                                 lambda x: (x.template == FIELD) | (x.template == x.words))))
-    varied = matched.join(_in_enough_documents(matched.select("leaf", "document", "n"), "leaf", least_documents), "leaf")
+    varied = matched.join(_in_enough_documents(matched, "leaf", least_documents), "leaf")
     return fixed.union(varied.select("line_hash")).distinct()
 
 
@@ -150,8 +138,11 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     All rows stay, with their other columns. Null and empty texts, and texts under a null
     key, are unchanged. Rows with equal keys each lose their own boilerplate lines.
     """
-    lines = materialize(parsed_lines(docs, key, text), "lines")
-    found = (lines.select("_key", "line_hash").join(boilerplate(lines, least_documents), "line_hash")
+    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
+    lines = materialize(texts.select("_key", "text_id", _parsed("text").alias("p")).select(
+        "_key", "text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash"))), "lines")
+    dropped = boilerplate(shared_lines(texts.select("text_id", "text"), lines, least_documents), least_documents)
+    found = (lines.select("_key", "line_hash").join(dropped, "line_hash")
              .groupBy("_key").agg(F.collect_set("line_hash").alias("_dropped")))
     return (docs.join(found, docs[key] == found["_key"], "left")
             .withColumn("_kept", _without(F.col(text), F.col("_dropped")))

@@ -171,6 +171,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r.text == (before if r.doc_id >= 8 else "\n".join(before.split("\n")[::2]))
 
 
+def test_boilerplate_shared_by_documents_with_copies_goes(spark):
+    # Made up: every text holds the same two lines, one of them three times; one text has many copies.
+    own = {i: " ".join(f"{chr(97 + i)}{chr(97 + j)}{w}" for j in range(20) for w in ("ba", "co")) for i in range(8)}
+    shared = ["advertisement, read on below", "all rights reserved by the publisher"]
+    rows = [(i, "\n".join([shared[0], own[i % 100], shared[0], shared[1], shared[0]])) for i in [*range(8), *range(100, 900, 100)]]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.text, r.n_dropped_lines) for r in line_templates.without_boilerplate(df).collect()} == {
+        (text, 4) for text in own.values()}
+
+
 def test_main_text_without_boilerplate():
     page = ("<html><head><title>No</title><script>var a='<p>no</p>'</script></head><body><nav><a>menu</a></nav>"
             "<article><h1>Head &amp; line</h1><p>One <b>two</b>\n three<br>four<p>five"
