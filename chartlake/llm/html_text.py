@@ -2,8 +2,9 @@
 
 A page is read as a sequence of words and tags. Words score by the element they stand in,
 tags score negative; the weights are log-odds learnt from pages that mark their main text
-with an ``article`` element. One linear scan finds the region of greatest total score.
-Parts inside it that are boilerplate by their element or class name are left out.
+with an ``article`` element. One linear scan finds the region of greatest total score,
+which is widened to the whole element that holds it. Parts that are boilerplate by their
+element or class name are left out and do not count.
 """
 
 from __future__ import annotations
@@ -46,35 +47,75 @@ _token = re.compile(
 _names = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
-def parts(page: str) -> Iterator[tuple[str, str | None, bool]]:
-    """A page as (element, text, boilerplate): text is None for a tag, whose own name is given.
+class Element:
+    """An element of a page: its place among the page's parts, its words, and whether it is boilerplate."""
 
-    For text, ``element`` is the nearest open element that is no inline one. Unclosed
+    __slots__ = ("tag", "parent", "first", "last", "words", "dull")
+
+    def __init__(self, tag: str, parent: Element | None, first: int, dull: bool = False):
+        self.tag, self.parent, self.first, self.last, self.words, self.dull = tag, parent, first, -1, 0, dull
+
+    def around(self) -> Iterator[Element]:
+        """The element and those around it, from the inside out."""
+        at = self
+        while at is not None:
+            yield at
+            at = at.parent
+
+
+def _judge(elements: list[Element]) -> None:
+    """Settle which elements are boilerplate: those named so and all inside them."""
+    for e in reversed(elements[1:]):
+        e.parent.words += e.words
+    for e in elements[1:]:
+        e.dull = e.parent.dull or e.dull
+
+
+def parts(page: str) -> list[tuple[str, str | None, Element]]:
+    """A page as (name, text, element): text is None for a tag, whose own name and element are given.
+
+    For text, ``name`` is the nearest open element that is no inline one. Unclosed
     elements end with the element around them.
     """
-    stack: list[tuple[str, bool]] = []
+    out: list[tuple[str, str | None, Element]] = []
+    stack = [Element("", None, 0)]
+    elements = stack[:]
+
+    def close(at: int) -> None:
+        for e in stack[at:]:
+            e.last = len(out)
+        del stack[at:]
+
     for m in _token.finditer(page):
         _, closing, tag, attributes, text = m.groups()
         if text is not None:
-            block = next((t for t, _ in reversed(stack) if t not in INLINE or t == "a"), "body")
-            yield block, text, bool(stack) and stack[-1][1]
+            block = next((e.tag for e in reversed(stack) if e.tag not in INLINE or e.tag == "a"), "") or "body"
+            stack[-1].words += len(text.split())
+            out.append((block, text, stack[-1]))
         elif tag:
             tag = tag.lower()
+            element = stack[-1]
             if closing:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
                 if at is not None:
-                    del stack[at:]
+                    element = stack[at]
+                    close(at)
             else:
                 if tag == "p":  # a paragraph ends the one before it
-                    at = next((i for i in range(len(stack) - 1, -1, -1)
-                               if stack[i][0] == "p" or stack[i][0] not in INLINE), None)
-                    if at is not None and stack[at][0] == "p":
-                        del stack[at:]
-                dull = bool(stack) and stack[-1][1] or tag in BOILERPLATE_TAGS or any(
-                    BOILERPLATE_NAMES.search(next(filter(None, g), "")) for g in _names.findall(attributes))
+                    at = next((i for i in range(len(stack) - 1, 0, -1)
+                               if stack[i].tag == "p" or stack[i].tag not in INLINE), None)
+                    if at is not None and stack[at].tag == "p":
+                        close(at)
+                element = stack[-1]
                 if tag not in VOID and not attributes.endswith("/"):
-                    stack.append((tag, dull))
-            yield ("/" if closing else "") + tag, None, bool(stack) and stack[-1][1]
+                    element = Element(tag, stack[-1], len(out), tag in BOILERPLATE_TAGS or any(
+                        BOILERPLATE_NAMES.search(next(filter(None, g), "")) for g in _names.findall(attributes)))
+                    stack.append(element)
+                    elements.append(element)
+            out.append((("/" if closing else "") + tag, None, element))
+    close(0)
+    _judge(elements)
+    return out
 
 
 def tally(page: str) -> Counter:
@@ -83,15 +124,16 @@ def tally(page: str) -> Counter:
     if len(re.findall(r"<article\b", page, re.IGNORECASE)) != 1:
         return counts
     inside = False
-    for name, text, dull in parts(page):
-        if name == "article":
+    for name, text, element in parts(page):
+        if text is not None:
+            if not element.dull:
+                counts["word", name, inside] += len(text.split())
+        elif name == "article":
             inside = True
         elif name == "/article":
             inside = False
-        elif text is None:
-            counts["tag", name, inside and not dull] += 1
-        else:
-            counts["word", "article" if dull else name, inside and not dull] += 0 if dull else len(text.split())
+        elif not element.dull and name.lstrip("/") not in INLINE:
+            counts["tag", name, inside] += 1
     return counts
 
 
@@ -106,27 +148,42 @@ def weights_of(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, str]
 
 #: Weights of kinds that the labelled pages lack.
 UNKNOWN = {"word": 0.5, "tag": -0.5}
-BOILERPLATE_WORD = -2.0
+
+
+def whole(found: list[tuple[str, str | None, Element]], start: int, end: int) -> tuple[int, int]:
+    """Widen a region of a page's parts to the element that holds it: an article, or else the smallest.
+
+    The body of a page holds everything and widens nothing.
+    """
+    texts = [i for i in range(start, end) if found[i][1] and found[i][1].strip() and not found[i][2].dull]
+    if not texts:
+        return start, end
+    holders = [e for e in found[texts[0]][2].around() if e.last > texts[-1]]
+    holder = next((e for e in holders if e.tag == "article"), holders[0])
+    if holder.tag in ("", "html", "body"):
+        return start, end
+    return min(start, holder.first), max(end, holder.last)
 
 
 def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
     """The main text of a page: one line per block; empty for a page without text."""
-    found = list(parts(page or ""))
+    found = parts(page or "")
     best, best_at, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (name, text, dull) in enumerate(found):
-        if text is None:
+    for i, (name, text, element) in enumerate(found):
+        if element.dull:
+            continue
+        if text is not None:
+            total += len(text.split()) * weights.get(("word", name), UNKNOWN["word"])
+        elif name.lstrip("/") not in INLINE:
             total += weights.get(("tag", name), UNKNOWN["tag"])
-        else:
-            total += len(text.split()) * (
-                BOILERPLATE_WORD if dull else weights.get(("word", name), UNKNOWN["word"]))
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, best_at = total, (start, i + 1)
     blocks, line = [], []
-    for name, text, dull in found[slice(*best_at)]:
+    for name, text, element in found[slice(*whole(found, *best_at))]:
         if text is not None:
-            if not dull:
+            if not element.dull:
                 line.append(text)
         elif name.lstrip("/") not in INLINE:
             blocks.append("".join(line))

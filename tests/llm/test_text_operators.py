@@ -190,6 +190,18 @@ def test_main_text_without_boilerplate():
     assert html_text.main_text(None, weights) == html_text.main_text("", weights) == ""
 
 
+MENU = "<div><ul>" + "<li><a>one</a></li>" * 9 + "</ul></div>"
+
+
+def test_main_text_keeps_both_ends_of_an_article():
+    inner = ("<p>Short lead</p><div class='advert'>{}</div><p>{}</p><ul><li>first</li><li>last</li></ul>"
+             "<p>Source: <a>Reuters</a></p>").format("buy this now " * 30, "long text " * 20)
+    page = f"<html><body><nav>{MENU}</nav>{MENU}<article>{inner}</article>{MENU}</body></html>"
+    weights = html_text.weights_of(html_text.tally(page))
+    expected = ["Short lead", ("long text " * 20).strip(), "first", "last", "Source: Reuters"]
+    assert html_text.main_text(page, weights).split("\n") == expected
+
+
 def test_toxicity_is_learnt_from_labels(spark, empty):
     # Made-up insults in made-up sentences; each third document is marked.
     rows = [(i, f"the {'blorg' if i % 3 == 0 else 'fine'} day number{chr(97 + i % 26)} went on and on") for i in range(240)]
