@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MAX_LABELLED = 2_000
 
 #: Elements whose content is never text.
-SILENT = ("script", "style", "template", "svg", "noscript", "iframe", "textarea", "select", "head", "title")
+SILENT = ("script", "style", "template", "svg", "noscript", "iframe", "textarea", "select", "title")
 #: Elements and name parts of class, id or role that hold no main text.
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 BOILERPLATE_NAMES = re.compile(
@@ -31,6 +31,10 @@ BOILERPLATE_NAMES = re.compile(
     r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|disqus|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pagination)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Elements whose names say nothing against their text.
+WHOLE = {"html", "body", "main", "article"}
+#: Share of a page's words that makes an element its wrapper if the page marks no main text.
+WRAPPER = 0.75
 #: Elements that do not interrupt a line of text; a line break inside a block is white space.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -64,11 +68,16 @@ class Element:
 
 
 def _judge(elements: list[Element]) -> None:
-    """Settle which elements are boilerplate: those named so and all inside them."""
+    """Settle which elements are boilerplate: those named so, unless they hold the main text, and all inside them."""
     for e in reversed(elements[1:]):
         e.parent.words += e.words
+    marked = [e for e in elements if e.tag == "article"] or [e for e in elements if e.tag == "main"]
+    if marked:
+        wrappers = set(max(marked, key=lambda e: e.words).around())
+    else:
+        wrappers = {e for e in elements if e.words > WRAPPER * elements[0].words}
     for e in elements[1:]:
-        e.dull = e.parent.dull or e.dull
+        e.dull = e.parent.dull or e.dull and e not in wrappers
 
 
 def parts(page: str) -> list[tuple[str, str | None, Element]]:
@@ -108,7 +117,7 @@ def parts(page: str) -> list[tuple[str, str | None, Element]]:
                         close(at)
                 element = stack[-1]
                 if tag not in VOID and not attributes.endswith("/"):
-                    element = Element(tag, stack[-1], len(out), tag in BOILERPLATE_TAGS or any(
+                    element = Element(tag, stack[-1], len(out), tag in BOILERPLATE_TAGS or tag not in WHOLE and any(
                         BOILERPLATE_NAMES.search(next(filter(None, g), "")) for g in _names.findall(attributes)))
                     stack.append(element)
                     elements.append(element)

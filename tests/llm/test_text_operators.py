@@ -202,6 +202,16 @@ def test_main_text_keeps_both_ends_of_an_article():
     assert html_text.main_text(page, weights).split("\n") == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><article>{}</article></body>",
+    "<body><div id='page' class='has-sidebar'><article>{}</article><div class='sidebar'>no</div></div></body>",
+    "<body><div class='has-sidebar'>{}<div class='sidebar'>no</div></div></body>",
+    "<body><article class='post category-social'>{}</article></body>",
+    "<html><head><title>no</title><meta charset='utf-8'><body><article>{}</article></body>"])
+def test_wrappers_and_an_open_head_do_not_silence_a_page(page):
+    assert html_text.main_text(page.format("<p>One two three four five six</p>"), {}) == "One two three four five six"
+
+
 def test_toxicity_is_learnt_from_labels(spark, empty):
     # Made-up insults in made-up sentences; each third document is marked.
     rows = [(i, f"the {'blorg' if i % 3 == 0 else 'fine'} day number{chr(97 + i % 26)} went on and on") for i in range(240)]
