@@ -1,9 +1,7 @@
-"""Document fingerprints: a sketch whose size follows the document.
+"""Document fingerprints: the set of a document's 5-word shingle hashes.
 
-A sketch keeps every 5-word shingle hash below a fixed fraction of the hash range, so two
-documents keep the same hashes whatever their lengths. Sketches merge by union, and the
-share of one sketch found in another estimates containment even between a paragraph and a
-book. The smallest hash is always kept, so a text with words never has an empty sketch.
+Every hash is kept, so likeness holds for texts of a few words as for long ones, and
+containment even between a paragraph and a book. Fingerprints merge by union.
 """
 
 from __future__ import annotations
@@ -15,29 +13,23 @@ from chartlake.llm.words import shingle_hashes, word_list
 
 #: Words per shingle.
 WIDTH = 5
-#: One hash in this many is kept.
-KEEP_ONE_IN = 8
 
 
-def with_sketch(df: DataFrame, text: str, into: str, width: int = WIDTH,
-                keep_one_in: int = KEEP_ONE_IN) -> DataFrame:
-    """Add column ``into``: the sorted hashes kept of a text, letters compared in lower case.
+def with_sketch(df: DataFrame, text: str, into: str, width: int = WIDTH) -> DataFrame:
+    """Add column ``into``: the sorted shingle hashes of a text, letters compared in lower case.
 
     A null text, an empty one and one of white space only give an empty sketch; fewer words
     than ``width`` give one hash.
     """
-    ceiling = -(2**63) + 2**64 // keep_one_in
-    words, hashes = f"_{into}_words", f"_{into}_hashes"
+    words = f"_{into}_words"
     return (
         df.withColumn(words, word_list(F.lower(F.col(text))))
-        .withColumn(hashes, shingle_hashes(F.col(words), width))
-        .withColumn(into, F.array_sort(F.array_distinct(F.array_compact(F.concat(
-            F.filter(F.col(hashes), lambda h: h < ceiling), F.array(F.array_min(hashes)))))))
-        .drop(words, hashes))
+        .withColumn(into, F.sort_array(F.array_distinct(shingle_hashes(F.col(words), width))))
+        .drop(words))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of shingles that two texts have in common (0 to 1).
+    """Share of shingles that two texts have in common (0 to 1).
 
     Two empty sketches are alike (1); an empty one is unlike any other (0).
     """
@@ -46,7 +38,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles of ``a`` that ``b`` has too; 0 if ``a`` has none."""
+    """Share of the shingles of ``a`` that ``b`` has too; 0 if ``a`` has none."""
     return F.when(F.size(a) == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 

@@ -38,20 +38,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_sketch(docs, "text", "sketch")
-    docs = neighbours.with_next_row(docs, "doc_id", ["text", "sketch"], "next")
+    docs = neighbours.with_next_row(docs, "doc_id", ["text"], "next")
     quarter = F.floor(F.length("text") / 4).cast("int")
     docs = docs.withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.length("text") - quarter),
         F.substring("next.text", F.lit(1), quarter)))
-    docs = fingerprints.with_sketch(docs, "edited", "edited_sketch")
+    for text, sketch in (("text", "sketch"), ("next.text", "next_sketch"), ("edited", "edited_sketch")):
+        docs = fingerprints.with_sketch(docs, text, sketch)
     return docs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"))
+        fingerprints.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def test_sketches_are_equal_for_equal_texts_and_merge(docs):
     assert set(both.first()[0]) == set(rows[5].sketch) | set(rows[9].sketch)
 
 
+def test_likeness_of_short_texts_is_exact(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(" ".join(words[i:i + n]), " ".join([*words[i:i + n - 2], "x", "y"]), (n - 6) / (n - 2))
+            for n in range(7, 30) for i in range(0, 30, 5)]
+    df = spark.createDataFrame(rows, "a string, b string, share double")
+    df = fingerprints.with_sketch(fingerprints.with_sketch(df, "a", "x"), "b", "y")
+    for r in df.select("share", fingerprints.likeness(F.col("x"), F.col("y")).alias("found")).collect():
+        assert r.found == pytest.approx(r.share)
+
+
 def test_next_row_and_running_total_cross_chunks(spark):
     keys = [*range(0, 3000, 7), 10**6, 10**9]
     df = spark.createDataFrame([(k, k % 11) for k in keys], "k long, v long")
