@@ -1,18 +1,19 @@
 """Boilerplate lines: templates that recur across otherwise different documents.
 
 Lines are parsed by a tree of fixed depth, first by their number of words, then by their
-leading words. Words with digits are variable fields from the start; within a leaf, positions
-where the lines disagree become variable too. A template is boilerplate if it occurs in
+leading words. Words with digits are variable fields from the start; within a leaf, lines that
+agree on most words form a template, variable where they disagree. A template is boilerplate if it occurs in
 enough documents. Near copies count as one document, so they do not condemn their text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -25,8 +26,8 @@ DEPTH = 3
 LEAST_WORDS = 3
 #: Different documents that must hold a template.
 LEAST_DOCUMENTS = 3
-#: Share of a leaf's lines that must agree on a word for it to be constant, and share of a
-#: template's words that must be constant.
+#: Share of a template's lines that must agree on a word for it to be constant, and share of
+#: its words that must be constant.
 AGREEMENT = 0.6
 CONSTANT = 0.7
 
@@ -112,23 +113,74 @@ def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
             .filter(F.col("documents") >= least).select(by))
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _segments(lines: pd.Series) -> pd.Series:
+    """Keys of the parts that a line's words after the leading ones are dealt into, in turn.
+
+    There is one part more than a template of this length may have variable words, so its lines
+    agree on a whole part, be it an empty one. Parts with a field have no key.
+    """
+    out = []
+    for line in lines:
+        words = line.split(" ")
+        n = len(words) - math.ceil(CONSTANT * len(words)) + 1
+        parts = [words[DEPTH + i::n] for i in range(n)]
+        out.append(_hashes([f"{i} {' '.join(part)}".encode() for i, part in enumerate(parts) if FIELD not in part]))
+    return pd.Series(out, dtype=object)
+
+
+def templates_in(words: np.ndarray, documents: list[np.ndarray], least: int) -> np.ndarray:
+    """Which of some lines of equal length belong to a template that enough documents hold.
+
+    ``words`` has a row of words per line. Each line in turn gathers the lines that agree with
+    it on enough words; where these disagree among themselves, the template is variable.
+    """
+    found = np.zeros(len(words), bool)
+    enough = CONSTANT * words.shape[1]
+    fixed = words != FIELD
+    for i in range(len(words)):
+        if found[i]:
+            continue
+        near = ((words == words[i]) & fixed[i]).sum(axis=1) >= enough
+        if near.sum() < 2:
+            continue
+        constant = fixed[i] & ((words[near] == words[i]).mean(axis=0) >= AGREEMENT)
+        if constant.sum() < enough:
+            continue
+        members = (words[:, constant] == words[i, constant]).all(axis=1)
+        if len(set().union(*(documents[j] for j in np.flatnonzero(members)))) >= least:
+            found |= members
+    return found
+
+
 def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Hashes (``line_hash``) of the masked lines that are boilerplate among ``shared_lines``."""
+    """Hashes (``line_hash``) of the masked lines that are boilerplate among ``shared_lines``.
+
+    A leaf can hold several templates: its lines are gathered by the segments they share, and
+    each template is judged on its own lines.
+    """
+    def recurring(rows: pd.DataFrame) -> pd.DataFrame:
+        words = np.array([line.split(" ") for line in rows["line"]], object)
+        return rows.loc[templates_in(words, list(rows["documents"]), least_documents), ["line_hash"]]
+
     fixed = _in_enough_documents(lines, "line_hash", least_documents)
-    size = lines.groupBy("leaf").agg(F.count("*").alias("size"))
-    words = (lines.select("leaf", F.posexplode(F.split("line", " ")).alias("at", "word"))
-             .groupBy("leaf", "at", "word").agg(F.count("*").alias("n"))
-             .groupBy("leaf", "at").agg(F.max(F.struct("n", "word")).alias("top")))
-    templates = (words.join(size, "leaf")
-                 .withColumn("word", F.when(F.col("top.n") >= AGREEMENT * F.col("size"), F.col("top.word")).otherwise(FIELD))
-                 .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("template"))
-                 .withColumn("template", F.col("template.word"))
-                 .filter(F.size(F.filter("template", lambda w: w != FIELD)) >= CONSTANT * F.size("template")))
-    matched = (lines.join(templates, "leaf").withColumn("words", F.split("line", " "))
-               .filter(F.forall(F.arrays_zip("template", "words"),
-                                lambda x: (x.template == FIELD) | (x.template == x.words))))
-    varied = matched.join(_in_enough_documents(matched, "leaf", least_documents), "leaf")
-    return fixed.union(varied.select("line_hash")).distinct()
+    # As many documents of a line as can matter, however many hold it.
+    turn = F.row_number().over(Window.partitionBy("leaf", "line_hash").orderBy("document"))
+    distinct = materialize(
+        lines.withColumn("turn", turn).filter(F.col("turn") <= least_documents).groupBy("leaf", "line_hash").agg(
+            F.first("line").alias("line"), F.collect_list("document").alias("documents")), "distinct-lines")
+    segments = materialize(distinct.select("leaf", "line_hash", F.array_min("documents").alias("a"),
+                                           F.array_max("documents").alias("b"), F.explode(_segments("line")).alias("segment")),
+                           "segments")
+    # Segments shared by the same lines are one; those within one document decide nothing.
+    shared = segments.groupBy("leaf", "segment").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_hash")).alias("lines"), F.min("a").alias("a"),
+        F.max("b").alias("b")).filter("n > 1 and a < b").groupBy("leaf", "n", "lines").agg(
+        F.min("segment").alias("segment")).select("leaf", "segment")
+    varied = (segments.join(shared, ["leaf", "segment"], "left_semi").select("leaf", "segment", "line_hash")
+              .join(distinct.drop("leaf"), "line_hash").groupBy("leaf", "segment").applyInPandas(
+                  recurring, "line_hash long"))
+    return fixed.union(varied).distinct()
 
 
 def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",

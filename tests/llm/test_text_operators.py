@@ -191,6 +191,19 @@ def test_boilerplate_shared_by_documents_with_copies_goes(spark):
         (text, 4) for text in own.values()}
 
 
+def test_templates_that_share_a_leaf_all_go(spark):
+    # Made up: two notes and an ordinary line begin with the same words and are equally long.
+    names = ["anna", "bert", "cleo", "dora", "emil", "finn"]
+    notes = ["this page is kept by {} for all our members", "this page is sold to {} under the old terms"]
+    plain = "this page is {0}a {0}b {0}c {0}d {0}e {0}f {0}g"
+    rows = [(i, "\n".join([" ".join(f"{name}{chr(97 + j)}" for j in range(20)), *(n.format(name) for n in notes),
+                           plain.format(name)])) for i, name in enumerate(names)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in line_templates.without_boilerplate(df).collect():
+        lines = dict(rows)[r.doc_id].split("\n")
+        assert (r.text, r.n_dropped_lines) == (f"{lines[0]}\n{lines[3]}", 2)
+
+
 def test_main_text_without_boilerplate():
     page = ("<html><head><title>No</title><script>var a='<p>no</p>'</script></head><body><nav><a>menu</a></nav>"
             "<article><h1>Head &amp; line</h1><p>One <b>two</b>\n three<br>four<p>five"
