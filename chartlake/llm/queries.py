@@ -15,11 +15,13 @@ from chartlake.llm import (
     bpe,
     fingerprints,
     html_text,
+    importance,
     jaccard_join,
     line_templates,
     lm_scoring,
     neighbours,
     packing,
+    private_data,
     quality,
     toxicity,
 )
@@ -134,3 +136,18 @@ def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's text without lines that recur across different documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_templates.without_boilerplate(docs)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the quarter of the documents that best resembles the ``benchmark`` texts."""
+    return importance.resampled(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                read_table(spark, tables_dir, "benchmark"), percent=25, seed=7)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of exact matches, and all spans."""
+    found = private_data.private_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in private_data.EXACT]
+    return found.select("doc_id", *counts, F.sha2(private_data.listed(F.col("exact")), 256).alias("base_sha256"),
+                        private_data.listed(F.concat("exact", "added")).alias("spans"))
