@@ -1,11 +1,10 @@
-"""Dense surrogate keys that follow a total order, without an unbounded single-task window.
-
-A global ``row_number()`` sends every row to one task; ``monotonically_increasing_id`` leaves
-gaps. The rows are written once, range-partitioned on the order columns (so partition ``p``
-holds a contiguous slice of the order), sorted within each partition, and tagged with their
-partition and position; a second scratch write fixes that evaluation. A per-partition count
-(at most one row per partition, so its size is bounded by the partition count) gives each
-partition's offset through a running sum, and a broadcast join adds it back.
+"""Dense surrogate keys that follow a total order, without a window over the whole table.
+
+A global ``row_number()`` sends every row to one task; ``monotonically_increasing_id`` leaves gaps.
+Here rows are numbered within each value of the first order column (a page, for rows in source
+order), and a running sum over the pages' row counts says how many rows come before each page.
+That sum is taken in blocks of consecutive page numbers, so no task sees more than one row per page of a
+block, or one row per block.
 """
 
 from __future__ import annotations
@@ -14,37 +13,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.session import materialize
 
-_PART = "__part"
-_SEQ = "__seq"
-_OFFSET = "__offset"
+#: Consecutive page numbers whose counts are summed together.
+BLOCK = 10_000
+
+
+def rows_before(df: DataFrame, group: str) -> DataFrame:
+    """``__group, __before``: per value of ``group``, the rows of all smaller values (null first).
+
+    Values of other than integer types share one block.
+    """
+    integral = isinstance(df.schema[group].dataType, (T.LongType, T.IntegerType))
+    block = F.floor(F.col("__group") / BLOCK) if integral else F.lit(0)
+    sizes = df.groupBy(F.col(group).alias("__group")).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        "__block", F.coalesce(block, F.lit(-(2**62))))
+    earlier = (Window.unboundedPreceding, -1)
+    inside = F.sum("__n").over(Window.partitionBy("__block").orderBy("__group").rowsBetween(*earlier))
+    blocks = sizes.groupBy("__block").agg(F.sum("__n").alias("__n")).select(
+        "__block", F.sum("__n").over(Window.orderBy("__block").rowsBetween(*earlier)).alias("__blocks"))
+    return sizes.withColumn("__inside", inside).join(blocks, "__block").select(
+        "__group", (F.coalesce("__inside", F.lit(0)) + F.coalesce("__blocks", F.lit(0))).alias("__before"))
 
 
 def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending ``order_cols`` order (nulls first).
 
-    ``order_cols`` must be a total order over ``df`` (no two rows equal in all of them),
-    otherwise the numbering among ties depends on the partitioning. ``df`` is evaluated once.
+    ``order_cols`` must be a total order over ``df`` (no two rows equal in all of them), otherwise
+    the numbering among ties may differ between runs. ``df`` is evaluated once, into a scratch
+    table. All rows with the same first order column are numbered by one task.
     """
-    cols = list(order_cols)
+    page = order_cols[0]
     df = materialize(df, "unnumbered")
-    ordered = (
-        df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cols])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols])
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-    )
-    ordered = materialize(ordered, "ordered")
-    counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(_PART, (F.sum("n").over(running) - F.col("n")).alias(_OFFSET))
-    position = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    numbered = ordered.join(F.broadcast(offsets), _PART).withColumn(
-        id_col, (F.col(_OFFSET) + position + F.lit(start)).cast("long")
-    )
-    return numbered.drop(_PART, _SEQ, _OFFSET)
+    before = rows_before(df, page)
+    position = F.row_number().over(Window.partitionBy(page).orderBy(*order_cols))
+    numbered = df.withColumn("__position", position)
+    numbered = numbered.join(before, numbered[page].eqNullSafe(before["__group"]))
+    return numbered.withColumn(id_col, (F.col("__before") + F.col("__position") + F.lit(start - 1)).cast("long")).drop(
+        "__position", "__group", "__before")
 
 
 def continue_numbering(df: DataFrame, order_cols: Sequence[str], id_col: str, after: DataFrame,
