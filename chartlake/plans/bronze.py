@@ -17,13 +17,18 @@ from chartlake.operators.dedupe import keep_first
 from chartlake.operators.history import diff_consecutive, snapshot_sequence, validity_intervals
 from chartlake.operators.stats import approx_distinct, approx_quantiles, nearest_rank_percentiles
 from chartlake.plans.common import newest_bronze
-from chartlake.schemas import BRONZE, BRONZE_CELLS, FETCHED_PAGES, ROW_ORD
+from chartlake.schemas import BRONZE, BRONZE_CELLS, ROW_ORD
 from chartlake.session import materialize, scratch_path, scratch_scope
 from chartlake.sinks.checks import primary_key_violations
-from chartlake.sinks.snapshots import publish_partitions, read_snapshot, write_snapshot
+from chartlake.sinks.snapshots import (
+    is_complete_snapshot,
+    publish_partitions,
+    read_snapshot,
+    replace_snapshot,
+    write_snapshot,
+)
 from chartlake.sinks.sql import append_text, scratch_target
 from chartlake.sources.html import ALBUM_TABLE, extract_rows, is_complete, missing_cells
-from chartlake.sources.http import fetch_pages
 from chartlake.sources.tables import Tables
 
 
@@ -35,6 +40,10 @@ CELL_TO_BRONZE = dict(zip(ALBUM_TABLE.columns, BRONZE_CELLS))
 class MalformedRow(RuntimeError):
     """A data row of an album page lacks one of its five cells."""
 
+    def __init__(self, message: str, page_id: int, row_ord: int):
+        super().__init__(message)
+        self.page_id, self.row_ord = page_id, row_ord
+
 
 def usable(pages: DataFrame) -> DataFrame:
     """Fetches that can be parsed: status 200 and no connection error."""
@@ -75,14 +84,27 @@ def newest_run(pages: DataFrame) -> str:
 
 
 def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = True,
-         sql_target=None) -> DataFrame:
+         sql_target=None, resume: bool = False) -> DataFrame:
     """Land one run's pages as bronze snapshot ``run_id``; return the landed rows.
 
+    A run that has landed before is refused, unless ``resume``: then its snapshot stays as it is and
+    only a missing SQL load is made up for. A run stopped before its snapshot was complete is landed
+    anew. The SQL table takes each run once.
+
     Pages are parsed once into a scratch table; the completeness check, the bronze write,
     the rejects and the quarantine all read that table. In strict mode an incomplete row
     fails the run before anything is written. The landed rows are read back from the
     snapshot folder, so the scratch table is removed when the job ends.
     """
+    if not (resume and is_complete_snapshot(spark, lake_root, "bronze", run_id)):
+        _land_snapshot(spark, pages, run_id, lake_root, strict)
+    landed = read_snapshot(spark, lake_root, "bronze", run_id, BRONZE)
+    if sql_target is not None:
+        append_text(sql_target, landed.select(*BRONZE_CELLS), "albums_bronze", load_id=run_id)
+    return landed
+
+
+def _land_snapshot(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool) -> None:
     with scratch_scope(spark):
         run_pages = pages.where(F.col("run_id") == F.lit(run_id))
         rows = materialize(album_rows(run_pages), "album-rows")
@@ -93,27 +115,11 @@ def land(spark, pages: DataFrame, run_id: str, lake_root: str, strict: bool = Tr
                 first = bad[0]
                 raise MalformedRow(
                     f"page {first['page_id']} row {first['row_ord']} lacks cells {first['missing']}"
-                    + (f" (and {len(bad) - 1}+ more)" if len(bad) > 1 else ""))
-        write_snapshot(fetch_rejects(run_pages), lake_root, "rejects/fetch", run_id)
+                    + (f" (and {len(bad) - 1}+ more)" if len(bad) > 1 else ""), first["page_id"], first["row_ord"])
+        replace_snapshot(fetch_rejects(run_pages), lake_root, "rejects/fetch", run_id)
         if not strict:
-            write_snapshot(quarantine, lake_root, "rejects/rows", run_id)
+            replace_snapshot(quarantine, lake_root, "rejects/rows", run_id)
         write_snapshot(bronze, lake_root, "bronze", run_id)
-        landed = read_snapshot(spark, lake_root, "bronze", run_id, BRONZE)
-        if sql_target is not None:
-            append_text(sql_target, landed.select(*BRONZE_CELLS), "albums_bronze")
-        return landed
-
-
-def land_pages(spark, manifest: DataFrame, run_id: str, lake_root: str, transport=None,
-               partitions: int = 8) -> DataFrame:
-    """Fetch every manifest URL once and land the page table as snapshot ``run_id`` of ``pages``.
-
-    Fetching is a side effect: the fetched rows are written before anything else reads them,
-    so later steps (extraction, rejects) read the landed folder and never fetch again.
-    """
-    fetched = fetch_pages(manifest, run_id, transport, partitions=partitions)
-    write_snapshot(fetched.drop("run_id"), lake_root, "pages", run_id)
-    return read_snapshot(spark, lake_root, "pages", run_id, FETCHED_PAGES)
 
 
 def quarantine_report(pages: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Keys are dense (1..N) and follow source order: a dimension value is numbered by the
 position of its first silver row in (page_ord, row_ord, tok_ord) order, and fact rows by
-(silver order, album key). Numbering uses ``number_in_order`` (range partitions plus a
-broadcast of per-partition offsets), never a single-task window over the data.
+(silver order, album key). Numbering uses ``number_in_order`` (positions within a page plus
+the rows of earlier pages), never a single-task window over the data.
 
 The fact joins silver to albums on title and artist only (the published convention), so a title
 listed under k release years yields k fact rows per silver row; ``match_year=True`` gives
@@ -12,6 +12,8 @@ exactly one per silver row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,14 @@ from chartlake.operators.keys import continue_numbering, number_in_order
 from chartlake.operators.lookup import lookup
 from chartlake.plans.common import newest_silver
 from chartlake.schemas import CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA, ORD, PUBLISHED_ALBUMS
-from chartlake.session import scratch_path, scratch_scope
-from chartlake.sinks.snapshots import read_snapshot, replace_snapshot, write_snapshot
+from chartlake.session import materialize, scratch_path, scratch_scope
+from chartlake.sinks.snapshots import (
+    is_complete_snapshot,
+    read_snapshot,
+    replace_snapshot,
+    snapshot_dir,
+    write_snapshot,
+)
 from chartlake.sinks.sql import replace_keyed, scratch_target
 from chartlake.sources.html import CHART_TABLE, extract_rows, is_complete, missing_cells
 from chartlake.sources.tables import Tables
@@ -84,6 +92,11 @@ def chart_rows(catalogue_pages: DataFrame) -> DataFrame:
     return extract_rows(usable(catalogue_pages), CHART_TABLE, carry=["run_id"])
 
 
+def complete_charts(rows: DataFrame) -> DataFrame:
+    """Catalogue data rows with all seven cells; an empty cell counts as present."""
+    return rows.where((F.col("row_ord") > 0) & is_complete(CHART_TABLE))
+
+
 def chart_catalogue(catalogue_pages: DataFrame, run_id: str) -> DataFrame:
     """The keyed chart catalogue of one run's catalogue fetch.
 
@@ -93,9 +106,8 @@ def chart_catalogue(catalogue_pages: DataFrame, run_id: str) -> DataFrame:
     numbering window covers that page's rows only.
     """
     rows = chart_rows(catalogue_pages.where(F.col("run_id") == F.lit(run_id)))
-    kept = rows.where((F.col("row_ord") > 0) & is_complete(CHART_TABLE))
     w = Window.orderBy("page_id", "row_ord")
-    numbered = kept.withColumn("chart_id", F.row_number().over(w).cast("long"))
+    numbered = complete_charts(rows).withColumn("chart_id", F.row_number().over(w).cast("long"))
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in CHARTS_DATA.fields])
 
 
@@ -111,7 +123,8 @@ def catalogue_rejects(catalogue_pages: DataFrame) -> DataFrame:
 # Jobs over a tables folder
 # ---------------------------------------------------------------------------------------------
 
-GOLD_TABLES = ["dim_artista", "dim_album", "dim_parada", "fact_album_parada", "charts_data"]
+GOLD_TABLES = {"dim_artista": DIM_ARTISTA, "dim_album": DIM_ALBUM, "dim_parada": DIM_PARADA,
+               "fact_album_parada": FACT_ALBUM_PARADA, "charts_data": CHARTS_DATA}
 
 
 def newest_catalogue_run(catalogue_pages: DataFrame) -> str | None:
@@ -120,42 +133,45 @@ def newest_catalogue_run(catalogue_pages: DataFrame) -> str | None:
     return row["r"] if row else None
 
 
-def run_dim_artist(spark, tables_dir: str) -> DataFrame:
-    """Artist dimension of the newest complete silver snapshot."""
-    return dim_artist(newest_silver(spark, tables_dir)[1])
-
-
-def run_dim_album(spark, tables_dir: str) -> DataFrame:
-    """Album dimension of the newest complete silver snapshot."""
-    silver = newest_silver(spark, tables_dir)[1]
-    return dim_album(silver, dim_artist(silver))
+def run_dim_artist(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Artist dimension of the newest complete silver snapshot, landed as its gold snapshot."""
+    s, silver = newest_silver(spark, tables_dir)
+    return land_gold(spark, lake_root or scratch_path(spark, "lake"), "dim_artista", s, lambda: dim_artist(silver))
 
 
-def run_dim_entry(spark, tables_dir: str) -> DataFrame:
-    """Entry-token dimension of the newest complete silver snapshot."""
-    return dim_entry(newest_silver(spark, tables_dir)[1])
+def run_dim_album(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Album dimension of the newest complete silver snapshot, landed as its gold snapshot."""
+    s, silver = newest_silver(spark, tables_dir)
+    return land_gold(spark, lake_root or scratch_path(spark, "lake"), "dim_album", s,
+                     lambda: dim_album(silver, dim_artist(silver)))
 
 
-def _fact(spark, tables_dir: str, match_year: bool) -> DataFrame:
-    silver = newest_silver(spark, tables_dir)[1]
-    albums = dim_album(silver, dim_artist(silver))
-    return fact_album_entry(silver, albums, dim_entry(silver), match_year=match_year)
+def run_dim_entry(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Entry-token dimension of the newest complete silver snapshot, landed as its gold snapshot."""
+    s, silver = newest_silver(spark, tables_dir)
+    return land_gold(spark, lake_root or scratch_path(spark, "lake"), "dim_parada", s, lambda: dim_entry(silver))
 
 
-def run_fact_album_entry(spark, tables_dir: str) -> DataFrame:
-    """Fact rows of the newest complete silver snapshot, matching albums by title and artist."""
-    return _fact(spark, tables_dir, match_year=False)
+def run_fact_album_entry(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fact rows of the newest complete silver snapshot, matching albums by title and artist; landed with the dimensions."""
+    s, silver = newest_silver(spark, tables_dir)
+    return land_star(spark, silver, s, lake_root or scratch_path(spark, "lake"))["fact_album_parada"]
 
 
-def run_fact_album_entry_by_year(spark, tables_dir: str) -> DataFrame:
-    """Fact rows of the newest complete silver snapshot, matching title, artist and year."""
-    return _fact(spark, tables_dir, match_year=True)
+def run_fact_album_entry_by_year(spark, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fact rows of the newest complete silver snapshot, matching title, artist and year; landed with the dimensions."""
+    s, silver = newest_silver(spark, tables_dir)
+    return land_star(spark, silver, s, lake_root or scratch_path(spark, "lake"), match_year=True)["fact_album_parada"]
 
 
-def run_chart_catalogue(spark, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """The keyed chart catalogue of one run (default: the newest)."""
+def run_chart_catalogue(spark, tables_dir: str, run_id: str | None = None, lake_root: str | None = None) -> DataFrame:
+    """The keyed chart catalogue of one run (default: the newest), landed as a gold snapshot unless it is empty."""
     pages = Tables(spark, tables_dir).catalogue_pages
-    return chart_catalogue(pages, run_id or newest_catalogue_run(pages))
+    run = run_id or newest_catalogue_run(pages)
+    charts = materialize(chart_catalogue(pages, run), "charts")
+    if charts.limit(1).count() == 0:
+        return charts
+    return land_gold(spark, lake_root or scratch_path(spark, "lake"), "charts_data", run, lambda: charts)
 
 
 def run_extract_chart_rows(spark, tables_dir: str) -> DataFrame:
@@ -168,35 +184,59 @@ def run_catalogue_rejects(spark, tables_dir: str) -> DataFrame:
     return catalogue_rejects(Tables(spark, tables_dir).catalogue_pages)
 
 
+def land_gold(spark, lake_root: str, table: str, snapshot_id: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """One gold table of a silver snapshot, read from its snapshot folder, which is built if missing."""
+    layer = f"gold/{table}"
+    if not is_complete_snapshot(spark, lake_root, layer, snapshot_id):
+        with scratch_scope(spark):
+            write_snapshot(build(), lake_root, layer, snapshot_id)
+    return read_snapshot(spark, lake_root, layer, snapshot_id, GOLD_TABLES[table])
+
+
+def land_star(spark, silver: DataFrame, snapshot_id: str, lake_root: str, match_year: bool = False) -> dict[str, DataFrame]:
+    """The dimensions and the fact of one silver snapshot, by table name.
+
+    Dimensions are written first and read back, so the fact is keyed against exactly the published keys.
+    """
+    def land(table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return land_gold(spark, lake_root, table, snapshot_id, build)
+
+    artists = land("dim_artista", lambda: dim_artist(silver))
+    albums = land("dim_album", lambda: dim_album(silver, artists))
+    entries = land("dim_parada", lambda: dim_entry(silver))
+    facts = land("fact_album_parada", lambda: fact_album_entry(silver, albums, entries, match_year=match_year))
+    return {"dim_artista": artists, "dim_album": albums, "dim_parada": entries, "fact_album_parada": facts}
+
+
+def serve_gold(spark, tables: dict[str, DataFrame], snapshot_id: str, lake_root: str, target) -> None:
+    """Replace the SQL tables by those of a snapshot, each keyed by its first column.
+
+    Text of any length is served whole; columns with values over 255 characters are reported in the
+    lake under ``reports/long_text``.
+    """
+    long = []
+    for table, df in tables.items():
+        found = replace_keyed(target, df, table, refuse_empty=table == "charts_data", widen_long_text=True,
+                              folder=snapshot_dir(lake_root, f"gold/{table}", snapshot_id))
+        long += [(table, column, length) for column, length in found.items()]
+    report = spark.createDataFrame(long, "table_name string, column_name string, longest int")
+    replace_snapshot(report, lake_root, "reports/long_text", snapshot_id)
+
+
 def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, lake_root: str,
             sql_target=None) -> DataFrame:
     """Build, write and serve the five gold tables of one silver snapshot; return the joined star.
 
-    Dimensions are written first and read back, so the fact is keyed against exactly the
-    published keys. An empty catalogue is never published (the previous one stays).
-    Everything returned reads the published folders, so the scratch tables of the key
-    numbering are removed when the job ends.
+    An empty catalogue is never published (the previous one stays). Publishing a snapshot again
+    builds only what is missing.
     """
-    with scratch_scope(spark):
-        def land(df: DataFrame, table: str, schema) -> DataFrame:
-            write_snapshot(df, lake_root, f"gold/{table}", snapshot_id)
-            return read_snapshot(spark, lake_root, f"gold/{table}", snapshot_id, schema)
-
-        artists = land(dim_artist(silver), "dim_artista", DIM_ARTISTA)
-        albums = land(dim_album(silver, artists), "dim_album", DIM_ALBUM)
-        entries = land(dim_entry(silver), "dim_parada", DIM_PARADA)
-        facts = land(fact_album_entry(silver, albums, entries), "fact_album_parada", FACT_ALBUM_PARADA)
-        charts = catalogue
-        has_charts = charts.limit(1).count() > 0
-        if has_charts:
-            charts = land(charts, "charts_data", CHARTS_DATA)
-        if sql_target is not None:
-            for table, df in [("dim_artista", artists), ("dim_album", albums), ("dim_parada", entries),
-                              ("fact_album_parada", facts)]:
-                replace_keyed(sql_target, df, table, widen_long_text=True)
-            if has_charts:
-                replace_keyed(sql_target, charts, "charts_data", refuse_empty=True, widen_long_text=True)
-        return star(facts, albums, artists, entries)
+    tables = land_star(spark, silver, snapshot_id, lake_root)
+    served = dict(tables)
+    if is_complete_snapshot(spark, lake_root, "gold/charts_data", snapshot_id) or catalogue.limit(1).count() > 0:
+        served["charts_data"] = land_gold(spark, lake_root, "charts_data", snapshot_id, lambda: catalogue)
+    if sql_target is not None:
+        serve_gold(spark, served, snapshot_id, lake_root, sql_target)
+    return star(tables["fact_album_parada"], tables["dim_album"], tables["dim_artista"], tables["dim_parada"])
 
 
 def run_publish_gold(spark, tables_dir: str, lake_root: str | None = None, sql_target=None) -> DataFrame:
@@ -208,22 +248,23 @@ def run_publish_gold(spark, tables_dir: str, lake_root: str | None = None, sql_t
     return publish(spark, silver, s, catalogue, lake_root or scratch_path(spark, "lake"), target)
 
 
-def fact_rows_per_artist(star_rows: DataFrame) -> DataFrame:
-    """Per artist of the published star: fact rows (with the year-blind fan-out), albums, entries."""
-    return star_rows.groupBy("nome_artista").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.countDistinct("album_id").alias("albums"),
-        F.countDistinct("parada_id").alias("entries"),
-    )
+def fact_rows_per_artist(silver: DataFrame) -> DataFrame:
+    """Per artist of the star built from ``silver``: fact rows, albums and entries, without building it.
+
+    The fact has one row per silver row and release year of its title, so a title with r rows under
+    y years gives r * y.
+    """
+    years = silver.groupBy("Artista", "Album", "Ano").agg(F.count(F.lit(1)).alias("r"))
+    titles = years.groupBy("Artista", "Album").agg(F.sum("r").alias("r"), F.count(F.lit(1)).alias("y"))
+    albums = titles.groupBy("Artista").agg(F.sum(F.col("r") * F.col("y")).alias("fact_rows"), F.sum("y").alias("albums"))
+    entries = silver.select("Artista", "Entrada_Parada").distinct().groupBy("Artista").agg(
+        F.count(F.lit(1)).alias("entries"))
+    return lookup(albums, entries, [("Artista", "Artista")], ["entries"]).withColumnRenamed("Artista", "nome_artista")
 
 
 def run_fact_rows_per_artist(spark, tables_dir: str) -> DataFrame:
     """Fact rows, albums and entries per artist, from the star of the newest silver snapshot."""
-    silver = newest_silver(spark, tables_dir)[1]
-    artists = dim_artist(silver)
-    albums = dim_album(silver, artists)
-    entries = dim_entry(silver)
-    return fact_rows_per_artist(star(fact_album_entry(silver, albums, entries), albums, artists, entries))
+    return fact_rows_per_artist(newest_silver(spark, tables_dir)[1])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.plans.common import newest_bronze, newest_silver
-from chartlake.plans.gold import chart_catalogue, newest_catalogue_run, publish
+from chartlake.plans.gold import GOLD_TABLES, chart_catalogue, newest_catalogue_run, publish
 from chartlake.plans.silver import refine_newest
-from chartlake.schemas import BRONZE_CELLS, SILVER_CELLS, CHARTS_DATA, DIM_ALBUM, DIM_ARTISTA, DIM_PARADA, FACT_ALBUM_PARADA
-from chartlake.session import scratch_path
+from chartlake.schemas import BRONZE_CELLS, SILVER_CELLS
+from chartlake.session import materialize, scratch_path
 from chartlake.sinks.checks import CheckFailed
-from chartlake.sinks.snapshots import path_exists, read_snapshot, snapshot_dir
-from chartlake.sinks.sql import append_text, append_typed, replace_keyed, row_count, scratch_target
+from chartlake.sinks.sql import append_text, append_typed, row_count, scratch_target
 from chartlake.sources.tables import Tables
 
 
@@ -45,7 +44,8 @@ def run_sql_append_silver(spark, tables_dir: str, target=None) -> DataFrame:
     table stays as it was (empty on a first run); the failure is logged.
     """
     target = target or scratch_target(spark, "silver")
-    _, rows = refine_newest(spark, tables_dir)
+    # The rows are read twice, to be measured and to be loaded.
+    rows = materialize(refine_newest(spark, tables_dir)[1], "silver")
     cells = rows.select(*SILVER_CELLS)
     target.ensure("albums_silver", [(f.name, "VARCHAR(255)") for f in cells.schema.fields])
     try:
@@ -61,16 +61,9 @@ def run_sql_replace_gold(spark, tables_dir: str, target=None) -> DataFrame:
     s, silver = newest_silver(spark, tables_dir)
     pages = Tables(spark, tables_dir).catalogue_pages
     lake = scratch_path(spark, "lake")
-    publish(spark, silver, s, chart_catalogue(pages, newest_catalogue_run(pages)), lake)
-    schemas = {"dim_artista": DIM_ARTISTA, "dim_album": DIM_ALBUM, "dim_parada": DIM_PARADA,
-               "fact_album_parada": FACT_ALBUM_PARADA, "charts_data": CHARTS_DATA}
-    counts = []
-    for table, schema in schemas.items():
-        if not path_exists(spark, snapshot_dir(lake, f"gold/{table}", s)):
-            continue  # an empty catalogue is never published
-        df = read_snapshot(spark, lake, f"gold/{table}", s, schema).drop("snapshot_id")
-        for _ in range(2):
-            replace_keyed(target, df, table, refuse_empty=(table == "charts_data"), widen_long_text=True)
-        counts.append((table, row_count(target, table)))
+    for _ in range(2):
+        publish(spark, silver, s, chart_catalogue(pages, newest_catalogue_run(pages)), lake, target)
+    # An empty catalogue is never published.
+    counts = [(table, row_count(target, table)) for table in GOLD_TABLES if target.exists(table)]
     return spark.createDataFrame(counts, "table_name string, rows bigint").select(
         "table_name", F.col("rows").cast("long"))

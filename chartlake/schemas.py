@@ -59,6 +59,7 @@ CHARTS_DATA = _schema(
 
 TABLE_SCHEMAS = {
     "album_pages": ALBUM_PAGES,
+    "archive_pages": ALBUM_PAGES,
     "catalogue_pages": CATALOGUE_PAGES,
     "bronze_albums": BRONZE,
     "silver_entries": SILVER,

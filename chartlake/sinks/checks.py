@@ -33,7 +33,11 @@ def width_violations(df: DataFrame, columns: Sequence[str], limit: int = 255,
 
 
 class CheckFailed(RuntimeError):
-    """A pre-load check found rows the target table would reject."""
+    """A pre-load check found rows the target table would reject; ``column`` names a too long one."""
+
+    def __init__(self, message: str, column: str | None = None):
+        super().__init__(message)
+        self.column = column
 
 
 def assert_primary_key(df: DataFrame, key_cols: Sequence[str]) -> None:
@@ -50,7 +54,7 @@ def assert_widths(df: DataFrame, columns: Sequence[str], limit: int = 255) -> No
     longest = df.agg(*[F.max(F.char_length(F.col(c))).alias(c) for c in columns]).first()
     for c in columns:
         if longest[c] is not None and longest[c] > limit:
-            raise CheckFailed(f"column {c} holds a value of {longest[c]} characters, over {limit}")
+            raise CheckFailed(f"column {c} holds a value of {longest[c]} characters, over {limit}", c)
 
 
 def load_profile(df: DataFrame, key_cols: Sequence[str], text_cols: Sequence[str]) -> dict:

@@ -1,6 +1,7 @@
 """Immutable snapshot folders: ``<root>/<layer>/snapshot_id=<id>/`` with a ``_SUCCESS`` marker.
 
-* ``write_snapshot`` refuses an existing folder, so history is never overwritten.
+* ``write_snapshot`` refuses a complete folder, so history is never overwritten. What a stopped
+  write left without a marker is moved aside.
 * ``replace_snapshot`` rewrites a derived snapshot (named after its input) as a whole:
   the new version is written to a staging folder first, so a failed rewrite leaves the old
   one readable; then the old folder is moved aside to ``<root>/_replaced/`` (kept, not
@@ -37,6 +38,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, if absent."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder to where none is."""
+    fs, target = _fs(spark, to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(_fs(spark, path)[1], target):
+        raise RuntimeError(f"could not move {path} to {to}")
+
+
+def is_complete_snapshot(spark: SparkSession, root: str, layer: str, snapshot_id: str) -> bool:
+    """Whether a snapshot folder exists and finished writing."""
+    return path_exists(spark, snapshot_dir(root, layer, snapshot_id) + "/_SUCCESS")
+
+
 def _ensure_marker(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path + "/_SUCCESS")
     if not fs.exists(p):
@@ -52,14 +72,10 @@ class SnapshotExists(RuntimeError):
 
 
 def write_snapshot(df: DataFrame, root: str, layer: str, snapshot_id: str) -> str:
-    """Write ``df`` as a new snapshot folder; fail if the folder exists. Returns its path."""
-    spark = df.sparkSession
-    path = snapshot_dir(root, layer, snapshot_id)
-    if path_exists(spark, path):
-        raise SnapshotExists(f"snapshot folder exists: {path}")
-    _payload(df).write.mode("errorifexists").parquet(path)
-    _ensure_marker(spark, path)
-    return path
+    """Write ``df`` as a new snapshot folder; fail if a complete one exists. Returns its path."""
+    if is_complete_snapshot(df.sparkSession, root, layer, snapshot_id):
+        raise SnapshotExists(f"snapshot folder exists: {snapshot_dir(root, layer, snapshot_id)}")
+    return replace_snapshot(df, root, layer, snapshot_id)
 
 
 def replace_snapshot(df: DataFrame, root: str, layer: str, snapshot_id: str) -> str:

@@ -49,6 +49,8 @@ class HttpTransport:
         self.user_agent = user_agent
 
     def __call__(self, url: str) -> tuple[int, str | None, str | None]:
+        if not url.lower().startswith(("http://", "https://")):
+            return 0, None, f"not an HTTP address: {url}"
         req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         ctx = ssl.create_default_context()
         try:
@@ -56,7 +58,10 @@ class HttpTransport:
                 body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", errors="replace")
                 return resp.status, body, None
         except urllib.error.HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace") if err.fp else None
+            try:
+                body = err.read().decode("utf-8", errors="replace") if err.fp else None
+            except Exception:
+                body = None  # the status alone says what happened
             return err.code, body, None
         except Exception as err:
             return 0, None, f"{type(err).__name__}: {err}"

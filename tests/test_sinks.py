@@ -152,12 +152,64 @@ def test_jdbc_append_goes_through_a_staging_table(spark):
     target = RecordingJdbc(spark)
     df = spark.createDataFrame([("1", None)], "Posicao string, `Entradas nas Paradas` string")
     append_text(target, df, "albums_bronze")
-    create, publish = target.statements
+    create, publish, drop = target.statements
     staging = target.loads[0]
     assert create[0] == ("CREATE TABLE IF NOT EXISTS `albums_bronze` (`Posicao` TEXT, "
                          "`Entradas_nas_Paradas` TEXT)")
     assert publish == [f"INSERT INTO `albums_bronze` (`Posicao`, `Entradas_nas_Paradas`) SELECT `Posicao`, "
-                       f"`Entradas_nas_Paradas` FROM `{staging}`", f"DROP TABLE `{staging}`"]
+                       f"`Entradas_nas_Paradas` FROM `{staging}`"]
+    assert drop == [f"DROP TABLE `{staging}`"]
+
+
+def test_jdbc_load_and_its_ledger_entry_are_one_transaction(spark):
+    target = RecordingJdbc(spark)
+    df = spark.createDataFrame([("1",)], "Posicao string")
+    target.has_load = lambda table, load_id: load_id == "R1"
+    assert not append_text(target, df, "albums_bronze", load_id="R1") and not target.loads
+    assert append_text(target, df, "albums_bronze", load_id="R2")
+    entry, rows = target.statements[1]
+    assert entry == "INSERT INTO `load_ledger` VALUES ('albums_bronze', 'R2')" and rows.startswith("INSERT INTO `albums_bronze`")
+
+
+def test_a_named_load_enters_a_table_once_even_if_the_catalog_forgets_it(spark):
+    root = _lake()
+    target = CatalogTarget(spark, "t_once", root)
+    df = spark.createDataFrame([("1", "A")], "Posicao string, Artista string")
+    assert append_typed(target, df, "albums", load_id="R1") and not append_typed(target, df, "albums", load_id="R1")
+    assert append_typed(target, df, "albums", load_id="R2") and row_count(target, "albums") == 2
+    spark.sql("DROP TABLE t_once.albums")
+    again = CatalogTarget(spark, "t_once", root)
+    assert not append_typed(again, df, "albums", load_id="R1")
+    assert row_count(again, "albums") == 2 and again.read("albums").columns == df.columns
+
+
+def test_a_replaced_table_is_there_when_a_load_stops_before_publication(spark, monkeypatch):
+    target = CatalogTarget(spark, "t_switch", _lake())
+    old = spark.createDataFrame([(1, "a")], "artista_id long, nome_artista string")
+    replace_keyed(target, old, "dim_artista")
+
+    def stop(table, version):
+        assert target.read("dim_artista").collect() == old.collect()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(target, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_keyed(target, old.selectExpr("artista_id + 1 as artista_id", "'b' as nome_artista"), "dim_artista")
+    assert target.read("dim_artista").collect() == old.collect()
+    long = old.selectExpr("artista_id", "repeat('x', 300) as nome_artista")
+    assert replace_keyed(target, long, "dim_artista", widen_long_text=True) == {"nome_artista": 300}
+    assert len(target.read("dim_artista").first().nome_artista) == 300
+
+
+def test_a_snapshot_left_half_written_is_written_again(spark):
+    lake = _lake()
+    df = spark.createDataFrame([("x", 1, 1, "1", "A")], DDL)
+    partial = snap.snapshot_dir(lake, "bronze", "S1")
+    df.write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    snap.write_snapshot(df, lake, "bronze", "S1")
+    assert snap.read_snapshot(spark, lake, "bronze", "S1", df.schema).count() == 1
 
 
 def test_text_table_made_from_short_values_takes_longer_ones(spark):
