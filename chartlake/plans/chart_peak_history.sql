@@ -6,8 +6,8 @@ WITH ws AS (
       || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) AS w
 ), p AS (
   SELECT snapshot_id, Artista, Album, Ano,
-         nullif(regexp_extract(trim(Entrada_Parada, (SELECT w FROM ws)), '(?s)^(.*[^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]+([0-9]+)$', 1), '') AS chart,
-         nullif(regexp_extract(trim(Entrada_Parada, (SELECT w FROM ws)), '(?s)^(.*[^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]+([0-9]+)$', 2), '') AS digits
+         nullif(regexp_extract(trim(Entrada_Parada, (SELECT w FROM ws)), (SELECT '(?s)^(.*[^' || w || '])[' || w || ']+([0-9]+)$' FROM ws), 1), '') AS chart,
+         nullif(regexp_extract(trim(Entrada_Parada, (SELECT w FROM ws)), (SELECT '(?s)^(.*[^' || w || '])[' || w || ']+([0-9]+)$' FROM ws), 2), '') AS digits
   FROM silver_entries
 ), q AS (
   SELECT snapshot_id, Artista, Album, Ano, chart, CASE WHEN length(digits) <= 9 THEN CAST(digits AS INTEGER) END AS peak

@@ -15,14 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import strip_ws
-from chartlake.plans.gold import chart_catalogue, chart_rows, newest_catalogue_run
-from chartlake.sources.html import CHART_TABLE, is_complete
+from chartlake.functions.text import WHITESPACE, strip_ws
+from chartlake.plans.gold import chart_catalogue, chart_rows, complete_charts
 from chartlake.sources.tables import Tables
 
-# A chart name, ASCII whitespace, then the position digits at the end of the stripped token.
-# The whitespace class is spelled out so the pattern means the same in every regex engine.
-TOKEN_PATTERN = r"(?s)^(.*[^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]+([0-9]+)$"
+# A chart name, white space, then the position digits at the end of the stripped token.
+TOKEN_PATTERN = rf"(?s)^(.*[^{WHITESPACE}])[{WHITESPACE}]+([0-9]+)$"
 
 
 def chart_of(token_col: str = "Entrada_Parada"):
@@ -30,10 +28,14 @@ def chart_of(token_col: str = "Entrada_Parada"):
     return F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 1), F.lit(""))
 
 
+def peak_digits(token_col: str = "Entrada_Parada"):
+    """The digits at the end of a raw entry token, however many, or null."""
+    return F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 2), F.lit(""))
+
+
 def peak_of(token_col: str = "Entrada_Parada"):
     """The position at the end of a raw entry token, or null."""
-    digits = F.nullif(F.regexp_extract(strip_ws(token_col), TOKEN_PATTERN, 2), F.lit(""))
-    return digits.try_cast("bigint")
+    return peak_digits(token_col).try_cast("bigint")
 
 
 def parse_entry_tokens(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -149,18 +151,22 @@ def chart_region_trend(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
                          known("__entries").alias("prev_entries"), known("__albums").alias("prev_albums"))
 
 
-def _catalogue(spark, tables_dir):
+def newest_catalogue(spark, tables_dir: str) -> DataFrame:
+    """The chart catalogue of the newest fetch that lists any chart.
+
+    A failed fetch, or a page without a chart table, does not hide the one before it.
+    """
     pages = Tables(spark, tables_dir).catalogue_pages
-    # A failed fetch, or a page without a chart table, does not hide the run before it.
-    listed = chart_rows(pages).where((F.col("row_ord") > 0) & is_complete(CHART_TABLE))
-    return chart_catalogue(pages, newest_catalogue_run(listed))
+    newest = complete_charts(chart_rows(pages)).agg(F.max(F.struct("run_id", "page_id")).alias("n")).first()["n"]
+    run_id, page_id = newest or (None, None)
+    return chart_catalogue(pages.where(F.col("page_id") == F.lit(page_id)), run_id)
 
 
 def run_parse_entry_tokens(spark, tables_dir: str) -> DataFrame:
     """Every distinct raw token of all silver rows, parsed, with whether the newest catalogue lists
     its chart.
     """
-    return parse_entry_tokens(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
+    return parse_entry_tokens(Tables(spark, tables_dir).silver_entries, newest_catalogue(spark, tables_dir))
 
 
 def run_number_one_albums(spark, tables_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def run_number_one_albums(spark, tables_dir: str) -> DataFrame:
 
 def run_entries_by_chart_region(spark, tables_dir: str) -> DataFrame:
     """Entry rows per silver snapshot, catalogue region and chart type."""
-    return entries_by_chart_region(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
+    return entries_by_chart_region(Tables(spark, tables_dir).silver_entries, newest_catalogue(spark, tables_dir))
 
 
 def run_heavy_hitter_entries(spark, tables_dir: str) -> DataFrame:
@@ -185,16 +191,16 @@ def run_chart_peak_history(spark, tables_dir: str) -> DataFrame:
 
 def run_catalogue_coverage(spark, tables_dir: str) -> DataFrame:
     """Per silver snapshot, how many entry rows name a chart the newest catalogue lists."""
-    return catalogue_coverage(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
+    return catalogue_coverage(Tables(spark, tables_dir).silver_entries, newest_catalogue(spark, tables_dir))
 
 
 def run_artist_chart_reach(spark, tables_dir: str) -> DataFrame:
     """Charts and regions per artist of the newest complete silver snapshot."""
     from chartlake.plans.common import newest_silver
 
-    return artist_chart_reach(newest_silver(spark, tables_dir)[1], _catalogue(spark, tables_dir))
+    return artist_chart_reach(newest_silver(spark, tables_dir)[1], newest_catalogue(spark, tables_dir))
 
 
 def run_chart_region_trend(spark, tables_dir: str) -> DataFrame:
     """Entry rows and albums per catalogue region across consecutive silver snapshots."""
-    return chart_region_trend(Tables(spark, tables_dir).silver_entries, _catalogue(spark, tables_dir))
+    return chart_region_trend(Tables(spark, tables_dir).silver_entries, newest_catalogue(spark, tables_dir))

@@ -94,6 +94,13 @@ def newest_complete_id(listing: DataFrame, layer: str, present_in: DataFrame | N
     raise NoCompleteSnapshot(f"no complete {layer} snapshot")
 
 
+def complete_ids(listing: DataFrame, layer: str, present_in: DataFrame) -> list[str]:
+    """The complete snapshot ids of ``layer`` that ``present_in`` holds, oldest first."""
+    complete = complete_snapshots(listing).where(F.col("layer") == layer).select("snapshot_id")
+    return sorted(r["snapshot_id"] for r in present_in.select("snapshot_id").distinct().join(
+        complete, "snapshot_id").collect())
+
+
 def complete_ids_in_lake(spark: SparkSession, root: str, layer: str) -> list[str]:
     """Snapshot ids of ``layer`` whose folder holds a ``_SUCCESS`` marker, newest first.
 
