@@ -13,6 +13,7 @@ exactly one per silver row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -197,13 +198,16 @@ def land_star(spark, silver: DataFrame, snapshot_id: str, lake_root: str, match_
     """The dimensions and the fact of one silver snapshot, by table name.
 
     Dimensions are written first and read back, so the fact is keyed against exactly the published keys.
+    The entry dimension needs no other and is built beside them.
     """
     def land(table: str, build: Callable[[], DataFrame]) -> DataFrame:
         return land_gold(spark, lake_root, table, snapshot_id, build)
 
-    artists = land("dim_artista", lambda: dim_artist(silver))
-    albums = land("dim_album", lambda: dim_album(silver, artists))
-    entries = land("dim_parada", lambda: dim_entry(silver))
+    with ThreadPoolExecutor(1) as beside:
+        entries = beside.submit(land, "dim_parada", lambda: dim_entry(silver))
+        artists = land("dim_artista", lambda: dim_artist(silver))
+        albums = land("dim_album", lambda: dim_album(silver, artists))
+    entries = entries.result()
     facts = land("fact_album_parada", lambda: fact_album_entry(silver, albums, entries, match_year=match_year))
     return {"dim_artista": artists, "dim_album": albums, "dim_parada": entries, "fact_album_parada": facts}
 
@@ -214,11 +218,13 @@ def serve_gold(spark, tables: dict[str, DataFrame], snapshot_id: str, lake_root:
     Text of any length is served whole; columns with values over 255 characters are reported in the
     lake under ``reports/long_text``.
     """
-    long = []
-    for table, df in tables.items():
-        found = replace_keyed(target, df, table, refuse_empty=table == "charts_data", widen_long_text=True,
+    def serve(table: str) -> list[tuple[str, str, int]]:
+        found = replace_keyed(target, tables[table], table, refuse_empty=table == "charts_data", widen_long_text=True,
                               folder=snapshot_dir(lake_root, f"gold/{table}", snapshot_id))
-        long += [(table, column, length) for column, length in found.items()]
+        return [(table, column, length) for column, length in found.items()]
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        long = [row for rows in pool.map(serve, tables) for row in rows]
     report = spark.createDataFrame(long, "table_name string, column_name string, longest int")
     replace_snapshot(report, lake_root, "reports/long_text", snapshot_id)
 
@@ -230,10 +236,16 @@ def publish(spark, silver: DataFrame, snapshot_id: str, catalogue: DataFrame, la
     An empty catalogue is never published (the previous one stays). Publishing a snapshot again
     builds only what is missing.
     """
-    tables = land_star(spark, silver, snapshot_id, lake_root)
-    served = dict(tables)
-    if is_complete_snapshot(spark, lake_root, "gold/charts_data", snapshot_id) or catalogue.limit(1).count() > 0:
-        served["charts_data"] = land_gold(spark, lake_root, "charts_data", snapshot_id, lambda: catalogue)
+    def land_charts() -> dict[str, DataFrame]:
+        known = is_complete_snapshot(spark, lake_root, "gold/charts_data", snapshot_id)
+        if not known and catalogue.limit(1).count() == 0:
+            return {}
+        return {"charts_data": land_gold(spark, lake_root, "charts_data", snapshot_id, lambda: catalogue)}
+
+    with ThreadPoolExecutor(1) as beside:
+        charts = beside.submit(land_charts)
+        tables = land_star(spark, silver, snapshot_id, lake_root)
+    served = tables | charts.result()
     if sql_target is not None:
         serve_gold(spark, served, snapshot_id, lake_root, sql_target)
     return star(tables["fact_album_parada"], tables["dim_album"], tables["dim_artista"], tables["dim_parada"])
