@@ -4,7 +4,7 @@ A page is read as a sequence of words and tags. Words score by the element they
 tags score negative; the weights are log-odds learnt from pages that mark their main text
 with an ``article`` element. One linear scan finds the region of greatest total score,
 which is widened to the whole element that holds it. Parts that are boilerplate by their
-element or class name are left out and do not count.
+element or class name are left out and do not count; an article's own ``header`` is one of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 #: Most pages that the weights are learnt from.
 MAX_LABELLED = 2_000
+#: Kinds of words and tags that get weights, most frequent first. A kind is an element name, so
+#: only pages with invented element names can have more.
+MAX_KINDS = 5_000
 
 #: Elements whose content is never text.
 SILENT = ("script", "style", "template", "svg", "noscript", "iframe", "textarea", "select", "title")
@@ -32,7 +35,7 @@ BOILERPLATE_NAMES = re.compile(
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pagination)"
     r"(?:$|[\s_-])", re.IGNORECASE)
 #: Elements whose names say nothing against their text.
-WHOLE = {"html", "body", "main", "article"}
+WHOLE = {"html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of a page's words that makes an element its wrapper if the page marks no main text.
 WRAPPER = 0.75
 #: Elements that do not interrupt a line of text; a line break inside a block is white space.
@@ -42,13 +45,32 @@ INLINE = {
     "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+#: The inside of a tag after its name. Quotes count only where a value begins.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|/(?!>)|[^>/])*+"""
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<({'|'.join(SILENT)})(?=[\s/>]){_ATTRIBUTES}(?:/>|>.*?(?:</\1\s*>|\Z))"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES}/?)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)", re.DOTALL | re.IGNORECASE)
-_names = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_names = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+
+
+def _is_dull(tag: str, attributes: str) -> bool:
+    """Whether an element is boilerplate by its tag, or by its class, role or id.
+
+    Any part of a class or role counts, of an id only the last: ids also name an article's sections,
+    as ``side-effects`` or ``related-work`` do.
+    """
+    if tag in BOILERPLATE_TAGS:
+        return True
+    if tag in WHOLE:
+        return False
+    for kind, *values in _names.findall(attributes):
+        name = next(filter(None, values), "")
+        if BOILERPLATE_NAMES.search(re.split(r"[\s_-]", name)[-1] if kind.lower() == "id" else name):
+            return True
+    return False
 
 
 class Element:
@@ -117,8 +139,7 @@ def parts(page: str) -> list[tuple[str, str | None, Element]]:
                         close(at)
                 element = stack[-1]
                 if tag not in VOID and not attributes.endswith("/"):
-                    element = Element(tag, stack[-1], len(out), tag in BOILERPLATE_TAGS or tag not in WHOLE and any(
-                        BOILERPLATE_NAMES.search(next(filter(None, g), "")) for g in _names.findall(attributes)))
+                    element = Element(tag, stack[-1], len(out), _is_dull(tag, attributes))
                     stack.append(element)
                     elements.append(element)
             out.append((("/" if closing else "") + tag, None, element))
@@ -217,7 +238,7 @@ def learn_weights(pages: DataFrame, column: str = "html", key: str = "page_id",
     chosen = marked.orderBy(F.xxhash64("key"), "key").limit(max_labelled).distinct()
     rows = (pages.select(F.col(key).alias("key"), F.col(column).alias("page")).join(F.broadcast(chosen), "key")
             .select("page").mapInPandas(tallies, "kind string, name string, inside boolean, n long")
-            .groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(5_000).collect())
+            .groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(MAX_KINDS).collect())
     return weights_of({(r["kind"], r["name"], r["inside"]): r["n"] for r in rows})
 
 

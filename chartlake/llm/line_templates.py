@@ -26,10 +26,13 @@ DEPTH = 3
 LEAST_WORDS = 3
 #: Different documents that must hold a template.
 LEAST_DOCUMENTS = 3
-#: Share of a template's lines that must agree on a word for it to be constant, and share of
-#: its words that must be constant.
+#: Lines with fewer constant words recur by chance in large tables, so this share of all documents
+#: must hold them.
+LONG, SHARE = 8, 1e-4
+#: Share of a template's lines that must agree on a word for it to be constant. The leading words
+#: always agree; of the others this share, and this many, must be constant.
 AGREEMENT = 0.6
-CONSTANT = 0.7
+CONSTANT, LEAST_CONSTANT = 0.7, 4
 
 FIELD = "<*>"
 
@@ -107,10 +110,17 @@ def shared_lines(docs: DataFrame, lines: DataFrame, least_documents: int) -> Dat
         .groupBy("leaf", "line_hash", "document").agg(F.first("line").alias("line")), "shared-lines")
 
 
-def _in_enough_documents(rows: DataFrame, by: str, least: int) -> DataFrame:
-    """Values of ``by`` that occur in at least ``least`` documents."""
-    return (rows.select(by, "document").distinct().groupBy(by).agg(F.count("*").alias("documents"))
-            .filter(F.col("documents") >= least).select(by))
+def _in_enough_documents(lines: DataFrame, least: int, least_short: int) -> DataFrame:
+    """The ``line_hash`` of lines that occur in at least ``least`` documents, or ``least_short`` if they are short."""
+    constant = F.size(F.filter(F.split("line", " "), lambda word: word != FIELD))
+    return (lines.groupBy("line_hash", "document").agg(F.first(constant).alias("constant"))
+            .groupBy("line_hash").agg(F.count("*").alias("documents"), F.first("constant").alias("constant"))
+            .filter(F.col("documents") >= F.when(F.col("constant") < LONG, least_short).otherwise(least)).select("line_hash"))
+
+
+def _constant_words(n_words: int) -> int:
+    """How many words after the leading ones a template of this length must hold constant."""
+    return max(math.ceil(CONSTANT * (n_words - DEPTH)), LEAST_CONSTANT)
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -118,12 +128,12 @@ def _segments(lines: pd.Series) -> pd.Series:
     """Keys of the parts that a line's words after the leading ones are dealt into, in turn.
 
     There is one part more than a template of this length may have variable words, so its lines
-    agree on a whole part, be it an empty one. Parts with a field have no key.
+    agree on a whole part. Parts with a field have no key, lines too short for a template no parts.
     """
     out = []
     for line in lines:
         words = line.split(" ")
-        n = len(words) - math.ceil(CONSTANT * len(words)) + 1
+        n = max(len(words) - DEPTH - _constant_words(len(words)) + 1, 0)
         parts = [words[DEPTH + i::n] for i in range(n)]
         out.append(_hashes([f"{i} {' '.join(part)}".encode() for i, part in enumerate(parts) if FIELD not in part]))
     return pd.Series(out, dtype=object)
@@ -133,10 +143,12 @@ def templates_in(words: np.ndarray, documents: list[np.ndarray], least: int) ->
     """Which of some lines of equal length belong to a template that enough documents hold.
 
     ``words`` has a row of words per line. Each line in turn gathers the lines that agree with
-    it on enough words; where these disagree among themselves, the template is variable.
+    it on enough words; where these disagree among themselves, the template is variable. The leading
+    words, equal in all of them, do not count.
     """
     found = np.zeros(len(words), bool)
-    enough = CONSTANT * words.shape[1]
+    enough = _constant_words(words.shape[1])
+    words = words[:, DEPTH:]
     fixed = words != FIELD
     for i in range(len(words)):
         if found[i]:
@@ -153,9 +165,11 @@ def templates_in(words: np.ndarray, documents: list[np.ndarray], least: int) ->
     return found
 
 
-def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_short: int = LEAST_DOCUMENTS) -> DataFrame:
     """Hashes (``line_hash``) of the masked lines that are boilerplate among ``shared_lines``.
 
+    Short lines that recur exactly need ``least_short`` documents.
+
     A leaf can hold several templates: its lines are gathered by the segments they share, and
     each template is judged on its own lines.
     """
@@ -163,7 +177,7 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Dat
         words = np.array([line.split(" ") for line in rows["line"]], object)
         return rows.loc[templates_in(words, list(rows["documents"]), least_documents), ["line_hash"]]
 
-    fixed = _in_enough_documents(lines, "line_hash", least_documents)
+    fixed = _in_enough_documents(lines, least_documents, least_short)
     # As many documents of a line as can matter, however many hold it.
     turn = F.row_number().over(Window.partitionBy("leaf", "line_hash").orderBy("document"))
     distinct = materialize(
@@ -193,7 +207,8 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
     lines = materialize(texts.select("_key", "text_id", _parsed("text").alias("p")).select(
         "_key", "text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash"))), "lines")
-    dropped = boilerplate(shared_lines(texts.select("text_id", "text"), lines, least_documents), least_documents)
+    dropped = boilerplate(shared_lines(texts.select("text_id", "text"), lines, least_documents), least_documents,
+                          max(least_documents, math.ceil(SHARE * docs.count())))
     found = (lines.select("_key", "line_hash").join(dropped, "line_hash")
              .groupBy("_key").agg(F.collect_set("line_hash").alias("_dropped")))
     return (docs.join(found, docs[key] == found["_key"], "left")

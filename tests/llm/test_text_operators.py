@@ -204,6 +204,25 @@ def test_templates_that_share_a_leaf_all_go(spark):
         assert (r.text, r.n_dropped_lines) == (f"{lines[0]}\n{lines[3]}", 2)
 
 
+def test_ordinary_sentences_with_equal_beginnings_stay(spark):
+    # Made up: what different people write about different things.
+    ends = ["surprise", "mistake", "tuesday", "party"]
+    rows = [(i, f"{end} {end}a {end}b {end}c\nit was a {end}\ni do not think that {who} knew\nthere is no {end} in this house")
+            for i, (end, who) in enumerate(zip(ends, ["he", "she", "we", "they"]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in line_templates.without_boilerplate(df).collect()} == set(rows)
+
+
+@pytest.mark.parametrize("inner", [
+    "<p>one two</p><svg-icon name='x'></svg-icon><p>three</p>", "<p>one <svg width='1'/>two</p><p>three</p>",
+    "<p title=it's>one two</p><p>three</p><p title=it's></p>", "<p title='a > b'>one two</p><p class=\"x'y\">three</p>",
+    "<h2 id='related-work'>one two</h2><section id='side-effects'>three</section>",
+    "<h2 id='search'>one two</h2><p class='notice'>three</p><div id='reader-comments'>no</div><svg><text>no</text></svg>",
+])
+def test_main_text_is_not_lost_to_names_and_quotes(inner):
+    assert html_text.main_text(f"<body><nav>menu</nav><article>{inner}</article></body>", {}) == "one two\nthree"
+
+
 def test_main_text_without_boilerplate():
     page = ("<html><head><title>No</title><script>var a='<p>no</p>'</script></head><body><nav><a>menu</a></nav>"
             "<article><h1>Head &amp; line</h1><p>One <b>two</b>\n three<br>four<p>five"
