@@ -85,19 +85,20 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=4)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, max_pieces: int = MAX_PIECES) -> PieceEncoder:
     """One encoder per tokenizer file and Python worker, kept between batches and tasks."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, max_pieces)
 
 
-def library_ids(text: Column, path: str, end_id: int) -> Column:
+def library_ids(text: Column, path: str, end_id: int, max_pieces: int = MAX_PIECES) -> Column:
     """Token ids of a text column, ``end_id`` last, as little-endian unsigned 32-bit bytes.
 
-    A null or empty text gives the end id alone. ``path`` must be readable on every executor.
+    A null or empty text gives the end id alone. ``path`` must be readable on every executor. Workers keep
+    what they learnt, up to ``max_pieces`` pieces, so jobs that go on with other work may want fewer.
     """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder, end = piece_encoder(path), packed([end_id])
+        encoder, end = piece_encoder(path, max_pieces), packed([end_id])
         return pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 
     return encode(text)

@@ -25,7 +25,7 @@ from chartlake.llm import (
     quality,
     toxicity,
 )
-from chartlake.llm.library_tokens import library_ids
+from chartlake.llm.library_tokens import MAX_PIECES, library_ids
 from chartlake.llm.neighbours import running_total
 from chartlake.llm.token_files import read_token_files, write_token_files
 from chartlake.session import materialize, scratch_path
@@ -85,9 +85,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(with_ids(read_table(spark, tables_dir, "documents"), end_id=1))
 
 
-def with_ids(docs: DataFrame, end_id: int) -> DataFrame:
+def with_ids(docs: DataFrame, end_id: int, max_pieces: int = MAX_PIECES) -> DataFrame:
     """``doc_id`` and the token ids of each document, ``end_id`` last."""
-    return docs.select("doc_id", library_ids(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id).alias("ids"))
+    ids = library_ids(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id, max_pieces)
+    return docs.select("doc_id", ids.alias("ids"))
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
