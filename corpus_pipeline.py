@@ -18,23 +18,35 @@ from chartlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score, learnt from the ``labels`` table, is below the threshold."""
+    """Documents whose toxicity score, learnt from the ``labels`` table, is below the threshold.
+
+    Null and empty texts hold no evidence and stay.
+    """
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
     return docs.filter(toxicity.score(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that break no quality rule."""
+    """Documents that break no quality rule; those without words break one."""
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
     # The observation also keeps the filter above the measures, which are then computed once.
-    judged = quality.judged(docs).observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
-    return judged.filter("kept").select(docs.columns)
+    judged = quality.judged(whole).observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
+    return judged.filter("kept").select("document.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents without the lines that recur across different documents."""
-    return line_templates.without_boilerplate(docs).withColumn(
-        "n_chars", F.when(F.col("n_dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    ).select(docs.columns)
+    """Documents without the lines that recur across different documents.
+
+    Documents that held nothing else are dropped. A column ``n_chars`` follows the text.
+    """
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    kept = line_templates.without_boilerplate(whole)
+    changed = F.col("n_dropped_lines") > 0
+    kept = kept.filter(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return kept.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"document.`{c}`")
+                         for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +60,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents, tokenized and packed into sequences of 2048 tokens."""
-    return packing.pack(with_ids(docs, end_id=1))
+    """The remaining documents, tokenized and packed into sequences of 2048 tokens.
+
+    A null or empty text is an end token alone.
+    """
+    return packing.pack(with_ids(docs, end_id=1, max_pieces=200_000))
 
 
 STAGES = [
