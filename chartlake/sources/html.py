@@ -13,7 +13,8 @@ Rules, for a table spec (table class, cell classes, first table or all tables):
   ``pos``);
 * a cell is the first ``td`` of the row with that class; its text is all descendant
   text joined with no separator, entities decoded, stripped of the whitespace set;
-* a missing cell is null; an empty cell is ``''``.
+* a missing cell is null; an empty cell is ``''``;
+* a table inside a cell adds its rows after the row that holds it, which keeps its later cells.
 """
 
 from __future__ import annotations
@@ -69,9 +70,9 @@ class _RowCollector(HTMLParser):
         self.tables: list[bool] = []  # stack: is each open table a matching one
         self.done = False  # first-table-only and that table has closed
         self.seen_match = False
-        self.rows: list[dict[str, str]] = []
-        self.row: dict[str, list[str]] | None = None
-        self.open_cells: list[list[str] | None] = []  # text buffers of open td elements
+        self.rows: list[dict[str, list[str]]] = []  # text pieces by cell class, in order of their start tags
+        # The open row and its open cells, for each open table: a cell may hold a table of its own.
+        self.open: list[tuple[dict[str, list[str]] | None, list[list[str]]]] = [(None, [])]
 
     def _inside_match(self) -> bool:
         return not self.done and any(self.tables)
@@ -84,44 +85,38 @@ class _RowCollector(HTMLParser):
             if match:
                 self.seen_match = True
             self.tables.append(match)
+            self.open.append((None, []))
         elif tag == "tr" and self._inside_match():
-            self._close_row()
-            self.row = {}
-        elif tag == "td" and self.row is not None:
-            hit = [c for c in _classes(attrs) if c in self.wanted and c not in self.row]
-            buf: list[str] | None = None
-            if hit:
-                buf = []
-                for c in hit:
-                    self.row[c] = buf
-            self.open_cells.append(buf)
+            self.rows.append({})
+            self.open[-1] = (self.rows[-1], [])
+        elif tag == "td" and self.open[-1][0] is not None:
+            text: list[str] = []
+            self.open[-1][1].append(text)
+            # A row also holds the cells of tables inside it.
+            for row, _ in self.open:
+                if row is not None:
+                    for c in self.wanted & _classes(attrs):
+                        row.setdefault(c, text)
 
     def handle_endtag(self, tag):
-        if tag == "td" and self.open_cells:
-            self.open_cells.pop()
+        if tag == "td" and self.open[-1][1]:
+            self.open[-1][1].pop()
         elif tag == "tr":
-            self._close_row()
+            self.open[-1] = (None, [])
         elif tag == "table" and self.tables:
-            self._close_row()
+            self.open.pop()
             was_match = self.tables.pop()
             if was_match and self.spec.first_table_only:
                 self.done = True
 
     def handle_data(self, data):
-        for buf in self.open_cells:
-            if buf is not None:
-                buf.append(data)
-
-    def _close_row(self):
-        if self.row is not None:
-            self.rows.append({c: "".join(b).strip(WHITESPACE) for c, b in self.row.items()})
-        self.row = None
-        self.open_cells = []
+        for _, cells in self.open:
+            for text in cells:
+                text.append(data)
 
     def result(self) -> list[dict[str, str]]:
         self.close()
-        self._close_row()
-        return self.rows
+        return [{c: "".join(text).strip(WHITESPACE) for c, text in row.items()} for row in self.rows]
 
 
 def parse_rows(html: str | None, spec: TableSpec) -> list[list[str | None]]:

@@ -129,3 +129,12 @@ def test_batches_without_tables_are_fine(spark):
     df = spark.createDataFrame([(1, "<p>none</p>"), (2, None), (3, ALBUM_PAGE)], "page_id long, html string")
     rows = extract_rows(df.repartition(3), ALBUM_TABLE).collect()
     assert sorted((r.page_id, r.row_ord) for r in rows) == [(3, 0), (3, 1), (3, 2)]
+
+
+def test_a_table_inside_a_cell_does_not_end_the_outer_row():
+    cell = "<td class='{}'>{}</td>".format
+    inner = "<table><tr><td>x</td></tr></table>"
+    page = ("<table class='albumlist'><tr>" + cell("pos", "1") + cell("aat", f"Ava {inner}") + cell("att", "Dawn")
+            + cell("ayr", "1971") + cell("ach", "KRV 3") + "</tr><tr>" + cell("pos", "2") + "</tr></table>")
+    assert parse_rows(page, ALBUM_TABLE) == [
+        ["1", "Ava x", "Dawn", "1971", "KRV 3"], [None] * 5, ["2", None, None, None, None]]
