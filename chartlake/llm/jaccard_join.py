@@ -8,8 +8,12 @@ linked sets always keep one in common, and passages that many texts quote cost n
 small sets, which may differ in one shingle only, index themselves and their one-deletion
 neighbourhood. Candidates are verified on the full sets.
 
-Within a group of candidates, members are first compared with one of them; afterwards only
-members that are not yet connected are compared with the rest.
+A shingle that no other candidate holds cannot be shared, which bounds the similarity of
+every pair before it is formed. So a set with many shingles of its own is left alone, however
+many sets surround it. Within a group of candidates, members are first compared with the one
+that has the fewest shingles of its own, as an original has among its edited copies; afterwards
+only members that are not yet connected are compared with the rest, over the finest cut of the universe:
+each shingle is a segment, and the rarest ones are the cheapest.
 """
 
 from __future__ import annotations
@@ -160,6 +164,42 @@ def _index(docs: DataFrame) -> DataFrame:
         F.slice("entries", F.lit(1), F.size("entries") - least + 1)).alias("e")).select("e.entry", "set_id")
 
 
+def _with_bounds(index: DataFrame, sets: DataFrame) -> DataFrame:
+    """Index entries with their set's size (``n``) and how many of its shingles another
+    candidate holds as well (``shared``)."""
+    alone = sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("set_id").alias("set_id"), F.count("*").alias("holders")).filter("holders = 1").groupBy("set_id").agg(
+        F.count("*").alias("alone"))
+    bounds = sets.select("set_id", F.size("shingles").alias("n")).join(alone, "set_id", "left").select(
+        "set_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).cast("int").alias("shared"))
+    return index.join(bounds, "set_id").select("entry", "set_id", "n", "shared")
+
+
+def _finest(sets: DataFrame) -> DataFrame:
+    """Index entries of single shingles, the rarest of each set, with bounds as in ``_with_bounds``.
+
+    All sets rank shingles alike, by how many sets hold them. If an entry is the first that two
+    sets have in common, they can share only it and those after it: ``shared`` counts these.
+    """
+    shingles = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("entry"))
+    holders = shingles.groupBy("entry").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = shingles.join(holders, "entry").groupBy("set_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "entry"))).alias("ranked"))
+    return ranked.select("set_id", "n", F.size("ranked").alias("held"), F.posexplode("ranked").alias("at", "e")).select(
+        "e.entry", "set_id", "n", F.expr("held - at").alias("shared")).filter(100 * F.col("shared") >= PERCENT * F.col("n"))
+
+
+def _reaches(common: Column, sizes: Column) -> Column:
+    """Whether two sets of ``sizes`` shingles together link if they have ``common`` in common."""
+    return 100 * common >= PERCENT * (sizes - common)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether the bounds of two different sets, given as structs, leave a link possible."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return _reaches(F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"), F.greatest(n, m) - 1), n + m)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b").join(
@@ -193,16 +233,36 @@ def components(links: DataFrame) -> DataFrame:
 
 def _divided(index: DataFrame, labels: DataFrame) -> DataFrame:
     """Index entries whose sets are not all connected yet, with each set's component
-    (``label``) and the entry's largest component (``top``)."""
+    (``label``) and the entry's largest component (``top``).
+
+    Sets that no size found in the entry lets link are left out.
+    """
     index = index.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "entry", "set_id", F.coalesce("label", "set_id").alias("label"))
-    sizes = index.groupBy("entry", "label").agg(F.count("*").alias("n")).groupBy("entry").agg(
-        F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-    return materialize(index.join(sizes.select("entry", F.col("top.label").alias("top")), "entry"), "divided")
+        "entry", F.coalesce("label", "set_id").alias("label"), F.struct("set_id", "n", "shared").alias("s"))
+    groups = index.groupBy("entry", "label").agg(
+        F.count("*").alias("n"), F.min("s.n").alias("low"), F.max("s.n").alias("high")).groupBy("entry").agg(
+        F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts"),
+        F.min("low").alias("low"), F.max("high").alias("high")).filter("parts > 1")
+    # The best partner is as large as what this set can share; different sets of one size differ.
+    best = F.greatest("low", F.least("high", "s.shared"))
+    common = F.least(F.col("s.shared"), best - F.when(F.col("low") == F.col("high"), 1).otherwise(0))
+    return materialize(index.join(groups, "entry").filter(_reaches(common, F.col("s.n") + best)).select(
+        "entry", "label", F.col("top.label").alias("top"), "s"), "divided")
 
 
-def _pairs(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _pairs(candidates: DataFrame) -> DataFrame:
+    """Distinct pairs of the sets ``s`` and ``t``, the lesser id first."""
+    return candidates.select(F.least("s.set_id", "t.set_id").alias("a"),
+                             F.greatest("s.set_id", "t.set_id").alias("b")).distinct()
+
+
+def _to_centres(index: DataFrame) -> DataFrame:
+    """Pair each set with the one of its entry that has the fewest shingles of its own."""
+    index = index.select("entry", F.struct("set_id", "n", "shared").alias("s"))
+    centres = index.groupBy("entry").agg(
+        F.min(F.struct(F.expr("s.n - s.shared").alias("alone"), "s")).alias("least")).select(
+        "entry", F.col("least.s").alias("t"))
+    return _pairs(index.join(centres, "entry").filter((F.col("s.set_id") != F.col("t.set_id")) & _may_link("s", "t")))
 
 
 def _to_pivots(divided: DataFrame) -> DataFrame:
@@ -213,21 +273,21 @@ def _to_pivots(divided: DataFrame) -> DataFrame:
     """
     turn = F.pmod("entry", F.lit(PIVOTS))
     pivots = divided.filter("label = top").groupBy("entry").agg(
-        F.min(F.struct(F.xxhash64("set_id", turn), "set_id")).alias("pivot"))
-    return divided.filter("label != top").join(pivots, "entry").select(
-        *_pairs(F.col("set_id"), F.col("pivot.set_id"))).distinct()
+        F.min(F.struct(F.xxhash64("s.set_id", turn).alias("turn"), "s")).alias("least")).select(
+        "entry", F.col("least.s").alias("t"))
+    return _pairs(divided.filter("label != top").join(pivots, "entry").filter(_may_link("s", "t")))
 
 
 def _across(divided: DataFrame) -> DataFrame:
-    """All pairs of sets that share an entry but no component.
+    """All pairs of sets that share an entry but no component and may link by their bounds.
 
     Only sets outside the largest component are paired with the others, so a large group
     that is connected but for a few sets gives few pairs.
     """
-    outside = divided.filter("label != top").select("entry", F.col("set_id").alias("p"), F.col("label").alias("lp"))
-    pairs = outside.join(divided, "entry").filter(
-        (F.col("label") != F.col("lp")) & ((F.col("label") == F.col("top")) | (F.col("p") < F.col("set_id"))))
-    return pairs.select(*_pairs(F.col("p"), F.col("set_id"))).distinct()
+    outside = divided.filter("label != top").select("entry", F.col("label").alias("other"), F.col("s").alias("t"))
+    return _pairs(outside.join(divided, "entry").filter(
+        (F.col("label") != F.col("other")) & _may_link("s", "t")
+        & ((F.col("label") == F.col("top")) | (F.col("t.set_id") < F.col("s.set_id")))))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,12 +307,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     wanted = materialize(_sets(docs.select("text", F.xxhash64("text").alias("text_id")).join(
         texts, "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
 
-    first = index.withColumn("a", F.min("set_id").over(Window.partitionBy("entry"))).filter(
-        "a < set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = materialize(_linked(first, wanted), "links")
-    for candidates in (_to_pivots, _across):
-        divided = _divided(index, components(links))
-        links = materialize(links.union(_linked(candidates(divided), wanted)), "links")
+    index = materialize(_with_bounds(index, wanted), "bounded")
+    links = materialize(_linked(_to_centres(index), wanted), "links")
+    divided = _divided(index, components(links))
+    links = materialize(links.union(_linked(_to_pivots(divided), wanted)), "links")
+    labels = components(links)
+    open_sets = _divided(index, labels).select("s.set_id").distinct()
+    divided = _divided(_finest(wanted.join(open_sets, "set_id", "left_semi")), labels)
+    links = materialize(links.union(_linked(_across(divided), wanted)), "links")
     labels = components(links)
 
     labelled = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

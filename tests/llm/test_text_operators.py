@@ -139,21 +139,51 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(empty.select("doc_id", F.lit(b"").alias("ids"))).count() == 0
 
 
+def groups_by_brute_force(texts):
+    """Set size and least linked position of every text, from all pairs."""
+    sets = []
+    for t in texts:
+        w = WORDS((t or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+        sets.append({tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set())
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return {i: (len(x), g) for i, (x, g) in enumerate(zip(sets, group))}
+
+
 def test_groups_equal_brute_force(docs, empty):
     found = {r.doc_id: r for r in jaccard_join.near_duplicate_groups(docs).filter("doc_id is not null").collect()}
-    sets = {}
-    for i, t in enumerate(TEXTS):
-        w = WORDS((t or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
-        sets[i] = {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
-    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == groups_by_brute_force(TEXTS)
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_no_link_is_lost_near_the_threshold(spark):
+    """Made-up families of edited copies, of 1 to 200 shingles, most of them about 80 % alike."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for size in [5, 6, 8, 9, 10, 12, 13, 14, 17, 20, 24, 30, 45, 70, 120, 204]:
+        original = [f"w{size}-{i}" for i in range(size)]
+        family = [original] if size % 2 else []
+        for _ in range(45):
+            # Some copies derive from others, and few new words are in use, so edits recur.
+            words = list(family[rng.integers(len(family))] if family and rng.random() < 0.3 else original)
+            for _ in range(rng.integers(0, 2 + size // 35)):
+                at = rng.integers(len(words))
+                words[at:at + rng.integers(0, 2)] = [f"new{rng.integers(6)}"] * rng.integers(0, 3)
+            cut = rng.integers(0, 1 + len(words) // 8)
+            family.append(words[cut:] if rng.random() < 0.5 else words[:len(words) - cut])
+        texts += [" ".join(words) for words in family]
+    order = rng.permutation(len(texts))
+    texts = [texts[i] for i in order]
+    expected = groups_by_brute_force(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicate_groups(docs).collect()}
+    assert found == expected
+    assert 100 < len({g for _, g in expected.values()}) < len(texts) / 2  # both links and lone texts occur
+
+
 def test_equal_words_have_equal_hashes():
     text = "Ab ba ab\tÉ é abc\u00a0abc  " + "x" * 300_000 + "\nab"
     words = [w.translate(str.maketrans(ascii_uppercase, ascii_lowercase)) for w in WORDS(text)]
