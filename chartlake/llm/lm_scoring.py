@@ -6,9 +6,10 @@ unknown. A document's own occurrences are left out of the counts, so a text is n
 by itself.
 
 Documents are gathered into chunks of bounded size. Each chunk counts its own n-grams once and
-sends every distinct one to the count table, which is partitioned by the n-grams' hashes. Counts
-that other chunks raise come back, and each chunk sums its documents' scores. So the commonest
-pair travels once per chunk, however often it occurs.
+sends every distinct one to the count table, which is partitioned by the n-grams' hashes: one
+sorted array of hashes per chunk and partition. The counts of the other chunks come back in the
+same order, and each chunk sums its documents' scores. So the commonest pair travels once per
+chunk, however often it occurs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.words import mixed, word_list
@@ -27,18 +28,20 @@ from chartlake.session import materialize
 BACKOFF = 0.4
 #: Words after which a chunk is closed; a longer document is a chunk by itself.
 CHUNK_WORDS = 2_000_000
+#: Words of the corpus for each partition of the count table.
+BUCKET_WORDS = 2_000_000
 
 #: Stands before the first word of every text.
 START = np.uint64(0)
 
 
-def _to_planes(codes: np.ndarray) -> bytes:
+def _to_planes(values: np.ndarray, width: int = 4) -> bytes:
     """Small integers byte by byte, all lowest bytes first: the zeros then compress away."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
 
 
 def _chunk(keys: list, words: list[np.ndarray]) -> tuple:
@@ -90,7 +93,15 @@ class _Grams:
         single = mixed(self.words + np.uint64(1))
         first, second = np.divmod(self.pairs, len(self.words) + 1)
         before = np.r_[START, single][first]
-        return single.view(np.int64), mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.words[second]).view(np.int64)
+        return single, mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.words[second])
+
+    def dealt(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all distinct n-grams by bucket and value, their buckets, and their places
+        among the words followed by the pairs."""
+        hashes = np.concatenate(self.hashes())
+        bucket = hashes % np.uint64(buckets)
+        order = np.lexsort((hashes, bucket))
+        return hashes[order], bucket[order].astype(np.int64), order
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         return np.bincount(self.w, minlength=len(self.words)), np.bincount(self.pair, minlength=len(self.pairs))
@@ -101,21 +112,33 @@ class _Grams:
         return n[at]
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples():
-            grams = _Grams(row.lengths, row.words, row.codes)
-            yield pd.DataFrame({"gram": np.concatenate(grams.hashes()), "n": np.concatenate(grams.counts())}).assign(
-                chunk=row.chunk)
-
-
-def _totals(own: np.ndarray, hashes: np.ndarray, answers: pd.DataFrame) -> np.ndarray:
-    """Counts over all chunks: the answered ones, else the chunk's own."""
-    if not len(answers):
-        return own
-    gram, total = answers["gram"].to_numpy(), answers["total"].to_numpy()
-    at = np.minimum(np.searchsorted(gram, hashes), len(gram) - 1)
-    return np.where(gram[at] == hashes, total[at], own)
+def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
+    """One row per chunk and bucket: the steps between its sorted hashes, and their counts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                grams = _Grams(row.lengths, row.words, row.codes)
+                hashes, bucket, order = grams.dealt(buckets)
+                n = np.concatenate(grams.counts())[order]
+                ends = np.r_[np.flatnonzero(np.diff(bucket)) + 1, len(bucket)] if len(bucket) else bucket
+                spans = [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
+                yield pd.DataFrame({
+                    "chunk": row.chunk, "bucket": [bucket[x.start] for x in spans],
+                    "steps": [_to_planes(np.diff(hashes[x], prepend=np.uint64(0)), 8) for x in spans],
+                    "counts": [_to_planes(n[x]) for x in spans]})
+
+    return chunks.select("chunk", "lengths", "words", "codes").mapInPandas(
+        count, "chunk long, bucket long, steps binary, counts binary")
+
+
+def _others(group: pd.DataFrame) -> pd.DataFrame:
+    """For every chunk of one bucket, how often the other chunks hold its n-grams, in its order."""
+    hashes = [np.cumsum(_from_planes(steps, 8), dtype=np.uint64) for steps in group["steps"]]
+    n = np.concatenate([_from_planes(counts) for counts in group["counts"]]).astype(np.int64)
+    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    others = np.bincount(at, n).astype(np.int64)[at] - n
+    parts = np.split(others, np.cumsum([len(h) for h in hashes])[:-1])
+    return pd.DataFrame({"chunk": group["chunk"], "bucket": group["bucket"], "others": [_to_planes(x, 8) for x in parts]})
 
 
 def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF,
@@ -129,24 +152,29 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: fl
     hashes = F.transform(word_list(F.lower(F.col(text))), lambda x: F.xxhash64(x))
     chunks = materialize(_chunks(docs.select(F.col(key).cast("string").alias("key"), hashes.alias("w")), chunk_words),
                          "chunks")
-    n_words, n_docs = chunks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum(F.size("lengths")), F.lit(0))).first()
-    counted = chunks.select("chunk", "lengths", "words", "codes").mapInPandas(_counted, "gram long, n int, chunk long")
-    answers = counted.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).filter(
-        "total > n").select("chunk", "gram", "total")
+    # Only texts with words have a first word.
+    n_words, n_docs = chunks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(
+        F.sum(F.size(F.filter("lengths", lambda n: n > 0))), F.lit(0))).first()
+    buckets = 1 + n_words // BUCKET_WORDS
+    answers = _counted(chunks, buckets).groupBy("bucket").applyInPandas(_others, "chunk long, bucket long, others binary")
 
     def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        out, answers = [], answers.sort_values("gram")
+        out, answers = [], answers.sort_values("bucket")
         for row in chunk.itertuples():
             grams, documents = _Grams(row.lengths, row.words, row.codes), len(row.keys)
-            words, pairs = (_totals(*known, answers) for known in zip(grams.counts(), grams.hashes()))
+            totals = np.concatenate(grams.counts())
+            if len(totals):
+                totals[grams.dealt(buckets)[2]] += np.concatenate(
+                    [_from_planes(others, 8) for others in answers["others"]]).astype(np.int64)
+            words, pairs = np.split(totals, [len(grams.words)])
+            lengths = np.asarray(row.lengths, np.int64)
             others = words[grams.w] - grams.own(grams.w, len(words))
             paired = pairs[grams.pair] - grams.own(grams.pair, len(pairs))
             # The word before, at its previous place, tells how often other documents hold it.
             before = np.where(grams.u == 0, max(1, n_docs - 1), np.r_[0, others][:-1] if len(others) else others)
             known = paired > 0
             s = np.where(known, np.log(np.maximum(paired, 1) / np.maximum(before, 1)),
-                         np.log(backoff * np.maximum(others, 0.5) / max(1, n_words)))
-            lengths = np.asarray(row.lengths, np.int64)
+                         np.log(backoff * np.maximum(others, 0.5) / np.maximum(1, n_words - lengths[grams.document])))
             sums = np.bincount(grams.document, s, documents)
             out.append(pd.DataFrame({
                 "key": row.keys, "n_words": lengths, "n_known_pairs": np.bincount(grams.document[known], minlength=documents),

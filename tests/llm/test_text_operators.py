@@ -196,10 +196,34 @@ def test_equal_words_have_equal_hashes():
 def test_scores_leave_a_documents_own_words_out(spark):
     df = spark.createDataFrame([(1, "a b a"), (2, "a b"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in lm_scoring.scored(df).collect()}
-    expected = np.log([1 / 2, 1 / 1, 0.4 * 1 / 5]).sum() / 3
+    # The one other text with words begins with a, and holds two words.
+    expected = np.log([1 / 1, 1 / 1, 0.4 * 1 / 2]).sum() / 3
     assert rows[1].score == pytest.approx(expected) and rows[3].score is None and rows[3].n_words == 0
 
 
+def test_scores_equal_brute_force(spark, empty, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BUCKET_WORDS", 100)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in rng.exponential(6, rng.integers(0, 40))) for _ in range(60)] + ["", None]
+    words = [WORDS(t or "") for t in texts]
+    single = [Counter(w) for w in words]
+    pairs = [Counter(zip(["", *w], w)) for w in words]
+    all_single, all_pairs = sum(single, Counter()), sum(pairs, Counter())
+    total, begun = sum(map(len, words)), sum(map(bool, words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.scored(df, chunk_words=150).collect()}
+    for i, w in enumerate(words):
+        score, known = 0.0, 0
+        for u, v in zip(["", *w], w):
+            paired = all_pairs[u, v] - pairs[i][u, v]
+            before = all_single[u] - single[i][u] if u else begun - 1
+            known += paired > 0
+            score += np.log(paired / before if paired else 0.4 * max(all_single[v] - single[i][v], 0.5) / (total - len(w)))
+        assert (found[i].n_words, found[i].n_known_pairs) == (len(w), known)
+        assert found[i].score == (pytest.approx(score / len(w)) if w else None)
+    assert lm_scoring.scored(empty).count() == 0
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     note = "please read page {} of our general terms before you go on"
     rows = [(i, f"first thing {chr(97 + i) * 5} said\n{note.format(i)}\nlast thing {chr(97 + i) * 4} done") for i in range(8)]
