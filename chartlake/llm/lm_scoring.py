@@ -27,7 +27,7 @@ from chartlake.session import materialize
 #: Factor for backing off from a pair to its second word.
 BACKOFF = 0.4
 #: Words after which a chunk is closed; a longer document is a chunk by itself.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 #: Words of the corpus for each partition of the count table.
 BUCKET_WORDS = 2_000_000
 
@@ -96,12 +96,12 @@ class _Grams:
         return single, mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.words[second])
 
     def dealt(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of all distinct n-grams by bucket and value, their buckets, and their places
-        among the words followed by the pairs."""
+        """Sorted hashes of all distinct n-grams, their buckets, which are equal ranges of hashes,
+        and their places among the words followed by the pairs."""
         hashes = np.concatenate(self.hashes())
-        bucket = hashes % np.uint64(buckets)
-        order = np.lexsort((hashes, bucket))
-        return hashes[order], bucket[order].astype(np.int64), order
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        return hashes, (hashes >> np.uint64(32)).astype(np.int64) // (1 + 2**32 // buckets), order
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         return np.bincount(self.w, minlength=len(self.words)), np.bincount(self.pair, minlength=len(self.pairs))
