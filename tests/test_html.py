@@ -10,6 +10,7 @@ import pandas as pd
 
 from chartlake.functions.text import WHITESPACE
 from chartlake.plans import bronze, gold
+from chartlake.sources import html as source
 from chartlake.sources.html import ALBUM_TABLE, CHART_TABLE, extract_rows, parse_rows
 from tests.conftest import data_root
 
@@ -138,3 +139,14 @@ def test_a_table_inside_a_cell_does_not_end_the_outer_row():
             + cell("ayr", "1971") + cell("ach", "KRV 3") + "</tr><tr>" + cell("pos", "2") + "</tr></table>")
     assert parse_rows(page, ALBUM_TABLE) == [
         ["1", "Ava x", "Dawn", "1971", "KRV 3"], [None] * 5, ["2", None, None, None, None]]
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(source, "PAGES_PER_TASK", 10)
+    monkeypatch.setattr(source, "PAGES_AT_ONCE", 3)
+    page = '<table class="albumlist"><tr><td class="pos">1</td></tr><tr></tr></table>'
+    df = spark.createDataFrame([(i, page if i % 2 else None) for i in range(100)], "page_id long, html string").coalesce(1)
+    rows = extract_rows(df, ALBUM_TABLE)
+    assert rows.rdd.getNumPartitions() == 10
+    assert sorted((r["page_id"], r["row_ord"], r["pos"]) for r in rows.collect()) == [
+        (i, n, pos) for i in range(1, 100, 2) for n, pos in ((0, "1"), (1, None))]
