@@ -220,3 +220,15 @@ def test_history_fold_is_rerun_safe(spark):
     again = sorted(map(tuple, history.fold_history(spark, silver_rows_all, lake).collect()), key=repr)
     assert first == again
     assert first == sorted(map(tuple, history.entry_history(silver_rows_all).collect()), key=repr)
+
+
+def test_refining_shuffles_rows_by_album_once_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(silver, "LISTS_PER_TASK", 10)
+    bronze_rows = spark.range(0, 100, 1, 1).selectExpr(
+        "'s1' snapshot_id", "id page_ord", "1 row_ord", "string(id) Posicao", "concat('A', id % 50) Artista", "'T' Album",
+        "'1990' Ano", "if(id < 50, 'UK 1,US 2', 'US 2,UK 1,UK 3') Entradas_nas_Paradas")
+    rows = silver.silver_rows(bronze_rows)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows.rdd.getNumPartitions() == 10
+    assert sorted((r["page_ord"], r["tok_ord"], r["Entrada_Parada"]) for r in rows.collect()) == sorted(
+        [(i, 0, "UK 1") for i in range(50)] + [(i, 1, "US 2") for i in range(50)] + [(i + 50, 2, "UK 3") for i in range(50)])
