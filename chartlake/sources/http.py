@@ -19,6 +19,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,12 @@ def url_manifest(spark: SparkSession, base_url: str, first_year: int = FIRST_YEA
     return years.select("page_ord", F.col("page_ord").cast("int").alias("list_year"), url.alias("url"))
 
 
+@cache
+def _tls() -> ssl.SSLContext:
+    """The TLS settings of this process; reading the trusted certificates takes longer than many a request."""
+    return ssl.create_default_context()
+
+
 class HttpTransport:
     """GET over HTTP(S) with certificate verification and a timeout."""
 
@@ -52,9 +59,8 @@ class HttpTransport:
         if not url.lower().startswith(("http://", "https://")):
             return 0, None, f"not an HTTP address: {url}"
         req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
-        ctx = ssl.create_default_context()
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout, context=ctx) as resp:
+            with urllib.request.urlopen(req, timeout=self.timeout, context=_tls()) as resp:
                 body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", errors="replace")
                 return resp.status, body, None
         except urllib.error.HTTPError as err:

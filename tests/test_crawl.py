@@ -7,6 +7,7 @@ import tempfile
 from chartlake.plans import crawl
 from chartlake.schemas import CHARTS_DATA
 from chartlake.sinks.snapshots import is_complete_snapshot, read_snapshot
+from chartlake.sources import http
 from chartlake.sources.http import HttpTransport
 from tests.test_archive import page
 
@@ -57,3 +58,14 @@ def test_only_http_addresses_are_requested():
     for url in ("file:///etc/hostname", "nonsense", ""):
         status, body, error = HttpTransport(timeout=1)(url)
         assert status == 0 and body is None and error
+
+
+def test_trusted_certificates_are_read_once_for_many_requests(monkeypatch):
+    read = []
+    monkeypatch.setattr(http.ssl, "create_default_context", lambda: read.append(1))
+    monkeypatch.setattr(http.urllib.request, "urlopen", lambda *_, **__: 1 / 0)
+    http._tls.cache_clear()
+    transport = http.HttpTransport()
+    assert [transport("https://a.invalid/")[0] for _ in range(3)] == [0, 0, 0]
+    http._tls.cache_clear()
+    assert len(read) == 1
