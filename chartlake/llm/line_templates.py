@@ -150,6 +150,7 @@ def templates_in(words: np.ndarray, documents: list[np.ndarray], least: int) ->
     enough = _constant_words(words.shape[1])
     words = words[:, DEPTH:]
     fixed = words != FIELD
+    words = pd.factorize(words.ravel())[0].reshape(words.shape)  # numbers compare faster than text
     for i in range(len(words)):
         if found[i]:
             continue
@@ -173,9 +174,10 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_
     A leaf can hold several templates: its lines are gathered by the segments they share, and
     each template is judged on its own lines.
     """
-    def recurring(rows: pd.DataFrame) -> pd.DataFrame:
-        words = np.array([line.split(" ") for line in rows["line"]], object)
-        return rows.loc[templates_in(words, list(rows["documents"]), least_documents), ["line_hash"]]
+    @F.pandas_udf(ArrayType(LongType()))
+    def recurring(hashes: pd.Series, lines: pd.Series, documents: pd.Series) -> pd.Series:
+        return pd.Series([h[templates_in(np.array([line.split(" ") for line in some], object), list(d), least_documents)]
+                          for h, some, d in zip(hashes, lines, documents)], dtype=object)
 
     fixed = _in_enough_documents(lines, least_documents, least_short)
     # As many documents of a line as can matter, however many hold it.
@@ -192,8 +194,10 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_
         F.max("b").alias("b")).filter("n > 1 and a < b").groupBy("leaf", "n", "lines").agg(
         F.min("segment").alias("segment")).select("leaf", "segment")
     varied = (segments.join(shared, ["leaf", "segment"], "left_semi").select("leaf", "segment", "line_hash")
-              .join(distinct.drop("leaf"), "line_hash").groupBy("leaf", "segment").applyInPandas(
-                  recurring, "line_hash long"))
+              .join(distinct.drop("leaf"), "line_hash").groupBy("leaf", "segment")
+              # Most groups are a few lines, so many of them go to Python at a time.
+              .agg(F.collect_list(F.struct("line_hash", "line", "documents")).alias("g"))
+              .select(F.explode(recurring("g.line_hash", "g.line", "g.documents")).alias("line_hash")))
     return fixed.union(varied).distinct()
 
 
