@@ -18,9 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct pieces kept per Python worker; later ones are encoded each time they occur.
-MAX_PIECES = 1_200_000
-#: ASCII white space other than the blank, mapped to it.
-_BLANKS = str.maketrans("\t\n\v\f\r", "     ")
+MAX_PIECES = 400_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -52,36 +50,44 @@ class PieceEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.max_pieces = max_pieces
-        self.words: dict[str, bytes] = {}
         self.bytes_as = byte_alphabet()
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.find = regex.compile(split["pattern"]["Regex"]).findall
 
+    def _keep(self, piece: str, ids: bytes) -> bytes:
+        if len(self) < self.max_pieces:
+            self[piece] = ids
+        return ids
+
     def _word(self, word: str) -> bytes:
-        known = self.words.get(word)
+        # A word is a piece too, so both share one store.
+        known = self.get(word)
         if known is None:
             written = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes_as)
-            known = packed(t.id for t in self.tokenizer.model.tokenize(written))
-            if len(self.words) < self.max_pieces:
-                self.words[word] = known
+            known = self._keep(word, packed([t.id for t in self.model.tokenize(written)]))
         return known
 
     def __missing__(self, piece: str) -> bytes:
         # Letters up to U+024F lower-case one by one and have no marks to combine; any other
         # piece, and any that may hold a special token, takes the library's whole path.
         if piece.isprintable() and "<|" not in piece and (piece.isascii() or max(piece) < "ɐ"):
-            ids = b"".join(map(self._word, self.find(piece.lower())))
-        else:
-            ids = packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        if len(self) < self.max_pieces:
-            self[piece] = ids
-        return ids
+            lower = piece.lower()
+            if lower.isalpha():
+                ids = self._word(lower)
+                return ids if lower == piece else self._keep(piece, ids)
+            if lower[:-1].isalpha():  # a sign or digit after a word is a word by itself
+                return self._keep(piece, self._word(lower[:-1]) + self._word(lower[-1]))
+            return self._keep(piece, b"".join(map(self._word, self.find(lower))))
+        return self._keep(piece, packed(self.tokenizer.encode(piece, add_special_tokens=False).ids))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, text.translate(_BLANKS).split(" ")))
+        for c in "\t\n\v\f\r":  # much faster than a translation table if the text is not ASCII
+            text = text.replace(c, " ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
 
 @lru_cache(maxsize=4)

@@ -22,6 +22,8 @@ LENGTH = 2048
 STEP = 32
 #: Tokens per cell when cut documents and free room are matched by position.
 CELL = 65_536
+#: Documents that a Python worker making ids holds at a time.
+TEXTS_AT_ONCE = 1000
 
 
 def best_pattern(worth: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -119,7 +121,7 @@ def pack(docs: DataFrame, key: str = "doc_id", ids: str = "ids", length: int = L
     n = (F.octet_length(ids) / 4).cast("long")
     docs = materialize(docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.col(key).alias("key"), n.alias("n"),
-        F.crc32(ids).alias("crc"), F.when(n > length, F.col(ids)).alias("long_ids")), "packing")
+        F.crc32(ids).alias("crc"), F.when(n > length, F.col(ids)).alias("long_ids")), "packing", TEXTS_AT_ONCE)
     short = docs.filter(F.col("n") <= length).select(
         "row_id", "key", "n", "crc", F.ceil(F.col("n") / step).cast("int").alias("size"))
     # At most length / step rows.

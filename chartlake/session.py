@@ -11,7 +11,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,13 +104,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
                 fs.delete(p, True)
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+@contextmanager
+def python_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, jobs hand Python workers at most ``rows`` rows at a time.
+
+    Every worker holds a batch and its results, so long texts need small batches.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def materialize(df: DataFrame, label: str = "stage", batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a scratch Parquet table and read it back, cutting its lineage.
 
     Used where later steps must all see one fixed evaluation of a plan, such as
-    row numbers taken from partition positions.
+    row numbers taken from partition positions. ``batch_rows`` bounds the rows that a Python
+    worker gets at a time.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    with nullcontext() if batch_rows is None else python_batches(spark, batch_rows):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

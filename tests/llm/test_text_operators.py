@@ -8,6 +8,7 @@ from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from chartlake.llm import (
     token_files,
     toxicity,
 )
-from chartlake.llm.library_tokens import library_ids
+from chartlake.llm.library_tokens import PieceEncoder, library_ids
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 SCHEMA = "doc_id long, text string, n_words string, rank string"
@@ -139,6 +140,28 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(empty.select("doc_id", F.lit(b"").alias("ids"))).count() == 0
 
 
+def test_packing_makes_ids_of_few_documents_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TEXTS_AT_ONCE", 7)
+
+    @F.pandas_udf("binary")
+    def ids(keys: pd.Series) -> pd.Series:
+        assert len(keys) <= 7
+        return pd.Series([b"\1\0\0\0"] * len(keys))
+
+    docs = spark.range(0, 40, numPartitions=1)
+    assert packing.pack(docs.select(F.col("id").alias("doc_id"), ids("id").alias("ids"))).count() == 40
+
+
+def test_word_encoder_keeps_to_its_store():
+    path, encode, _ = tokenizer("word_bpe_49k.json")
+    encoder = PieceEncoder(path, max_pieces=6)
+    text = "One word, two Words. İs it's 'S don't x5 5x a² ²a ª1 naïve! ǅ, word\x0bword <|endoftext|>a ſt. Ω …x—"
+    for _ in range(2):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encode(text)
+    # Words are kept together with pieces, not in a second store of the same size.
+    assert len(encoder) == 6 and not any(isinstance(x, dict) and "one" in x for x in vars(encoder).values())
+
+
 def groups_by_brute_force(texts):
     """Set size and least linked position of every text, from all pairs."""
     sets = []
