@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.library_tokens import piece_encoder
+from chartlake.session import python_batches
 
 #: Selector: (ids per word, bits per id).
 LAYOUTS = {
@@ -26,6 +27,8 @@ LAYOUTS = {
 ESCAPE = 1
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
+#: Documents that a Python worker holds at a time.
+TEXTS_AT_ONCE = 1000
 
 BLOCK_SCHEMA = "keys array<long>, ends array<long>, words binary"
 
@@ -36,7 +39,10 @@ def pack(values: np.ndarray) -> bytes:
     n = len(values)
     if n == 0:
         return b""
-    bits = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, side="right").astype(np.int8)
+    if values.max() < 2**53:  # exact as a float, whose exponent is the number of bits
+        bits = np.frexp(values.astype(np.float64))[1].astype(np.int8)
+    else:
+        bits = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, side="right").astype(np.int8)
     selector = np.full(n, ESCAPE, np.int8)
     largest = bits.copy()
     layout_of = {count: (s, width) for s, (count, width) in LAYOUTS.items()}
@@ -125,10 +131,10 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, key
             yield pd.DataFrame([_block(keys, parts)], columns=["keys", "ends", "words"])
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-     .repartitionByRange(n, "key").sortWithinPartitions("key", "text")
-     .mapInPandas(blocks, BLOCK_SCHEMA)
-     .write.mode("errorifexists").parquet(path))
+    rows = (df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+            .repartitionByRange(n, "key").sortWithinPartitions("key", "text"))
+    with python_batches(df.sparkSession, TEXTS_AT_ONCE):
+        rows.mapInPandas(blocks, BLOCK_SCHEMA).write.mode("errorifexists").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
