@@ -64,7 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     A null or empty text is an end token alone.
     """
-    return packing.pack(with_ids(docs, end_id=1, max_pieces=200_000))
+    return packing.pack(with_ids(docs, end_id=1, max_pieces=100_000))
 
 
 STAGES = [
