@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ BACKOFF = 0.4
 CHUNK_WORDS = 1_000_000
 #: Words of the corpus for each partition of the count table.
 BUCKET_WORDS = 2_000_000
+#: Documents that a Python worker takes at a time while it gathers a chunk.
+TEXTS_AT_ONCE = 1000
 
 #: Stands before the first word of every text.
 START = np.uint64(0)
@@ -114,20 +117,22 @@ class _Grams:
 
 def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
     """One row per chunk and bucket: the steps between its sorted hashes, and their counts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                grams = _Grams(row.lengths, row.words, row.codes)
+            for i in range(batch.num_rows):  # a chunk is large, so only one at a time is copied
+                chunk, lengths, words, codes = (column[i] for column in batch.columns)
+                grams = _Grams(lengths.values.to_numpy(), words.as_py(), codes.as_py())
                 hashes, bucket, order = grams.dealt(buckets)
                 n = np.concatenate(grams.counts())[order]
                 ends = np.r_[np.flatnonzero(np.diff(bucket)) + 1, len(bucket)] if len(bucket) else bucket
                 spans = [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
-                yield pd.DataFrame({
-                    "chunk": row.chunk, "bucket": [bucket[x.start] for x in spans],
-                    "steps": [_to_planes(np.diff(hashes[x], prepend=np.uint64(0)), 8) for x in spans],
-                    "counts": [_to_planes(n[x]) for x in spans]})
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([chunk.as_py()] * len(spans), pa.int64()),
+                    pa.array([int(bucket[x.start]) for x in spans], pa.int64()),
+                    pa.array([_to_planes(np.diff(hashes[x], prepend=np.uint64(0)), 8) for x in spans], pa.binary()),
+                    pa.array([_to_planes(n[x]) for x in spans], pa.binary())], ["chunk", "bucket", "steps", "counts"])
 
-    return chunks.select("chunk", "lengths", "words", "codes").mapInPandas(
+    return chunks.select("chunk", "lengths", "words", "codes").mapInArrow(
         count, "chunk long, bucket long, steps binary, counts binary")
 
 
@@ -151,7 +156,7 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: fl
     """
     hashes = F.transform(word_list(F.lower(F.col(text))), lambda x: F.xxhash64(x))
     chunks = materialize(_chunks(docs.select(F.col(key).cast("string").alias("key"), hashes.alias("w")), chunk_words),
-                         "chunks")
+                         "chunks", TEXTS_AT_ONCE)
     # Only texts with words have a first word.
     n_words, n_docs = chunks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(
         F.sum(F.size(F.filter("lengths", lambda n: n > 0))), F.lit(0))).first()

@@ -341,3 +341,15 @@ def test_toxicity_is_learnt_from_labels(spark, empty):
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 3 == 0) for i in range(180, 240)) and scores[900] < 0.5
     none = toxicity.fit(empty, labels)
     assert df.select(toxicity.score(F.col("text"), none).alias("s")).agg(F.max("s")).first()[0] < 0.5
+
+
+def test_scoring_gathers_few_documents_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TEXTS_AT_ONCE", 7)
+
+    @F.pandas_udf("string")
+    def text(keys: pd.Series) -> pd.Series:
+        assert len(keys) <= 7
+        return keys.map("a b {}".format)
+
+    docs = spark.range(0, 40, numPartitions=1)
+    assert lm_scoring.scored(docs.select(F.col("id").alias("doc_id"), text("id").alias("text"))).count() == 40
