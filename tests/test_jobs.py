@@ -232,3 +232,11 @@ def test_refining_shuffles_rows_by_album_once_in_tasks_of_bounded_size(spark, mo
     assert rows.rdd.getNumPartitions() == 10
     assert sorted((r["page_ord"], r["tok_ord"], r["Entrada_Parada"]) for r in rows.collect()) == sorted(
         [(i, 0, "UK 1") for i in range(50)] + [(i, 1, "US 2") for i in range(50)] + [(i + 50, 2, "UK 3") for i in range(50)])
+
+
+def test_refining_one_snapshot_deals_many_rows_to_more_tasks_than_cores(spark):
+    n = spark.sparkContext.defaultParallelism + 1
+    bronze_rows = spark.range(0, 25_000 * n).selectExpr(
+        "'s1' snapshot_id", "id page_ord", "1 row_ord", "'1' Posicao", "string(id) Artista", "string(id) Album", "string(id) Ano",
+        "'UK 1' Entradas_nas_Paradas")
+    assert silver.silver_rows(bronze_rows).rdd.getNumPartitions() == n
