@@ -38,13 +38,21 @@ TEXTS_AT_ONCE = 1000
 START = np.uint64(0)
 
 
-def _to_planes(values: np.ndarray, width: int = 4) -> bytes:
-    """Small integers byte by byte, all lowest bytes first: the zeros then compress away."""
-    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+def _to_planes(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, all lowest bytes first, in as many bytes each as the greatest needs.
+
+    That number of bytes stands in front. Rows stay small in memory, and their zeros compress away.
+    """
+    values = values.astype("<u8")
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
+def _from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[0]] = planes.T
+    return values.view("<u8").ravel()
 
 
 def _chunk(keys: list, words: list[np.ndarray]) -> tuple:
@@ -78,13 +86,22 @@ def _chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias("chunk"), "*")
 
 
+def _bucket_width(buckets: int) -> int:
+    """How many values of a hash's upper half fall into a bucket."""
+    return 1 + 2**32 // buckets
+
+
+def _least_hash(bucket: int, buckets: int) -> np.uint64:
+    return np.uint64(int(bucket) * _bucket_width(buckets) << 32)
+
+
 class _Grams:
     """The n-grams of one chunk, occurrence by occurrence."""
 
     def __init__(self, lengths: np.ndarray, words: bytes, codes: bytes):
         lengths = np.asarray(lengths, np.int64)
         self.words = np.frombuffer(words, np.uint64)
-        self.w = _from_planes(codes).astype(np.int64)
+        self.w = _from_planes(codes).view(np.int64)
         self.document = np.repeat(np.arange(len(lengths)), lengths)
         # Code 0 is the start mark here, code c + 1 the word c.
         self.u = np.r_[0, self.w + 1][:-1] if len(self.w) else self.w
@@ -104,7 +121,7 @@ class _Grams:
         hashes = np.concatenate(self.hashes())
         order = np.argsort(hashes)
         hashes = hashes[order]
-        return hashes, (hashes >> np.uint64(32)).astype(np.int64) // (1 + 2**32 // buckets), order
+        return hashes, (hashes >> np.uint64(32)).astype(np.int64) // _bucket_width(buckets), order
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         return np.bincount(self.w, minlength=len(self.words)), np.bincount(self.pair, minlength=len(self.pairs))
@@ -129,7 +146,9 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([chunk.as_py()] * len(spans), pa.int64()),
                     pa.array([int(bucket[x.start]) for x in spans], pa.int64()),
-                    pa.array([_to_planes(np.diff(hashes[x], prepend=np.uint64(0)), 8) for x in spans], pa.binary()),
+                    # The first step is from the least hash of the bucket, so it is small too.
+                    pa.array([_to_planes(np.diff(hashes[x], prepend=_least_hash(bucket[x.start], buckets))) for x in spans],
+                             pa.binary()),
                     pa.array([_to_planes(n[x]) for x in spans], pa.binary())], ["chunk", "bucket", "steps", "counts"])
 
     return chunks.select("chunk", "lengths", "words", "codes").mapInArrow(
@@ -138,12 +157,12 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
 
 def _others(group: pd.DataFrame) -> pd.DataFrame:
     """For every chunk of one bucket, how often the other chunks hold its n-grams, in its order."""
-    hashes = [np.cumsum(_from_planes(steps, 8), dtype=np.uint64) for steps in group["steps"]]
-    n = np.concatenate([_from_planes(counts) for counts in group["counts"]]).astype(np.int64)
+    hashes = [np.cumsum(_from_planes(steps), dtype=np.uint64) for steps in group["steps"]]
+    n = np.concatenate([_from_planes(counts) for counts in group["counts"]]).view(np.int64)
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     others = np.bincount(at, n).astype(np.int64)[at] - n
     parts = np.split(others, np.cumsum([len(h) for h in hashes])[:-1])
-    return pd.DataFrame({"chunk": group["chunk"], "bucket": group["bucket"], "others": [_to_planes(x, 8) for x in parts]})
+    return pd.DataFrame({"chunk": group["chunk"], "bucket": group["bucket"], "others": [_to_planes(x) for x in parts]})
 
 
 def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF,
@@ -170,7 +189,7 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: fl
             totals = np.concatenate(grams.counts())
             if len(totals):
                 totals[grams.dealt(buckets)[2]] += np.concatenate(
-                    [_from_planes(others, 8) for others in answers["others"]]).astype(np.int64)
+                    [_from_planes(others) for others in answers["others"]]).view(np.int64)
             words, pairs = np.split(totals, [len(grams.words)])
             lengths = np.asarray(row.lengths, np.int64)
             others = words[grams.w] - grams.own(grams.w, len(words))

@@ -224,6 +224,13 @@ def test_scores_leave_a_documents_own_words_out(spark):
     assert rows[1].score == pytest.approx(expected) and rows[3].score is None and rows[3].n_words == 0
 
 
+def test_numbers_take_no_more_bytes_than_the_greatest_needs():
+    for values, size in (([], 1), ([0], 2), ([3, 255], 3), ([1, 2**16], 7), ([5, 2**64 - 1], 17)):
+        values = np.array(values, np.uint64)
+        data = lm_scoring._to_planes(values)
+        assert len(data) == size and lm_scoring._from_planes(data).tolist() == values.tolist()
+
+
 def test_scores_equal_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BUCKET_WORDS", 100)
     rng = np.random.default_rng(3)
