@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from chartlake.llm.words import mixed
+from chartlake.llm.words import TEXTS_AT_ONCE, mixed
 from chartlake.session import materialize
 
 #: Words per shingle, and least similarity of a link in hundredths.
@@ -299,13 +299,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     documents of their own; a group of null keys only has a null id.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    members = materialize(_members(docs), "members")
-    index = materialize(_index(docs), "index")
+    members = materialize(_members(docs), "members", TEXTS_AT_ONCE)
+    index = materialize(_index(docs), "index", TEXTS_AT_ONCE)
     # One text of each set that shares an entry is enough to verify the set.
     texts = members.join(index.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
         F.min("text_id").alias("text_id")).select("text_id")
     wanted = materialize(_sets(docs.select("text", F.xxhash64("text").alias("text_id")).join(
-        texts, "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets")
+        texts, "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets", TEXTS_AT_ONCE)
 
     index = materialize(_with_bounds(index, wanted), "bounded")
     links = materialize(_linked(_to_centres(index), wanted), "links")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from chartlake.llm.jaccard_join import near_duplicate_groups
+from chartlake.llm.words import TEXTS_AT_ONCE
 from chartlake.session import materialize
 
 #: Leading words that, with the number of words, name a leaf of the tree.
@@ -107,7 +108,7 @@ def shared_lines(docs: DataFrame, lines: DataFrame, least_documents: int) -> Dat
         texts.select("text_id", _parsed_with_text("text").alias("p"))
         .select("text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash", "p.line")))
         .join(leaves, "leaf", "left_semi").join(groups, "text_id")
-        .groupBy("leaf", "line_hash", "document").agg(F.first("line").alias("line")), "shared-lines")
+        .groupBy("leaf", "line_hash", "document").agg(F.first("line").alias("line")), "shared-lines", TEXTS_AT_ONCE)
 
 
 def _in_enough_documents(lines: DataFrame, least: int, least_short: int) -> DataFrame:
@@ -210,7 +211,7 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
     lines = materialize(texts.select("_key", "text_id", _parsed("text").alias("p")).select(
-        "_key", "text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash"))), "lines")
+        "_key", "text_id", F.inline(F.arrays_zip("p.leaf", "p.line_hash"))), "lines", TEXTS_AT_ONCE)
     dropped = boilerplate(shared_lines(texts.select("text_id", "text"), lines, least_documents), least_documents,
                           max(least_documents, math.ceil(SHARE * docs.count())))
     found = (lines.select("_key", "line_hash").join(dropped, "line_hash")

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import materialize
+from chartlake.llm.words import TEXTS_AT_ONCE
+from chartlake.session import materialize, python_batches
 
 #: Most labelled documents that the models are fitted on.
 MAX_LABELLED = 20_000
@@ -135,9 +136,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                     for x in {e for w in set(_words((t or "").lower())) for e in expressions(w)}]
             yield pd.DataFrame(rows, columns=["expression", "toxic"])
 
-    seen = (known.select("text", "toxic").mapInPandas(held, "expression string, toxic int")
-            .groupBy("expression").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
-            .filter(F.col("n") >= LEAST_SEEN).toPandas())
+    with python_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        seen = (known.select("text", "toxic").mapInPandas(held, "expression string, toxic int")
+                .groupBy("expression").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
+                .filter(F.col("n") >= LEAST_SEEN).toPandas())
     n, b = seen["n"].tolist(), seen["b"].tolist()
     counts = Counts(dict(zip(seen["expression"], ((x - y, y) for x, y in zip(n, b, strict=True)), strict=True)),
                     (sizes[0], sizes[1]))
@@ -150,7 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                 mean_evidence(t, lambda w, y=y: shared.value.evidence(w, y))
                 for t, y in zip(batch["text"], batch["toxic"], strict=True)]})
 
-    rows = known.select("text", "toxic").mapInPandas(left_out, "toxic int, evidence double").toPandas()
+    with python_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        rows = known.select("text", "toxic").mapInPandas(left_out, "toxic int, evidence double").toPandas()
     slope, offset = _curve(rows["evidence"].to_numpy(), rows["toxic"].to_numpy())
     return Model(_telling(counts), slope, offset)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: White space between words, as a Java pattern.
 GAPS = r"[\x20\x09-\x0D]+"
+#: Whole texts that a Python worker takes at a time, where their results are held together.
+TEXTS_AT_ONCE = 1000
 
 
 def word_list(text: Column) -> Column:

@@ -360,3 +360,16 @@ def test_scoring_gathers_few_documents_at_a_time(spark, monkeypatch):
 
     docs = spark.range(0, 40, numPartitions=1)
     assert lm_scoring.scored(docs.select(F.col("id").alias("doc_id"), text("id").alias("text"))).count() == 40
+
+
+def test_grouping_near_duplicates_takes_few_documents_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXTS_AT_ONCE", 7)
+
+    @F.pandas_udf("string")
+    def text(keys: pd.Series) -> pd.Series:
+        assert len(keys) <= 7
+        return (keys // 2).map("a b c d e {}".format)
+
+    docs = spark.range(0, 40, numPartitions=1)
+    groups = jaccard_join.near_duplicate_groups(docs.select(F.col("id").alias("doc_id"), text("id").alias("text")))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(40)}
