@@ -40,7 +40,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
     Documents that held nothing else are dropped. A column ``n_chars`` follows the text.
     """
     whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    kept = line_templates.without_boilerplate(whole)
+    # The observation keeps the filter above the new texts, which are then computed once.
+    kept = line_templates.without_boilerplate(whole).observe(
+        f"shortened-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
     changed = F.col("n_dropped_lines") > 0
     kept = kept.filter(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))

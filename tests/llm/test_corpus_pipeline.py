@@ -36,3 +36,9 @@ def test_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.STAGES[-1][1](spark, seen, str(tmp_path))
     assert {r.doc_id for r in pieces.collect()} == set(left)
     assert corpus_pipeline.drop_boilerplate_lines(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_lose_their_boilerplate_lines_once(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line\nmore")], "doc_id long, text string")
+    plan = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [_without") == 1
