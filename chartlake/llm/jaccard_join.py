@@ -10,7 +10,7 @@ neighbourhood. Candidates are verified on the full sets.
 
 A shingle that no other candidate holds cannot be shared, which bounds the similarity of
 every pair before it is formed. So a set with many shingles of its own is left alone, however
-many sets surround it. Within a group of candidates, members are first compared with the one
+many sets surround it. Most sets are, and a part of their shingles shows it before any is indexed. Within a group of candidates, members are first compared with the one
 that has the fewest shingles of its own, as an original has among its edited copies; afterwards
 only members that are not yet connected are compared with the rest, over the finest cut of the universe:
 each shingle is a segment, and the rarest ones are the cheapest.
@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from chartlake.llm.words import TEXTS_AT_ONCE, mixed
 from chartlake.session import materialize
@@ -38,6 +38,9 @@ SMALL = 9
 #: The lowest size band begins here; each band reaches to twice its beginning.
 FIRST_BAND = 8
 
+#: Share of all hashes whose shingles are looked up first, in hundredths. A set with more than
+#: 100 - PERCENT hundredths of its size among them and in no other set links with nothing.
+FIRST_LOOK = 30
 #: Members of a large component that the sets around it are compared with first.
 PIVOTS = 8
 
@@ -62,7 +65,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     """
     data = np.frombuffer((text or "").encode().lower(), np.uint8)  # lower() of bytes knows A to Z only
     blank = _BLANK[data]
-    starts = np.flatnonzero(~blank & np.r_[True, blank[:-1]]) if len(data) else data
+    starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1]))) if len(data) else data
     if not len(starts):
         return np.empty(0, np.uint64)
     powers, inverses = _powers(max(1 << 17, 1 << len(data).bit_length()))
@@ -77,7 +80,8 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
-    return np.unique(mixed(runs))
+    runs = np.sort(mixed(runs))
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -114,16 +118,29 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return out
 
 
-@F.pandas_udf(StructType().add("set_id", LongType()).add("n", LongType()))
+@F.pandas_udf(StructType().add("set_id", LongType()).add("n", LongType()).add("some", ArrayType(LongType())))
 def _measured(texts: pd.Series) -> pd.DataFrame:
+    end = np.uint64(2**64 * FIRST_LOOK // 100)
     sets = [shingle_set(word_hashes(text)) for text in texts]
-    return pd.DataFrame({"set_id": [set_hash(s) for s in sets], "n": [len(s) for s in sets]})
+    return pd.DataFrame({"set_id": [set_hash(s) for s in sets], "n": [len(s) for s in sets],
+                         "some": [s[:np.searchsorted(s, end)].view(np.int64) for s in sets]})
 
 
 def _members(docs: DataFrame) -> DataFrame:
-    """Key, text hash, set hash and set size of every document."""
+    """Key, text hash, set hash, set size and the shingles to look up first (``some``) of every document."""
     return docs.select("key", F.xxhash64("text").alias("text_id"), _measured("text").alias("m")).select(
-        "key", "text_id", "m.set_id", "m.n")
+        "key", "text_id", "m.set_id", "m.n", "m.some")
+
+
+def _not_alone(members: DataFrame) -> DataFrame:
+    """One text (``text_id``) of every set that may link, as far as a part of the shingles shows."""
+    own = members.select("set_id", F.explode("some").alias("shingle")).groupBy("shingle").agg(
+        F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).filter("set_id = other").groupBy("set_id").agg(
+        F.count("*").alias("own"))
+    sets = members.filter("n > 0").groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.min("n").alias("n"))
+    # Two sets together are at least as large as one of them.
+    common = F.col("n") - F.coalesce("own", F.lit(0))
+    return sets.join(own, "set_id", "left").filter(_reaches(common, F.col("n") + common)).select("text_id")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -136,22 +153,16 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(sets, "set_id long, shingles array<long>")
 
 
-def _index(docs: DataFrame) -> DataFrame:
-    """Cheapest index entries of every distinct set: ``entry`` and ``set_id``."""
+def _index(sets: DataFrame) -> DataFrame:
+    """Cheapest index entries of every set: ``entry`` and ``set_id``."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        met: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                shingles = shingle_set(word_hashes(text))
-                set_id = set_hash(shingles)
-                if set_id not in met:
-                    met.add(set_id)
-                    rows += [(set_id, (band << 32) | least, found.view(np.int64))
-                             for band, least, found in signatures(shingles)]
+            rows = [(set_id, (band << 32) | least, found.view(np.int64))
+                    for set_id, shingles in zip(batch["set_id"], batch["shingles"])
+                    for band, least, found in signatures(shingles.view(np.uint64))]
             yield pd.DataFrame(rows, columns=["set_id", "band", "entries"])
 
-    rows = docs.select("text").mapInPandas(
+    rows = sets.select("set_id", "shingles").mapInPandas(
         entries, "set_id long, band long, entries array<long>").select(
         "set_id", "band", F.explode("entries").alias("entry"))
     same = Window.partitionBy("entry")
@@ -300,12 +311,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     members = materialize(_members(docs), "members", TEXTS_AT_ONCE)
-    index = materialize(_index(docs), "index", TEXTS_AT_ONCE)
-    # One text of each set that shares an entry is enough to verify the set.
-    texts = members.join(index.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.min("text_id").alias("text_id")).select("text_id")
+    # One text of each set is enough to index and verify it.
     wanted = materialize(_sets(docs.select("text", F.xxhash64("text").alias("text_id")).join(
-        texts, "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets", TEXTS_AT_ONCE)
+        _not_alone(members), "text_id", "left_semi")).dropDuplicates(["set_id"]), "sets", TEXTS_AT_ONCE)
+    index = materialize(_index(wanted), "index", TEXTS_AT_ONCE)
+    wanted = materialize(wanted.join(index.select("set_id").distinct(), "set_id", "left_semi"), "candidates")
 
     index = materialize(_with_bounds(index, wanted), "bounded")
     links = materialize(_linked(_to_centres(index), wanted), "links")

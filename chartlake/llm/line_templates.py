@@ -9,7 +9,6 @@ enough documents. Near copies count as one document, so they do not condemn thei
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 import pandas as pd
@@ -38,16 +37,18 @@ CONSTANT, LEAST_CONSTANT = 0.7, 4
 FIELD = "<*>"
 
 
-_has_digit = re.compile(rb"[0-9]").search
+def _has_digit(data: bytes) -> bool:
+    return len(data.translate(None, b"0123456789")) < len(data)
 
 
-def masked(line: str) -> list[bytes]:
-    """The words of a line, those with a digit made a field."""
-    line = line.encode()
-    words = line.split()  # of bytes: at the blank and U+0009 to U+000D only
-    if _has_digit(line):
-        return [FIELD.encode() if _has_digit(w) else w for w in words]
-    return words
+def masked(text: str) -> list[list[bytes]]:
+    """The words of every line of a text, those with a digit made a field."""
+    data = text.encode()
+    lines = data.split(b"\n")
+    if not _has_digit(data):
+        return [line.split() for line in lines]  # of bytes: at the blank and U+0009 to U+000D only
+    return [[FIELD.encode() if _has_digit(w) else w for w in line.split()] if _has_digit(line) else line.split()
+            for line in lines]
 
 
 def _hashes(values: list[bytes]) -> np.ndarray:
@@ -61,7 +62,7 @@ _LINES = StructType().add("leaf", ArrayType(LongType())).add("line_hash", ArrayT
 
 def _parse(text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Leaf, hash and masked text of a text's distinct lines with enough words."""
-    lines = {b" ".join(words): words for words in map(masked, (text or "").split("\n")) if len(words) >= LEAST_WORDS}
+    lines = {b" ".join(words): words for words in masked(text or "") if len(words) >= LEAST_WORDS}
     return (_hashes([b"%d %s" % (len(words), b" ".join(words[:DEPTH])) for words in lines.values()]),
             _hashes(list(lines)), list(lines))
 
@@ -86,7 +87,7 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
             rows.append((text, 0))
             continue
         lines = text.split("\n")
-        gone = np.isin(_hashes([b" ".join(masked(line)) for line in lines]), hashes)
+        gone = np.isin(_hashes([b" ".join(words) for words in masked(text)]), hashes)
         rows.append(("\n".join(line for line, g in zip(lines, gone) if not g), int(gone.sum())))
     return pd.DataFrame(rows, columns=["text", "n"])
 
@@ -198,6 +199,7 @@ def boilerplate(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_
               .join(distinct.drop("leaf"), "line_hash").groupBy("leaf", "segment")
               # Most groups are a few lines, so many of them go to Python at a time.
               .agg(F.collect_list(F.struct("line_hash", "line", "documents")).alias("g"))
+              .filter(F.size(F.array_distinct(F.flatten("g.documents"))) >= least_documents)
               .select(F.explode(recurring("g.line_hash", "g.line", "g.documents")).alias("line_hash")))
     return fixed.union(varied).distinct()
 
@@ -216,7 +218,10 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
                           max(least_documents, math.ceil(SHARE * docs.count())))
     found = (lines.select("_key", "line_hash").join(dropped, "line_hash")
              .groupBy("_key").agg(F.collect_set("line_hash").alias("_dropped")))
+    changed = F.col("_dropped").isNotNull()
     return (docs.join(found, docs[key] == found["_key"], "left")
-            .withColumn("_kept", _without(F.col(text), F.col("_dropped")))
-            .withColumn(text, F.col("_kept.text")).withColumn("n_dropped_lines", F.col("_kept.n"))
+            # Texts that stay as they are need not go to Python.
+            .withColumn("_kept", _without(F.when(changed, F.col(text)), F.col("_dropped")))
+            .withColumn(text, F.when(changed, F.col("_kept.text")).otherwise(F.col(text)))
+            .withColumn("n_dropped_lines", F.col("_kept.n"))
             .drop("_key", "_dropped", "_kept"))

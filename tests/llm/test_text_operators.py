@@ -207,6 +207,18 @@ def test_no_link_is_lost_near_the_threshold(spark):
     assert 100 < len({g for _, g in expected.values()}) < len(texts) / 2  # both links and lone texts occur
 
 
+def test_only_texts_that_may_link_are_indexed(spark):
+    # Made up: unlike texts that quote one passage; the first two and a copy in capitals are near copies.
+    passage = " ".join(f"quoted{i}" for i in range(20))
+    texts = [" ".join(f"own{i}-{j}" for j in range(200)) + " " + passage for i in range(30)]
+    texts[1] = texts[0].replace("own0-7 ", "other ")
+    texts += [texts[0].upper(), passage, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    members = jaccard_join._members(docs)
+    found = {r.key for r in members.join(jaccard_join._not_alone(members), "text_id", "left_semi").collect()}
+    assert found - {0, 30} == {1, 31} and len(found & {0, 30}) == 1  # one text of equal sets is enough
+
+
 def test_equal_words_have_equal_hashes():
     text = "Ab ba ab\tÉ é abc\u00a0abc  " + "x" * 300_000 + "\nab"
     words = [w.translate(str.maketrans(ascii_uppercase, ascii_lowercase)) for w in WORDS(text)]
